@@ -1,0 +1,36 @@
+"""Helpers for small sides whose size is checked before they are broadcast or inlined."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that a job broadcasts on purpose. Bigger sides are
+# left to adaptive execution, which picks a shuffled join at run time.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+class CatalogueTooLarge(ValueError):
+    """Raised when a catalogue assumed to be small is not."""
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``limit`` rows, else ``df`` unchanged.
+
+    The check reads at most ``limit + 1`` rows, so it stays cheap on a big side.
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
+
+
+def bounded_values(df: DataFrame, column: str, limit: int = 10_000) -> list:
+    """The distinct values of ``column`` of a catalogue known to be small.
+
+    Raises :class:`CatalogueTooLarge` rather than pulling an unbounded column
+    to the driver.
+    """
+    values = df.select(column).distinct().limit(limit + 1).collect()
+    if len(values) > limit:
+        raise CatalogueTooLarge(f"more than {limit} distinct values of {column}")
+    return [r[0] for r in values]
