@@ -281,18 +281,23 @@ def load_snapshot(store: TableStore, table: str, rows: DataFrame, keys: list[str
 
 def read_sources(spark: SparkSession, root: str, table: str) -> dict[str, DataFrame]:
     """The extracts a code-backed table is built from, with only the columns it uses."""
-    r = lambda name, cols=None: read_table(spark, root, name, cols)
-    return {
-        "dim_player": lambda: {"players": r("players", ["id", "username", "nickname", "group_name", "xp",
-                                                          "created_on_utc"])},
-        "dim_exam": lambda: {"exams": r("exams")},
-        "fact_exam_attempt": lambda: {"attempts": r("attempts")},
-        "fact_game_session": lambda: {"sessions": r("game_sessions"),
-                                      "roster": r("session_players", ["session_id"])},
-        "fact_player_action": lambda: {"actions": r("player_actions")},
-        "fact_resource_transaction": lambda: {"tx": r("resource_transactions", [
-            "seq", "idempotency_key", "player_id", "operation", "result", "created_at"])},
-    }[table]()
+    def r(name: str, cols: list[str] | None = None) -> DataFrame:
+        return read_table(spark, root, name, cols)
+
+    if table == "dim_player":
+        return {"players": r("players", ["id", "username", "nickname", "group_name", "xp", "created_on_utc"])}
+    if table == "dim_exam":
+        return {"exams": r("exams")}
+    if table == "fact_exam_attempt":
+        return {"attempts": r("attempts")}
+    if table == "fact_game_session":
+        return {"sessions": r("game_sessions"), "roster": r("session_players", ["session_id"])}
+    if table == "fact_player_action":
+        return {"actions": r("player_actions")}
+    if table == "fact_resource_transaction":
+        return {"tx": r("resource_transactions",
+                        ["seq", "idempotency_key", "player_id", "operation", "result", "created_at"])}
+    raise KeyError(table)
 
 
 BUILDERS = {
@@ -310,3 +315,51 @@ def load_from_extracts(spark: SparkSession, root: str, warehouse: str, table: st
     """Read, build, check and upsert one code-backed table; return it as published."""
     rows = BUILDERS[table](read_sources(spark, root, table))
     return load_table(TableStore(spark, warehouse), table, rows, loaded_at=loaded_at)
+
+
+def _warehouse(spark: SparkSession, warehouse: str | None) -> str:
+    from outpost.session import scratch_path
+    return warehouse or scratch_path(spark, "warehouse")
+
+
+def load_dim_player(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load dim_player: public names, XP and level; e-mail and hash are never read."""
+    return load_from_extracts(spark, root, _warehouse(spark, warehouse), "dim_player")
+
+
+def load_dim_exam(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load dim_exam: course, category, threshold and question count."""
+    return load_from_extracts(spark, root, _warehouse(spark, warehouse), "dim_exam")
+
+
+def load_fact_exam_attempt(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load fact_exam_attempt, partitioned by day key."""
+    return load_from_extracts(spark, root, _warehouse(spark, warehouse), "fact_exam_attempt")
+
+
+def load_fact_game_session(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load fact_game_session with roster size and duration, partitioned by creation day."""
+    return load_from_extracts(spark, root, _warehouse(spark, warehouse), "fact_game_session")
+
+
+def load_fact_player_action(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load fact_player_action with decoded enums, partitioned by start day."""
+    return load_from_extracts(spark, root, _warehouse(spark, warehouse), "fact_player_action")
+
+
+def load_fact_resource_transaction(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load fact_resource_transaction, one fact per idempotency key (largest seq wins)."""
+    return load_from_extracts(spark, root, _warehouse(spark, warehouse), "fact_resource_transaction")
+
+
+def load_fact_resource_balance(spark: SparkSession, inventories: DataFrame, as_of: _dt.date,
+                               warehouse: str | None = None) -> DataFrame:
+    """Snapshot ``inventories(player_id, resources)`` into the ``as_of`` day of fact_resource_balance."""
+    store = TableStore(spark, _warehouse(spark, warehouse))
+    rows = build_fact_resource_balance(inventories)
+    return load_snapshot(store, "fact_resource_balance", rows, ["player_id", "resource_type_id"], as_of)
+
+
+def load_built(spark: SparkSession, table: str, rows: DataFrame, warehouse: str | None = None) -> DataFrame:
+    """Check and upsert already-built rows of ``table``; return the published table."""
+    return load_table(TableStore(spark, _warehouse(spark, warehouse)), table, rows)
