@@ -70,7 +70,7 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, decimal.Decimal):
         v = float(v)
