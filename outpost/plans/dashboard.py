@@ -143,9 +143,12 @@ def replicas_up(samples: DataFrame) -> DataFrame:
 def breaker_table(samples: DataFrame) -> DataFrame:
     """Current breaker state of every replica and target, at the newest breaker sample."""
     br = S.select_series(samples, "breaker_open").where(~F.isnan("value"))
-    as_of = br.agg(F.max("ts").alias("as_of"))
-    recent = br.join(F.broadcast(as_of), (F.col("ts") <= F.col("as_of")) &
-                     (F.col("ts") >= F.col("as_of") - F.expr("INTERVAL 300 SECONDS")), "inner")
+    as_of = br.agg(F.max("ts")).first()[0]
+    if as_of is None:
+        return S.series_table(br.groupBy(*S.SERIES).agg(F.max_by("value", "ts").alias("state")),
+                              ["target"], {"state": "state"})
+    # A literal time range, so the filter is pushed down to the scan.
+    recent = br.where((F.col("ts") <= F.lit(as_of)) & (F.col("ts") >= F.lit(as_of - _dt.timedelta(seconds=300))))
     latest = recent.groupBy(*S.SERIES).agg(F.max_by("value", "ts").alias("state"))
     return S.series_table(latest, ["target"], {"state": "state"})
 
@@ -346,3 +349,39 @@ FROM b, m WHERE ts BETWEEN as_of - INTERVAL 300 SECOND AND as_of GROUP BY job, i
 EXPIRE_SAMPLES_SQL = """
 SELECT * FROM samples WHERE ts > (SELECT max(ts) FROM samples) - INTERVAL 2 DAY
 """
+
+
+# ------------------------------------------------------------------ jobs over a folder of extracts
+
+def _panel_job(panel):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return panel(read_table(spark, root, "samples"))
+    job.__name__ = f"{panel.__name__}_from_extracts"
+    job.__doc__ = f"{panel.__doc__ or panel.__name__} Reads the samples extract under ``root``."
+    return job
+
+
+select_series_from_extracts = _panel_job(select_series_panel)
+counter_increase_from_extracts = _panel_job(counter_increase)
+counter_rate_from_extracts = _panel_job(counter_rate)
+gauge_at_from_extracts = _panel_job(gauge_at)
+last_value_per_series_from_extracts = _panel_job(last_value_per_series)
+request_rate_total_from_extracts = _panel_job(request_rate_total)
+reroutes_5m_from_extracts = _panel_job(reroutes_5m)
+open_breakers_from_extracts = _panel_job(open_breakers)
+delivery_rate_by_service_from_extracts = _panel_job(delivery_rate_by_service)
+error_rate_5xx_by_job_from_extracts = _panel_job(error_rate_5xx_by_job)
+request_rate_by_instance_from_extracts = _panel_job(request_rate_by_instance)
+event_rates_by_topic_from_extracts = _panel_job(event_rates_by_topic)
+saga_compensations_5m_from_extracts = _panel_job(saga_compensations_5m)
+breaker_state_by_target_from_extracts = _panel_job(breaker_state_by_target)
+breaker_table_from_extracts = _panel_job(breaker_table)
+ledger_operation_rate_from_extracts = _panel_job(ledger_operation_rate)
+replicas_up_from_extracts = _panel_job(replicas_up)
+service_dashboard_from_extracts = _panel_job(service_dashboard)
+
+
+def expire_samples_from_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Retention over the samples extract, published into a fresh store under the checkpoint root."""
+    from outpost.session import scratch_path
+    return expire_samples_job(spark, root, scratch_path(spark, "metrics"))

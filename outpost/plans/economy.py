@@ -360,3 +360,39 @@ SELECT player_id, date, sum(a)::BIGINT AS actions, sum(g)::BIGINT AS gathered, s
 FROM u WHERE player_id IN (SELECT id FROM players)
 GROUP BY 1, 2 HAVING sum(a) <> 0 OR sum(g) <> 0 OR sum(t) <> 0
 """
+
+
+# ------------------------------------------------------------------ jobs over a folder of extracts
+
+def _read(spark, root: str, name: str) -> DataFrame:
+    from outpost.sources.tables import read_table
+    return read_table(spark, root, name)
+
+
+def dedupe_idempotent_from_extracts(spark, root: str) -> DataFrame:
+    return dedupe_idempotent(_read(spark, root, "resource_transactions"))
+
+
+def ledger_balances_from_extracts(spark, root: str) -> DataFrame:
+    return ledger_balances(_read(spark, root, "resource_transactions"))
+
+
+def cost_shortfall_from_extracts(spark, root: str) -> DataFrame:
+    return cost_shortfall(_read(spark, root, "resource_transactions"))
+
+
+def reconcile_refunds_from_extracts(spark, root: str) -> DataFrame:
+    return reconcile_refunds(_read(spark, root, "resource_transactions"))
+
+
+def node_depletion_from_extracts(spark, root: str) -> DataFrame:
+    return node_depletion(_read(spark, root, "resource_transactions"))
+
+
+def player_activity_daily_from_extracts(spark, root: str) -> DataFrame:
+    return player_activity_daily(_read(spark, root, "players"), _read(spark, root, "player_actions"),
+                                 _read(spark, root, "resource_transactions"), _read(spark, root, "attempts"))
+
+
+def active_players_approx_from_extracts(spark, root: str) -> DataFrame:
+    return active_players_approx(_read(spark, root, "player_actions"))

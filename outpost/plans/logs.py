@@ -78,3 +78,29 @@ SELECT service, container, CAST(row_number() OVER (PARTITION BY service, contain
 FROM (SELECT *, row_number() OVER (PARTITION BY service, container ORDER BY ts DESC, line DESC) AS rn
       FROM logs WHERE ts >= TIMESTAMPTZ '2026-11-22 00:00:00+00') WHERE rn <= 100
 """
+
+
+# ------------------------------------------------------------------ jobs over a folder of extracts
+
+TAIL_SINCE = _dt.datetime(2026, 11, 22, tzinfo=_dt.timezone.utc)
+
+
+def _logs(spark, root: str) -> DataFrame:
+    from outpost.sources.tables import read_table
+    return read_table(spark, root, "logs")
+
+
+def label_logs_from_extracts(spark, root: str) -> DataFrame:
+    return label_logs(_logs(spark, root))
+
+
+def select_logs_from_extracts(spark, root: str) -> DataFrame:
+    return select_logs(_logs(spark, root))
+
+
+def filter_json_logs_from_extracts(spark, root: str) -> DataFrame:
+    return filter_json_logs(_logs(spark, root))
+
+
+def tail_logs_from_extracts(spark, root: str) -> DataFrame:
+    return tail_logs(_logs(spark, root), TAIL_SINCE, 100)

@@ -334,3 +334,53 @@ def utc_date(ts: str) -> F.Column:
 
 def as_of_default() -> _dt.date:
     return _dt.datetime.now(_dt.timezone.utc).date()
+
+
+# ------------------------------------------------------------ jobs over a folder of extracts
+
+def exam_pass_rate_from_extracts(spark: SparkSession, root: str) -> DataFrame:
+    return exam_pass_rate(read_table(spark, root, "attempts", ["course_category", "status", "grade"]))
+
+
+def answer_key_from_extracts(spark: SparkSession, root: str) -> DataFrame:
+    return answer_key(read_table(spark, root, "exams", ["id", "questions"]))
+
+
+def backfill_exam_slots_from_extracts(spark: SparkSession, root: str) -> DataFrame:
+    return backfill_exam_slots(read_table(spark, root, "players", ["id"]), read_table(spark, root, "exams", ["id"]),
+                               read_table(spark, root, "attempts", ["player_id", "exam_record_id"]))
+
+
+def backfill_exam_slots_job(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Insert the missing player-by-exam slots into a slot table that holds the attempted pairs.
+
+    A second run inserts nothing. Returns the rows inserted by this run.
+    """
+    from outpost.operators.merge import insert_if_absent
+    from outpost.session import scratch_path
+    from outpost.sources.store import TableStore
+    store = TableStore(spark, store_root or scratch_path(spark, "exam_slots"))
+    attempts = read_table(spark, root, "attempts", ["player_id", "exam_record_id", "status"])
+    if not store.exists("exam_slots"):
+        store.publish("exam_slots", attempts.select("player_id", F.col("exam_record_id").alias("exam_id"), "status")
+                      .dropDuplicates(["player_id", "exam_id"]))
+    return insert_if_absent(store, "exam_slots", backfill_exam_slots_from_extracts(spark, root),
+                            ["player_id", "exam_id"])
+
+
+def exam_summary_from_extracts(spark: SparkSession, root: str) -> DataFrame:
+    return exam_summary(read_table(spark, root, "attempts", ["player_id", "exam_record_id", "status", "grade"]))
+
+
+def exam_progress_from_extracts(spark: SparkSession, root: str) -> DataFrame:
+    return exam_progress(read_table(spark, root, "players", ["id"]), read_table(spark, root, "exams", ["id"]),
+                         read_table(spark, root, "attempts", ["player_id", "exam_record_id", "status"]))
+
+
+def earliest_session_per_name_from_extracts(spark: SparkSession, root: str) -> DataFrame:
+    return earliest_session_per_name(read_table(spark, root, "game_sessions", ["id", "name", "created_on_utc"]))
+
+
+def first_action_per_session_from_extracts(spark: SparkSession, root: str) -> DataFrame:
+    return first_action_per_session(read_table(spark, root, "player_actions",
+                                               ["id", "session_id", "player_id", "started_at"]))
