@@ -374,7 +374,7 @@ def exam_summary_from_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 def exam_progress_from_extracts(spark: SparkSession, root: str) -> DataFrame:
     return exam_progress(read_table(spark, root, "players", ["id"]), read_table(spark, root, "exams", ["id"]),
-                         read_table(spark, root, "attempts", ["player_id", "exam_record_id", "status"]))
+                         read_table(spark, root, "attempts", ["player_id", "exam_record_id", "status", "grade"]))
 
 
 def earliest_session_per_name_from_extracts(spark: SparkSession, root: str) -> DataFrame:
