@@ -30,6 +30,11 @@ class TableSpec:
 
 def check_table(df: DataFrame, spec: TableSpec) -> list[str]:
     """Return the rule violations of ``df`` under ``spec`` (empty when it passes)."""
+    return check_and_count(df, spec)[0]
+
+
+def check_and_count(df: DataFrame, spec: TableSpec) -> tuple[list[str], int]:
+    """The rule violations of ``df`` and its row count, from the same aggregate pass."""
     required = tuple(dict.fromkeys((*spec.keys, *spec.required)))
     aggs = [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in required]
     aggs += [
@@ -38,21 +43,21 @@ def check_table(df: DataFrame, spec: TableSpec) -> list[str]:
         for c in spec.int32
     ]
     errors: list[str] = []
-    if aggs:
-        row = df.agg(*aggs).first()
-        for c in required:
-            n = row[f"null__{c}"]
-            if n:
-                errors.append(f"{spec.name}: {n} rows with null {c}")
-        for c in spec.int32:
-            n = row[f"range__{c}"]
-            if n:
-                errors.append(f"{spec.name}: {n} rows with {c} outside the 32-bit range")
+    aggs.append(F.count(F.lit(1)).alias("rows__"))
+    row = df.agg(*aggs).first()
+    for c in required:
+        n = row[f"null__{c}"]
+        if n:
+            errors.append(f"{spec.name}: {n} rows with null {c}")
+    for c in spec.int32:
+        n = row[f"range__{c}"]
+        if n:
+            errors.append(f"{spec.name}: {n} rows with {c} outside the 32-bit range")
     if spec.keys:
         dup = (df.groupBy(*spec.keys).count().where(F.col("count") > 1).count())
         if dup:
             errors.append(f"{spec.name}: {dup} duplicate keys on ({', '.join(spec.keys)})")
-    return errors
+    return errors, int(row["rows__"])
 
 
 def check_summary(df: DataFrame, spec: TableSpec) -> DataFrame:
