@@ -25,12 +25,12 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 
 
 def bounded_values(df: DataFrame, column: str, limit: int = 10_000) -> list:
-    """The distinct values of ``column`` of a catalogue known to be small.
+    """The distinct non-null values of ``column`` of a catalogue known to be small.
 
     Raises :class:`CatalogueTooLarge` rather than pulling an unbounded column
     to the driver.
     """
-    values = df.select(column).distinct().limit(limit + 1).collect()
+    values = df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
     if len(values) > limit:
         raise CatalogueTooLarge(f"more than {limit} distinct values of {column}")
     return [r[0] for r in values]

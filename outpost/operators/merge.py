@@ -74,7 +74,7 @@ def upsert(store: TableStore, table: str, src: DataFrame, keys: list[str],
     if rows.isEmpty():
         return rows
     merged = merge_rows(store.read(table), rows, keys)
-    store.publish(table, merged, partition_by)
+    store.publish(table, merged, partition_by, cluster_by=keys)
     return rows
 
 
@@ -86,7 +86,7 @@ def insert_if_absent(store: TableStore, table: str, src: DataFrame, keys: list[s
     if new_rows.isEmpty():
         return new_rows
     merged = new_rows if target is None else target.unionByName(new_rows.select(*target.columns))
-    store.publish(table, merged, partition_by)
+    store.publish(table, merged, partition_by, cluster_by=keys)
     return new_rows
 
 

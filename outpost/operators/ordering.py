@@ -42,3 +42,23 @@ def sequence_number(df: DataFrame, keys: list[str], order: list[str], out: str,
                     partitions: int | None = None) -> DataFrame:
     """Add ``out``: 1, 2, ... per ``keys`` in ``order`` (a ``row_number`` that tolerates hot keys)."""
     return prefix_sum(df, keys, order, F.lit(1).cast("bigint"), out, partitions)
+
+
+def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the previous row per ``keys`` in ``order`` (a hot-key-safe ``lag``).
+
+    Inside a range partition the previous row is found by a local ``lag``;
+    the first row of a partition takes the last value of the key's preceding
+    partition, looked up from a small table of per-partition last values.
+    """
+    ranged = _range_split(df, keys, order, partitions)
+    local_w = Window.partitionBy(*keys, _PID).orderBy(*order)
+    local = ranged.withColumn("_lag", F.lag(value).over(local_w)) \
+        .withColumn("_first", F.row_number().over(local_w) == 1)
+    lasts = local.groupBy(*keys, _PID).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy(_PID)
+    carried = lasts.select(*keys, _PID, F.lag("_last").over(before).alias("_carry"))
+    joined = local.join(carried, [*keys, _PID], "inner")
+    return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))) \
+        .drop("_lag", "_first", "_carry", _PID)

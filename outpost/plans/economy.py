@@ -396,3 +396,100 @@ def player_activity_daily_from_extracts(spark, root: str) -> DataFrame:
 
 def active_players_approx_from_extracts(spark, root: str) -> DataFrame:
     return active_players_approx(_read(spark, root, "player_actions"))
+
+
+# ------------------------------------------------------------------ XP, items and holds
+
+def xp_progression(xp_events: DataFrame) -> DataFrame:
+    """Running XP, level after each event and a level-up flag, from ``(seq, ts, player_id, xp_delta)``.
+
+    The running total is a range-partitioned prefix sum, so a very active
+    player is spread over many tasks; the level before an event follows from
+    the total before it, so no ``lag`` is needed.
+    """
+    run = prefix_sum(xp_events, ["player_id"], ["ts", "seq"], "xp_delta", "xp")
+    before = F.col("xp") - F.col("xp_delta")
+    return run.select("seq", "player_id", "ts", "xp_delta", F.col("xp").cast("bigint"),
+                      C.player_level("xp").alias("level"),
+                      (C.player_level("xp") > C.player_level(before)).alias("level_up"))
+
+
+def xp_events_from_envelopes(players: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """XP events: each player's registration XP baseline, then the XP gained per level-up event.
+
+    Level-up events carry the player's XP total; the gain of an event is the
+    total less the previous event's total (the first event starts from 0).
+    Events of unknown players are dropped.
+    """
+    from outpost.operators.ordering import previous_value
+    from outpost.plans.events import unpack
+    ups = unpack(envelopes, "player.levelled-up").where(F.col("xp").isNotNull()).select(
+        F.col("playerId").alias("player_id"), F.col("published_at").alias("ts"), "message_id",
+        F.col("xp").cast("bigint").alias("total"))
+    ups = ups.join(players.select(F.col("id").alias("player_id")), "player_id", "left_semi")
+    prev = previous_value(ups, ["player_id"], ["ts", "message_id"], "total", "prev_total")
+    return prev.select(F.xxhash64("message_id").alias("seq"), "ts", "player_id",
+                       (F.col("total") - F.coalesce("prev_total", F.lit(0))).alias("xp_delta"),
+                       F.lit("level_up_event").alias("reason"))
+
+
+SALVAGE_ITEM = "salvage"
+TRADE_ITEM = "trade_goods"
+
+
+def item_holdings(actions: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Net items per player from craft deliveries, both sides of trades and room clears.
+
+    A completed craft delivers one of its item; a completed trade moves its
+    item count from the offering to the receiving player; a completed room
+    clear yields one salvage per started minute of its duration. All sources
+    are unioned and summed in one aggregate.
+    """
+    from outpost.plans.events import unpack
+    crafts = unpack(envelopes, "craft.completed").where(F.col("playerId").isNotNull()).select(
+        F.col("playerId").alias("player_id"), F.col("item"), F.lit(1).cast("bigint").alias("quantity"))
+    trades = unpack(envelopes, "trade.completed").where(F.col("items").isNotNull())
+    give = trades.select(F.col("fromPlayerId").alias("player_id"), F.lit(TRADE_ITEM).alias("item"),
+                         (-F.col("items")).cast("bigint").alias("quantity"))
+    take = trades.select(F.col("toPlayerId").alias("player_id"), F.lit(TRADE_ITEM).alias("item"),
+                         F.col("items").cast("bigint").alias("quantity"))
+    clears = actions.where((F.col("action_type") == 2) & (F.col("status") == 1)).select(
+        "player_id", F.lit(SALVAGE_ITEM).alias("item"),
+        F.greatest(F.lit(0), F.ceil(F.col("duration_seconds") / F.lit(60.0))).cast("bigint").alias("quantity"))
+    parts = crafts.unionByName(give).unionByName(take).unionByName(clears).where(F.col("player_id").isNotNull())
+    return parts.groupBy("player_id", "item").agg(F.sum("quantity").alias("quantity"))
+
+
+HOLD_SECONDS = 60
+
+
+def final_balances(ledger: DataFrame) -> DataFrame:
+    """Per player and resource: the balance after the player's last request in a ledger replay."""
+    last = ledger.groupBy("player_id").agg(F.max_by("balances", "seq").alias("b"))
+    pairs = last.select("player_id", F.explode(F.split(F.col("b"), ",")).alias("kv")).where(F.col("kv") != "")
+    return pairs.select("player_id", F.split("kv", "=")[0].alias("resource_type"),
+                        F.split("kv", "=")[1].cast("bigint").alias("quantity"))
+
+
+def available_balances(balances: DataFrame, holds: DataFrame, as_of, hold_seconds: int = HOLD_SECONDS) -> DataFrame:
+    """Balance less the resources held by prepared, unexpired transactions.
+
+    ``holds(tx_id, player_id, state, resource_type, amount, created_at)``: a
+    hold counts while its state is 'prepared' and it is younger than
+    ``hold_seconds`` at ``as_of``; commit, abort or expiry release it.
+    """
+    live = holds.where((F.col("state") == "prepared") & (F.col("created_at") <= F.lit(as_of)) &
+                       (F.col("created_at") > F.lit(as_of) - F.expr(f"INTERVAL {hold_seconds} SECONDS")))
+    held = live.groupBy("player_id", "resource_type").agg(F.sum("amount").alias("held"))
+    out = balances.join(held, ["player_id", "resource_type"], "full")
+    return out.select("player_id", "resource_type", F.coalesce("quantity", F.lit(0)).alias("balance"),
+                      F.coalesce("held", F.lit(0)).alias("held"),
+                      (F.coalesce("quantity", F.lit(0)) - F.coalesce("held", F.lit(0))).alias("available"))
+
+
+def xp_progression_from_extracts(spark, root: str) -> DataFrame:
+    return xp_progression(xp_events_from_envelopes(_read(spark, root, "players"), _read(spark, root, "envelopes")))
+
+
+def item_holdings_from_extracts(spark, root: str) -> DataFrame:
+    return item_holdings(_read(spark, root, "player_actions"), _read(spark, root, "envelopes"))

@@ -60,10 +60,20 @@ class TableStore:
             return None
         return self.spark.read.parquet(self.version_path(table, versions[-1]))
 
-    def publish(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version of ``table`` and return its number."""
+    def publish(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
+                cluster_by: list[str] | None = None) -> int:
+        """Write ``df`` as the next version of ``table`` and return its number.
+
+        A partitioned table is first range-partitioned on the partition
+        columns and then ``cluster_by`` (its key): each task writes one
+        contiguous slice, so a partition gets few files, and a large
+        partition is still split over several tasks.
+        """
         versions = self.versions(table)
         version = (versions[-1] + 1) if versions else 1
+        if partition_by:
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+            df = df.repartitionByRange(n, *partition_by, *(cluster_by or []))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
