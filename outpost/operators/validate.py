@@ -34,17 +34,23 @@ def check_table(df: DataFrame, spec: TableSpec) -> list[str]:
 
 
 def check_and_count(df: DataFrame, spec: TableSpec) -> tuple[list[str], int]:
-    """The rule violations of ``df`` and its row count, from the same aggregate pass."""
+    """The rule violations of ``df`` and its row count, from one aggregation job.
+
+    Rows are grouped by the key (one shuffle, combined on the map side); the
+    per-key counts then give the duplicate keys, and per-key sums of the null
+    and range violations give the column checks.
+    """
     required = tuple(dict.fromkeys((*spec.keys, *spec.required)))
-    aggs = [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in required]
-    aggs += [
-        F.count_if(F.col(c).isNotNull() & ((F.col(c) < F.lit(INT32_MIN)) | (F.col(c) > F.lit(INT32_MAX))))
-        .alias(f"range__{c}")
-        for c in spec.int32
-    ]
+    per_key = [F.count(F.lit(1)).alias("n__")]
+    per_key += [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in required]
+    per_key += [F.count_if(F.col(c).isNotNull() & ((F.col(c) < F.lit(INT32_MIN)) | (F.col(c) > F.lit(INT32_MAX))))
+                .alias(f"range__{c}") for c in spec.int32]
+    grouped = df.groupBy(*spec.keys).agg(*per_key) if spec.keys else df.agg(*per_key)
+    totals = [F.sum("n__").alias("rows__"), F.count_if(F.col("n__") > 1).alias("dup__")]
+    totals += [F.sum(f"null__{c}").alias(f"null__{c}") for c in required]
+    totals += [F.sum(f"range__{c}").alias(f"range__{c}") for c in spec.int32]
+    row = grouped.agg(*totals).first()
     errors: list[str] = []
-    aggs.append(F.count(F.lit(1)).alias("rows__"))
-    row = df.agg(*aggs).first()
     for c in required:
         n = row[f"null__{c}"]
         if n:
@@ -53,11 +59,9 @@ def check_and_count(df: DataFrame, spec: TableSpec) -> tuple[list[str], int]:
         n = row[f"range__{c}"]
         if n:
             errors.append(f"{spec.name}: {n} rows with {c} outside the 32-bit range")
-    if spec.keys:
-        dup = (df.groupBy(*spec.keys).count().where(F.col("count") > 1).count())
-        if dup:
-            errors.append(f"{spec.name}: {dup} duplicate keys on ({', '.join(spec.keys)})")
-    return errors, int(row["rows__"])
+    if spec.keys and row["dup__"]:
+        errors.append(f"{spec.name}: {row['dup__']} duplicate keys on ({', '.join(spec.keys)})")
+    return errors, int(row["rows__"] or 0)
 
 
 def check_summary(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -19,17 +19,52 @@ from outpost.sources.tables import read_table
 RETENTION = _dt.timedelta(days=2)
 
 
-def _rate(samples: DataFrame, metric: str, range_seconds: int = 60) -> DataFrame:
-    return S.counter_rate(S.select_series(samples, metric), range_seconds).withColumnRenamed("rate", "value")
+class SeriesViews:
+    """Per-series rates, increases and gauge values that panels read by metric.
 
+    For a single panel the metric filter is applied before the per-series
+    window, so it reaches the scan. For the whole dashboard
+    (``shared=True``) each view is computed once over all metrics and
+    materialized with a reliable checkpoint, and every panel filters it.
+    """
+
+    def __init__(self, samples: DataFrame, shared: bool = False):
+        self.samples = samples
+        self.shared = shared
+        self._cache: dict[str, DataFrame] = {}
+
+    def _view(self, name: str, build) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = build(self.samples).checkpoint(eager=True)
+        return self._cache[name]
+
+    def rate(self, metric: str, range_seconds: int = 60) -> DataFrame:
+        if self.shared and range_seconds == 60:
+            return self._view("rate", lambda s: S.counter_rate(s, 60)).where(F.col("metric") == F.lit(metric)) \
+                .withColumnRenamed("rate", "value")
+        return S.counter_rate(S.select_series(self.samples, metric), range_seconds).withColumnRenamed("rate", "value")
+
+    def increase(self, metric: str, range_seconds: int = 300) -> DataFrame:
+        if self.shared and range_seconds == 300:
+            return self._view("increase", lambda s: S.counter_increase(s, 300)) \
+                .where(F.col("metric") == F.lit(metric)).withColumnRenamed("increase", "value")
+        return S.counter_increase(S.select_series(self.samples, metric), range_seconds) \
+            .withColumnRenamed("increase", "value")
 
-def _increase(samples: DataFrame, metric: str, range_seconds: int = 300) -> DataFrame:
-    return S.counter_increase(S.select_series(samples, metric), range_seconds) \
-        .withColumnRenamed("increase", "value")
+    def gauge(self, metric: str) -> DataFrame:
+        if self.shared:
+            return self._view("gauge", lambda s: S.gauge_at(s.where(F.col("metric").isin(*S.GAUGES)), 300)) \
+                .where(F.col("metric") == F.lit(metric))
+        return S.gauge_at(S.select_series(self.samples, metric), 300)
 
+    def grid(self) -> DataFrame:
+        if self.shared:
+            return self._view("grid", S.minute_grid)
+        return S.minute_grid(self.samples)
 
-def _gauge(samples: DataFrame, metric: str) -> DataFrame:
-    return S.gauge_at(S.select_series(samples, metric), 300)
+
+def _views(samples: DataFrame, views: SeriesViews | None) -> SeriesViews:
+    return views if views is not None else SeriesViews(samples)
 
 
 def _with_labels(vector: DataFrame, names: list[str]) -> DataFrame:
@@ -61,80 +96,87 @@ def last_value_per_series(samples: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ panels
 
-def request_rate_total(samples: DataFrame) -> DataFrame:
+def request_rate_total(samples: DataFrame, views: SeriesViews | None = None) -> DataFrame:
     """HTTP plus gRPC request rate per grid minute; 0 when either part is absent."""
-    a = S.sum_by(_rate(samples, "http_requests_total"), [])
-    b = S.sum_by(_rate(samples, "grpc_server_handled_total"), [])
+    v = _views(samples, views)
+    a = S.sum_by(v.rate("http_requests_total"), [])
+    b = S.sum_by(v.rate("grpc_server_handled_total"), [])
     both = S.add_vectors(a, b, ["t"])
-    return S.or_default(both, S.minute_grid(samples))
+    return S.or_default(both, v.grid())
 
 
-def reroutes_5m(samples: DataFrame) -> DataFrame:
+def reroutes_5m(samples: DataFrame, views: SeriesViews | None = None) -> DataFrame:
     """Gateway reroutes over the last five minutes, summed over series, 0 when none."""
-    inc = S.sum_by(_increase(samples, "gateway_reroutes_total"), [])
-    return S.or_default(inc, S.minute_grid(samples))
+    v = _views(samples, views)
+    inc = S.sum_by(v.increase("gateway_reroutes_total"), [])
+    return S.or_default(inc, v.grid())
 
 
-def open_breakers(samples: DataFrame) -> DataFrame:
+def open_breakers(samples: DataFrame, views: SeriesViews | None = None) -> DataFrame:
     """Open breakers per grid minute (0 when none), red from one."""
-    total = S.or_default(S.sum_by(_gauge(samples, "breaker_open"), []), S.minute_grid(samples))
+    v = _views(samples, views)
+    total = S.or_default(S.sum_by(v.gauge("breaker_open"), []), v.grid())
     return total.select("t", "value",
                         S.threshold_status(F.col("value"), [(1.0, "red")], "green").alias("status"))
 
 
-def delivery_rate_by_service(samples: DataFrame) -> DataFrame:
-    v = _with_labels(_rate(samples, "bus_events_received_total"), ["outcome"])
+def delivery_rate_by_service(samples: DataFrame, views: SeriesViews | None = None) -> DataFrame:
+    v = _with_labels(_views(samples, views).rate("bus_events_received_total"), ["outcome"])
     return S.sum_by(v, ["job", "outcome"]).select("t", "job", "outcome", "value")
 
 
-def error_rate_5xx_by_job(samples: DataFrame) -> DataFrame:
+def error_rate_5xx_by_job(samples: DataFrame, views: SeriesViews | None = None) -> DataFrame:
     """5xx request rate per job and status code; the per-job panel sums over code."""
-    picked = S.select_series(samples, "http_requests_total", regex={"code": "5.."})
-    v = _with_labels(S.counter_rate(picked, 60).withColumnRenamed("rate", "value"), ["code"])
+    if views is not None and views.shared:
+        rates = views.rate("http_requests_total").where(S.whole_match(S.label_value("code"), "5.."))
+    else:
+        picked = S.select_series(samples, "http_requests_total", regex={"code": "5.."})
+        rates = S.counter_rate(picked, 60).withColumnRenamed("rate", "value")
+    v = _with_labels(rates, ["code"])
     return S.sum_by(v, ["job", "code"]).select("t", "job", "code", "value")
 
 
-def error_rate_5xx_per_job(samples: DataFrame) -> DataFrame:
-    return S.sum_by(error_rate_5xx_by_job(samples), ["job"]).select("t", "job", "value")
+def error_rate_5xx_per_job(samples: DataFrame, views: SeriesViews | None = None) -> DataFrame:
+    return S.sum_by(error_rate_5xx_by_job(samples, views), ["job"]).select("t", "job", "value")
 
 
-def request_rate_by_instance(samples: DataFrame) -> DataFrame:
-    return S.sum_by(_rate(samples, "http_requests_total"), ["job", "instance"]) \
+def request_rate_by_instance(samples: DataFrame, views: SeriesViews | None = None) -> DataFrame:
+    return S.sum_by(_views(samples, views).rate("http_requests_total"), ["job", "instance"]) \
         .select("t", "job", "instance", "value")
 
 
-def event_rates_by_topic(samples: DataFrame) -> DataFrame:
+def event_rates_by_topic(samples: DataFrame, views: SeriesViews | None = None) -> DataFrame:
     """Published and received event rates per job, topic and outcome."""
     parts = []
     for direction, metric in (("published", "bus_events_published_total"),
                               ("received", "bus_events_received_total")):
-        v = _with_labels(_rate(samples, metric), ["topic", "outcome"])
+        v = _with_labels(_views(samples, views).rate(metric), ["topic", "outcome"])
         parts.append(S.sum_by(v, ["job", "topic", "outcome"]).select(
             F.lit(direction).alias("direction"), "t", "job", "topic", "outcome", "value"))
     return parts[0].unionByName(parts[1])
 
 
-def saga_compensations_5m(samples: DataFrame) -> DataFrame:
-    v = _with_labels(_increase(samples, "saga_compensations_total"), ["outcome"])
+def saga_compensations_5m(samples: DataFrame, views: SeriesViews | None = None) -> DataFrame:
+    v = _with_labels(_views(samples, views).increase("saga_compensations_total"), ["outcome"])
     return S.sum_by(v, ["job", "outcome"]).select("t", "job", "outcome", "value")
 
 
-def breaker_state_by_target(samples: DataFrame) -> DataFrame:
+def breaker_state_by_target(samples: DataFrame, views: SeriesViews | None = None) -> DataFrame:
     """Breaker state per calling job and target: open if open on any replica."""
-    v = _with_labels(_gauge(samples, "breaker_open"), ["target"])
+    v = _with_labels(_views(samples, views).gauge("breaker_open"), ["target"])
     return S.max_by_labels(v, ["job", "target"]).select("t", "job", "target", "value")
 
 
-def ledger_operation_rate(samples: DataFrame) -> DataFrame:
-    v = _with_labels(_rate(samples, "ledger_operations_total"), ["type", "outcome"])
+def ledger_operation_rate(samples: DataFrame, views: SeriesViews | None = None) -> DataFrame:
+    v = _with_labels(_views(samples, views).rate("ledger_operations_total"), ["type", "outcome"])
     return S.sum_by(v, ["type", "outcome"]).select("t", "type", "outcome", "value")
 
 
-def replicas_up(samples: DataFrame) -> DataFrame:
+def replicas_up(samples: DataFrame, views: SeriesViews | None = None) -> DataFrame:
     """Replicas up and replicas reaching their database per job, banded red, orange, green."""
     parts = []
     for panel, metric in (("up", "up"), ("db", "db_reachable")):
-        parts.append(S.sum_by(_gauge(samples, metric), ["job"]).select(
+        parts.append(S.sum_by(_views(samples, views).gauge(metric), ["job"]).select(
             F.lit(panel).alias("panel"), "t", "job", "value"))
     out = parts[0].unionByName(parts[1])
     return out.withColumn("status", S.threshold_status(F.col("value"), [(1.0, "orange"), (3.0, "green")], "red"))
@@ -153,9 +195,9 @@ def breaker_table(samples: DataFrame) -> DataFrame:
     return S.series_table(latest, ["target"], {"state": "state"})
 
 
-def latency_p95_by(samples: DataFrame, by: list[str], q: float = 0.95) -> DataFrame:
+def latency_p95_by(samples: DataFrame, by: list[str], q: float = 0.95, views: SeriesViews | None = None) -> DataFrame:
     """p95 request latency from the duration histogram's bucket rates, per ``by``."""
-    v = _with_labels(_rate(samples, "http_request_duration_seconds_bucket"), ["le"])
+    v = _with_labels(_views(samples, views).rate("http_request_duration_seconds_bucket"), ["le"])
     summed = v.groupBy("t", *by, "le").agg(F.sum("value").alias("value"))
     return S.histogram_quantile(summed, q, by)
 
@@ -192,37 +234,44 @@ def _labels_map(df: DataFrame, names: list[str]) -> F.Column:
 
 
 def service_dashboard(samples: DataFrame) -> DataFrame:
-    """All metric panels as one long table ``(panel, t, labels, value)``."""
+    """All metric panels as one long table ``(panel, t, labels, value)``.
+
+    The per-series rate, increase and gauge views are computed once and
+    shared by every panel (see :class:`SeriesViews`).
+    """
+    views = SeriesViews(samples, shared=True)
+
     def panel(name: str, df: DataFrame, labels: list[str]) -> DataFrame:
         return df.select(F.lit(name).alias("panel"), "t", _labels_map(df, labels).alias("labels"),
                          F.col("value").cast("double").alias("value"))
 
     def gauge_panel(name: str, metric: str) -> DataFrame:
-        return panel(name, _gauge(samples, metric), ["job", "instance"])
+        return panel(name, views.gauge(metric), ["job", "instance"])
 
+    replicas = replicas_up(samples, views)
     p = [
-        panel("request_rate_total", request_rate_total(samples), []),
-        panel("reroutes_5m", reroutes_5m(samples), []),
-        panel("open_breakers", open_breakers(samples), []),
+        panel("request_rate_total", request_rate_total(samples, views), []),
+        panel("reroutes_5m", reroutes_5m(samples, views), []),
+        panel("open_breakers", open_breakers(samples, views), []),
         gauge_panel("threads_active", "threads_active"),
         gauge_panel("threads_peak", "threads_peak"),
-        panel("delivery_rate_by_service", delivery_rate_by_service(samples), ["job", "outcome"]),
-        panel("latency_p95_by_service", latency_p95_by(samples, ["job"]), ["job"]),
+        panel("delivery_rate_by_service", delivery_rate_by_service(samples, views), ["job", "outcome"]),
+        panel("latency_p95_by_service", latency_p95_by(samples, ["job"], views=views), ["job"]),
         gauge_panel("requests_in_flight", "requests_in_flight"),
         gauge_panel("queue_depth", "queue_depth"),
-        panel("request_rate_by_instance", request_rate_by_instance(samples), ["job", "instance"]),
-        panel("latency_p95_by_job", latency_p95_by(samples, ["job", "instance"]), ["job", "instance"]),
-        panel("error_rate_5xx_by_job", error_rate_5xx_per_job(samples), ["job"]),
-        panel("error_rate_5xx_by_job_code", error_rate_5xx_by_job(samples), ["job", "code"]),
-        panel("breaker_state", _gauge(samples, "breaker_open").select(
+        panel("request_rate_by_instance", request_rate_by_instance(samples, views), ["job", "instance"]),
+        panel("latency_p95_by_job", latency_p95_by(samples, ["job", "instance"], views=views), ["job", "instance"]),
+        panel("error_rate_5xx_by_job", error_rate_5xx_per_job(samples, views), ["job"]),
+        panel("error_rate_5xx_by_job_code", error_rate_5xx_by_job(samples, views), ["job", "code"]),
+        panel("breaker_state", views.gauge("breaker_open").select(
             "t", "job", "instance", S.label_value("target").alias("target"), "value"),
             ["job", "instance", "target"]),
-        panel("event_rates_by_topic", event_rates_by_topic(samples), ["direction", "job", "topic", "outcome"]),
-        panel("saga_compensations_5m", saga_compensations_5m(samples), ["job", "outcome"]),
-        panel("breaker_state_by_target", breaker_state_by_target(samples), ["job", "target"]),
-        panel("ledger_operation_rate", ledger_operation_rate(samples), ["type", "outcome"]),
-        panel("replicas_up", replicas_up(samples).where(F.col("panel") == "up"), ["job"]),
-        panel("replicas_db_reachable", replicas_up(samples).where(F.col("panel") == "db"), ["job"]),
+        panel("event_rates_by_topic", event_rates_by_topic(samples, views), ["direction", "job", "topic", "outcome"]),
+        panel("saga_compensations_5m", saga_compensations_5m(samples, views), ["job", "outcome"]),
+        panel("breaker_state_by_target", breaker_state_by_target(samples, views), ["job", "target"]),
+        panel("ledger_operation_rate", ledger_operation_rate(samples, views), ["type", "outcome"]),
+        panel("replicas_up", replicas.where(F.col("panel") == "up"), ["job"]),
+        panel("replicas_db_reachable", replicas.where(F.col("panel") == "db"), ["job"]),
     ]
     out = p[0]
     for part in p[1:]:

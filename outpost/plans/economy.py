@@ -335,10 +335,22 @@ def player_activity_daily(players: DataFrame, actions: DataFrame, tx: DataFrame,
         .select("player_id", "date", "actions", "gathered", "attempts")
 
 
-def active_players_approx(actions: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """Approximate distinct players per UTC day of action start (HyperLogLog++ sketches)."""
+def active_players_approx(actions: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Approximate distinct players per UTC day of action start, from mergeable HLL sketches.
+
+    Each task builds one sketch per day and the sketches are merged, so the
+    cost is a scan and a tiny shuffle. With ``lg_config_k = 16`` the relative
+    standard error is about 0.4%. The per-day sketches can also be kept (see
+    :func:`daily_player_sketches`) and unioned for any range of days.
+    """
+    return daily_player_sketches(actions, lg_config_k).select(
+        "date", F.hll_sketch_estimate("sketch").cast("bigint").alias("players"))
+
+
+def daily_player_sketches(actions: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """One HLL sketch of distinct player ids per UTC day (binary, mergeable with ``hll_union_agg``)."""
     return actions.groupBy(C.utc_day("started_at").alias("date")).agg(
-        F.approx_count_distinct("player_id", relative_error).cast("bigint").alias("players"))
+        F.hll_sketch_agg("player_id", lg_config_k).alias("sketch"))
 
 
 PLAYER_ACTIVITY_DAILY_SQL = """

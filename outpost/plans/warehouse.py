@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from outpost.functions import columns as C
 from outpost.operators.merge import last_per_key, snapshot_load, upsert
-from outpost.operators.validate import TableSpec, check_table
+from outpost.operators.validate import TableSpec, check_and_count, check_table
 from outpost.sources.store import TableStore
 from outpost.sources.tables import read_table
 
@@ -259,12 +259,13 @@ def load_table(store: TableStore, table: str, rows: DataFrame, *, order: list[st
                loaded_at: _dt.datetime | None = None, check: bool = True) -> DataFrame:
     """Check ``rows`` against the table's rules, upsert them and return the published table."""
     spec = SPECS[table]
+    known = None
     if check:
-        errors = check_table(rows, spec)
+        errors, known = check_and_count(rows, spec)
         if errors:
             raise RejectedTable("; ".join(errors))
     upsert(store, table, rows, list(spec.keys), order=order, loaded_at=loaded_at,
-           partition_by=list(spec.partition_by) or None)
+           partition_by=list(spec.partition_by) or None, known_rows=known)
     return store.read(table)
 
 
