@@ -58,7 +58,8 @@ def rows_absent(target: DataFrame | None, src: DataFrame, keys: list[str]) -> Da
 
 def upsert(store: TableStore, table: str, src: DataFrame, keys: list[str],
            order: list[str] | None = None, loaded_at: _dt.datetime | None = None,
-           partition_by: list[str] | None = None, known_rows: int | None = None) -> DataFrame:
+           partition_by: list[str] | None = None, known_rows: int | None = None,
+           keys_unique: bool = False) -> DataFrame:
     """Upsert ``src`` into ``table`` and return the rows submitted.
 
     Inserts new keys; on a match overwrites every supplied column and
@@ -66,10 +67,12 @@ def upsert(store: TableStore, table: str, src: DataFrame, keys: list[str],
     Within ``src`` the row that sorts last by ``order`` wins; helper columns
     whose names start with ``_`` may carry that order and are dropped before
     writing. An empty input publishes nothing; pass ``known_rows`` when the
-    caller has already counted the input, to skip the emptiness probe.
+    caller has already counted the input, to skip the emptiness probe, and
+    ``keys_unique`` when a check has proven the key unique, to skip the
+    de-duplication shuffle.
     """
     stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
-    rows = last_per_key(src, keys, order)
+    rows = src if keys_unique else last_per_key(src, keys, order)
     rows = rows.drop(*[c for c in rows.columns if c.startswith("_")])
     rows = rows.withColumn("loaded_at", F.lit(stamp).cast("timestamp"))
     if (known_rows == 0) if known_rows is not None else rows.isEmpty():

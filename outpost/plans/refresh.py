@@ -76,7 +76,7 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse: str, tables: li
                 raise W.RejectedTable("; ".join(problems))
             spec = W.SPECS[table]
             upsert(store, table, rows, list(spec.keys), loaded_at=started,
-                   partition_by=list(spec.partition_by) or None, known_rows=n)
+                   partition_by=list(spec.partition_by) or None, known_rows=n, keys_unique=True)
             rows_loaded[table] = n
         except Exception as exc:  # one table's failure is recorded and the run goes on
             errors.append((SOURCE_OF.get(table, table), table, f"{type(exc).__name__}: {str(exc)[:500]}"))

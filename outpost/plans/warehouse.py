@@ -265,7 +265,7 @@ def load_table(store: TableStore, table: str, rows: DataFrame, *, order: list[st
         if errors:
             raise RejectedTable("; ".join(errors))
     upsert(store, table, rows, list(spec.keys), order=order, loaded_at=loaded_at,
-           partition_by=list(spec.partition_by) or None, known_rows=known)
+           partition_by=list(spec.partition_by) or None, known_rows=known, keys_unique=check)
     return store.read(table)
 
 
