@@ -251,6 +251,11 @@ def build_fact_zombie_instance(instances: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- loads
 
+def published(store: TableStore, table: str, columns: list[str]) -> DataFrame:
+    """The published table with its columns in build order (partition columns read back last)."""
+    return store.read(table).select(*[c for c in columns if c != "loaded_at"], "loaded_at")
+
+
 class RejectedTable(Exception):
     """Raised when a table breaks its rules; the load publishes nothing."""
 
@@ -266,7 +271,7 @@ def load_table(store: TableStore, table: str, rows: DataFrame, *, order: list[st
             raise RejectedTable("; ".join(errors))
     upsert(store, table, rows, list(spec.keys), order=order, loaded_at=loaded_at,
            partition_by=list(spec.partition_by) or None, known_rows=known, keys_unique=check)
-    return store.read(table)
+    return published(store, table, rows.columns)
 
 
 def load_snapshot(store: TableStore, table: str, rows: DataFrame, keys: list[str], as_of: _dt.date,
@@ -277,7 +282,7 @@ def load_snapshot(store: TableStore, table: str, rows: DataFrame, keys: list[str
     if errors:
         raise RejectedTable("; ".join(errors))
     snapshot_load(store, table, rows, keys, as_of, loaded_at=loaded_at)
-    return store.read(table)
+    return published(store, table, ["snapshot_date_key", *rows.columns])
 
 
 def read_sources(spark: SparkSession, root: str, table: str) -> dict[str, DataFrame]:
