@@ -1,24 +1,60 @@
 """Ordered computations per key that stay balanced when one key holds a large share of rows.
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
-one task. Here the rows are range-partitioned on (key, order), so a hot key is
-spread over many partitions. Each partition computes its local running
-values, a small table of per-(key, partition) totals gives every partition
-the offset contributed by the partitions before it, and one join adds the
-offsets back. Groups never exceed one range partition.
+one task. Here the rows are cut into buckets by quantiles of the first
+ordering column (computed from a sample, so buckets hold similar numbers of
+rows) and hash-partitioned once by (key, bucket). Every bucket of a key
+follows the previous one in order, so each bucket computes its local
+running values, a small table of per-(key, bucket) totals gives each bucket
+the offset of the buckets before it, and a join on (key, bucket) adds the
+offsets back. The window, the totals and the join all reuse the one
+partitioning of the big side; a hot key is spread over as many buckets as
+there are partitions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_PID = "_pid"
+_BUCKET = "_bucket"
+QUANTILE_ERROR = 0.001
 
 
-def _range_split(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> DataFrame:
+def _numeric(df: DataFrame, column: str) -> Column:
+    kind = df.schema[column].dataType
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
+    if isinstance(kind, T.DateType):
+        return F.unix_date(F.col(column)).cast("double")
+    return F.col(column).cast("double")
+
+
+def _count_below(x: Column, cuts: list[float], lo: int, hi: int) -> Column:
+    """Number of ``cuts`` strictly below ``x``, as a balanced tree of comparisons (log2 depth)."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(x > F.lit(cuts[mid]), _count_below(x, cuts, mid + 1, hi)).otherwise(_count_below(x, cuts, lo, mid))
+
+
+def with_order_buckets(df: DataFrame, order_column: str, buckets: int) -> DataFrame:
+    """Add ``_bucket``: the quantile bucket of ``order_column`` (0 .. buckets - 1), monotone in it.
+
+    The cut points come from ``approxQuantile`` (one sampling pass; a handful
+    of numbers reach the driver). Nulls, which sort first, fall in bucket 0.
+    """
+    x = _numeric(df, order_column)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(df.select(x.alias("_x")).approxQuantile("_x", probs, QUANTILE_ERROR))) if probs else []
+    return df.withColumn(_BUCKET, _count_below(x, cuts, 0, len(cuts)).cast("int"))
+
+
+def _split(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> tuple[DataFrame, int]:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartitionByRange(n, *[F.col(c) for c in keys + order]).withColumn(_PID, F.spark_partition_id())
+    bucketed = with_order_buckets(df, order[0], n)
+    return bucketed.repartition(n, *[F.col(c) for c in keys], F.col(_BUCKET)), n
 
 
 def prefix_sum(df: DataFrame, keys: list[str], order: list[str], value: str | Column, out: str,
@@ -28,14 +64,14 @@ def prefix_sum(df: DataFrame, keys: list[str], order: list[str], value: str | Co
     ``order`` must make rows of a key unique (append a tie-breaking column).
     """
     val = F.col(value) if isinstance(value, str) else value
-    ranged = _range_split(df.withColumn("_val", val), keys, order, partitions)
-    local_w = Window.partitionBy(*keys, _PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_local", F.sum("_val").over(local_w))
-    totals = local.groupBy(*keys, _PID).agg(F.sum("_val").alias("_tot"))
-    before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, _PID, F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
-    joined = local.join(offsets, [*keys, _PID], "inner")
-    return joined.withColumn(out, F.col("_local") + F.col("_off")).drop("_val", "_local", "_off", _PID)
+    parted, _ = _split(df.withColumn("_val", val), keys, order, partitions)
+    local_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = parted.withColumn("_local", F.sum("_val").over(local_w))
+    totals = local.groupBy(*keys, _BUCKET).agg(F.sum("_val").alias("_tot"))
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, _BUCKET, F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
+    joined = local.join(offsets, [*keys, _BUCKET], "inner")
+    return joined.withColumn(out, F.col("_local") + F.col("_off")).drop("_val", "_local", "_off", _BUCKET)
 
 
 def sequence_number(df: DataFrame, keys: list[str], order: list[str], out: str,
@@ -48,17 +84,17 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
                    partitions: int | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the previous row per ``keys`` in ``order`` (a hot-key-safe ``lag``).
 
-    Inside a range partition the previous row is found by a local ``lag``;
-    the first row of a partition takes the last value of the key's preceding
-    partition, looked up from a small table of per-partition last values.
+    Inside a bucket the previous row is found by a local ``lag``; the first
+    row of a bucket takes the last value of the key's preceding non-empty
+    bucket, from a small table of per-bucket last values.
     """
-    ranged = _range_split(df, keys, order, partitions)
-    local_w = Window.partitionBy(*keys, _PID).orderBy(*order)
-    local = ranged.withColumn("_lag", F.lag(value).over(local_w)) \
+    parted, _ = _split(df, keys, order, partitions)
+    local_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    local = parted.withColumn("_lag", F.lag(value).over(local_w)) \
         .withColumn("_first", F.row_number().over(local_w) == 1)
-    lasts = local.groupBy(*keys, _PID).agg(F.max_by(value, F.struct(*order)).alias("_last"))
-    before = Window.partitionBy(*keys).orderBy(_PID)
-    carried = lasts.select(*keys, _PID, F.lag("_last").over(before).alias("_carry"))
-    joined = local.join(carried, [*keys, _PID], "inner")
+    lasts = local.groupBy(*keys, _BUCKET).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy(_BUCKET)
+    carried = lasts.select(*keys, _BUCKET, F.lag("_last").over(before).alias("_carry"))
+    joined = local.join(carried, [*keys, _BUCKET], "inner")
     return joined.withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))) \
-        .drop("_lag", "_first", "_carry", _PID)
+        .drop("_lag", "_first", "_carry", _BUCKET)

@@ -126,3 +126,23 @@ def test_prefix_sum_with_a_hot_key(spark):
     assert got == expected
     nums = sequence_number(df, ["k"], ["o"], "n", partitions=16).where("k = 'hot'").collect()
     assert sorted(r["n"] for r in nums) == list(range(1, len(nums) + 1))
+
+
+def test_previous_value_with_a_hot_key(spark):
+    from outpost.operators.ordering import previous_value
+    # One key holds most rows, spread over many buckets; the result must equal an ordinary lag.
+    rows = [("hot" if i % 10 else f"k{i % 7}", i, i * 3) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    got = {r["o"]: r["p"] for r in previous_value(df, ["k"], ["o"], "v", "p", partitions=16).collect()}
+    last, expected = {}, {}
+    for k, o, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        expected[o] = last.get(k)
+        last[k] = v
+    assert got == expected
+
+
+def test_hot_key_spreads_over_buckets(spark):
+    from outpost.operators.ordering import with_order_buckets
+    df = spark.createDataFrame([("hot", i) for i in range(2000)], "k string, o long")
+    sizes = [r[1] for r in with_order_buckets(df, "o", 16).groupBy("_bucket").count().collect()]
+    assert len(sizes) == 16 and max(sizes) <= 2 * 2000 / 16
