@@ -5,11 +5,11 @@ one task. Here the rows are cut into buckets by quantiles of the first
 ordering column (computed from a sample, so buckets hold similar numbers of
 rows) and hash-partitioned once by (key, bucket). Every bucket of a key
 follows the previous one in order, so each bucket computes its local
-running values, a small table of per-(key, bucket) totals gives each bucket
-the offset of the buckets before it, and a join on (key, bucket) adds the
-offsets back. The window, the totals and the join all reuse the one
-partitioning of the big side; a hot key is spread over as many buckets as
-there are partitions.
+running values, a small table of per-(key, bucket) totals (aggregated on
+the map side before any shuffle) gives each bucket the offset of the buckets
+before it, and a join on (key, bucket) adds the offsets back. The big side is
+shuffled once; a hot key is spread over as many buckets as there are
+partitions.
 """
 
 from __future__ import annotations
@@ -51,10 +51,11 @@ def with_order_buckets(df: DataFrame, order_column: str, buckets: int) -> DataFr
     return df.withColumn(_BUCKET, _count_below(x, cuts, 0, len(cuts)).cast("int"))
 
 
-def _split(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> tuple[DataFrame, int]:
+def _split(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> tuple[DataFrame, DataFrame]:
+    """The rows with their bucket, before and after the one shuffle by (key, bucket)."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     bucketed = with_order_buckets(df, order[0], n)
-    return bucketed.repartition(n, *[F.col(c) for c in keys], F.col(_BUCKET)), n
+    return bucketed, bucketed.repartition(n, *[F.col(c) for c in keys], F.col(_BUCKET))
 
 
 def prefix_sum(df: DataFrame, keys: list[str], order: list[str], value: str | Column, out: str,
@@ -64,10 +65,11 @@ def prefix_sum(df: DataFrame, keys: list[str], order: list[str], value: str | Co
     ``order`` must make rows of a key unique (append a tie-breaking column).
     """
     val = F.col(value) if isinstance(value, str) else value
-    parted, _ = _split(df.withColumn("_val", val), keys, order, partitions)
+    bucketed, parted = _split(df.withColumn("_val", val), keys, order, partitions)
     local_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = parted.withColumn("_local", F.sum("_val").over(local_w))
-    totals = local.groupBy(*keys, _BUCKET).agg(F.sum("_val").alias("_tot"))
+    # Totals from the rows before the shuffle: combined on the map side, only partial sums move.
+    totals = bucketed.groupBy(*keys, _BUCKET).agg(F.sum("_val").alias("_tot"))
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, _BUCKET, F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
     joined = local.join(offsets, [*keys, _BUCKET], "inner")
@@ -88,11 +90,11 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
     row of a bucket takes the last value of the key's preceding non-empty
     bucket, from a small table of per-bucket last values.
     """
-    parted, _ = _split(df, keys, order, partitions)
+    bucketed, parted = _split(df, keys, order, partitions)
     local_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     local = parted.withColumn("_lag", F.lag(value).over(local_w)) \
         .withColumn("_first", F.row_number().over(local_w) == 1)
-    lasts = local.groupBy(*keys, _BUCKET).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    lasts = bucketed.groupBy(*keys, _BUCKET).agg(F.max_by(value, F.struct(*order)).alias("_last"))
     before = Window.partitionBy(*keys).orderBy(_BUCKET)
     carried = lasts.select(*keys, _BUCKET, F.lag("_last").over(before).alias("_carry"))
     joined = local.join(carried, [*keys, _BUCKET], "inner")
