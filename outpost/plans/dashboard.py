@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outpost.operators import series as S
+from outpost.operators.retention import METRIC_RETENTION, expire_rows, newest
 from outpost.sources.store import TableStore
 from outpost.sources.tables import read_table
 
-RETENTION = _dt.timedelta(days=2)
+RETENTION = METRIC_RETENTION
 
 
 class SeriesViews:
@@ -204,7 +205,7 @@ def latency_p95_by(samples: DataFrame, by: list[str], q: float = 0.95, views: Se
 
 def expire_samples(samples: DataFrame, as_of: _dt.datetime, retention: _dt.timedelta = RETENTION) -> DataFrame:
     """Samples younger than the retention before ``as_of`` (a pushed-down time filter)."""
-    return samples.where(F.col("ts") > F.lit(as_of - retention))
+    return expire_rows(samples, "ts", retention, as_of)
 
 
 def expire_samples_job(spark: SparkSession, root: str, store_root: str) -> DataFrame:
@@ -215,7 +216,7 @@ def expire_samples_job(spark: SparkSession, root: str, store_root: str) -> DataF
     operator to prune.
     """
     samples = read_table(spark, root, "samples")
-    as_of = samples.agg(F.max("ts")).first()[0]
+    as_of = newest(samples, "ts")
     kept = expire_samples(samples, as_of)
     store = TableStore(spark, store_root)
     store.publish("samples", kept)

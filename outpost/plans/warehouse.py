@@ -328,6 +328,15 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> str:
     return warehouse or scratch_path(spark, "warehouse")
 
 
+def load_dim_date(spark: SparkSession, warehouse: str, start: _dt.date = CALENDAR_START,
+                  end: _dt.date = CALENDAR_END) -> DataFrame:
+    """Add the calendar days from ``start`` to ``end`` that dim_date lacks; return dim_date."""
+    from outpost.operators.merge import insert_if_absent
+    store = TableStore(spark, warehouse)
+    insert_if_absent(store, "dim_date", build_dim_date(spark, start, end), ["date_key"])
+    return store.read("dim_date")
+
+
 def load_dim_player(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Load dim_player: public names, XP and level; e-mail and hash are never read."""
     return load_from_extracts(spark, root, _warehouse(spark, warehouse), "dim_player")

@@ -59,3 +59,4 @@ def test_public_exams_hide_answers(spark, root):
     assert out.select("exam_id").distinct().count() == n_exams
     empty = out.where("question_pos IS NULL").count()
     assert empty >= 1
+    assert_same(out, root, E.PUBLIC_EXAMS_SQL)

@@ -138,3 +138,17 @@ def test_dim_date(spark):
 def test_gathered_sql_on_small(spark, small):
     from outpost.plans import reports as R
     assert_same(R.gathered_per_player_day_from_extracts(spark, small), small, R.GATHERED_PER_PLAYER_DAY_SQL)
+
+
+def test_dim_date_load_extends_range(spark, tmp_path):
+    W.load_dim_date(spark, str(tmp_path), _dt.date(2025, 1, 1), _dt.date(2025, 1, 31))
+    out = W.load_dim_date(spark, str(tmp_path), _dt.date(2025, 1, 15), _dt.date(2025, 2, 10))
+    assert out.count() == 41
+
+
+def test_expire_rows_pushes_the_filter(spark, small):
+    from outpost.operators.retention import ZOMBIE_INSTANCE_TTL, expire_rows, newest
+    from outpost.sources.tables import read_table
+    samples = read_table(spark, small, "samples")
+    kept = expire_rows(samples, "ts", ZOMBIE_INSTANCE_TTL, newest(samples, "ts"))
+    assert "PushedFilters: [IsNotNull(ts), GreaterThan(ts," in kept._jdf.queryExecution().executedPlan().toString()
