@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outpost.session import reliable_checkpoint
 from outpost.sources.store import TableStore
 
 
@@ -122,7 +123,7 @@ def insert_with_children(store: TableStore, parent_table: str, parents: DataFram
     new_parents = rows_absent(target, parents, parent_keys)
     # Cut the lineage (reliable checkpoint in the shared folder) so the set of
     # new parents is fixed before the parent table changes.
-    new_parents = new_parents.checkpoint(eager=True)
+    new_parents = reliable_checkpoint(new_parents)
     out = {parent_table: new_parents}
     if not new_parents.isEmpty():
         merged = new_parents if target is None else target.unionByName(new_parents.select(*target.columns))

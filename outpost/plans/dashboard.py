@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outpost.operators import series as S
+from outpost.session import reliable_checkpoint
 from outpost.operators.retention import METRIC_RETENTION, expire_rows, newest
 from outpost.sources.store import TableStore
 from outpost.sources.tables import read_table
@@ -36,7 +37,7 @@ class SeriesViews:
 
     def _view(self, name: str, build) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = build(self.samples).checkpoint(eager=True)
+            self._cache[name] = reliable_checkpoint(build(self.samples))
         return self._cache[name]
 
     def rate(self, metric: str, range_seconds: int = 60) -> DataFrame:

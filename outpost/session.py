@@ -42,14 +42,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     is left untouched. Only when it is unset (a local session, a test) is a
     fresh folder made and recorded in the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="outpost-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df):
+    """``df.checkpoint(eager=True)`` into the session's shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique location under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
