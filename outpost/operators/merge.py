@@ -38,6 +38,24 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return df.groupBy(*keys).agg(picked.alias("_row")).select(*keys, "_row.*").select(*df.columns)
 
 
+def earliest_per_group(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """The first row of every group by ``order`` (for all groups at once, not one key)."""
+    return first_per_key(df, group, order)
+
+
+def backfill_missing(left: DataFrame, left_key: str, catalogue_ids: list, item_key: str,
+                     existing: DataFrame) -> DataFrame:
+    """Every (left key, catalogue item) pair that ``existing`` lacks.
+
+    ``catalogue_ids`` is a small, fixed catalogue (its size is checked by the
+    caller); each left row is expanded with it in place, and the pairs already
+    present are removed with an anti join on both keys. Rerunning against a
+    target that holds the result adds nothing.
+    """
+    pairs = left.select(F.col(left_key), F.explode(F.array(*[F.lit(i) for i in catalogue_ids])).alias(item_key))
+    return pairs.join(existing.select(left_key, item_key).distinct(), [left_key, item_key], "left_anti")
+
+
 def merge_rows(target: DataFrame | None, src: DataFrame, keys: list[str]) -> DataFrame:
     """Type-1 merge: rows of ``src`` replace target rows with the same key; new keys are added.
 

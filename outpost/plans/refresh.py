@@ -45,9 +45,9 @@ def _audit_row(spark: SparkSession, run_id: int, started: _dt.datetime, finished
     return spark.createDataFrame([(run_id, started, finished, status, rows, errors)], ETL_RUNS)
 
 
-def record_run(store: TableStore, row: DataFrame) -> None:
-    """Upsert one audit row by run id."""
-    upsert(store, "etl_runs", row, ["run_id"])
+def run_audit(store: TableStore, row: DataFrame) -> None:
+    """Upsert one audit row (a single row, keyed by run id) into ``etl_runs``."""
+    upsert(store, "etl_runs", row, ["run_id"], known_rows=1, keys_unique=True)
 
 
 def next_run_id(store: TableStore) -> int:
@@ -65,7 +65,7 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse: str, tables: li
     store = TableStore(spark, warehouse)
     run_id = next_run_id(store)
     started = clock()
-    record_run(store, _audit_row(spark, run_id, started, None, "running", {}, []))
+    run_audit(store, _audit_row(spark, run_id, started, None, "running", {}, []))
     rows_loaded: dict[str, int] = {}
     errors: list[tuple[str, str, str]] = []
     for table in tables or REFRESH_TABLES:
@@ -81,7 +81,7 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse: str, tables: li
         except Exception as exc:  # one table's failure is recorded and the run goes on
             errors.append((SOURCE_OF.get(table, table), table, f"{type(exc).__name__}: {str(exc)[:500]}"))
     status = "ok" if not errors else "partial"
-    record_run(store, _audit_row(spark, run_id, started, clock(), status, rows_loaded, errors))
+    run_audit(store, _audit_row(spark, run_id, started, clock(), status, rows_loaded, errors))
     return store.read("etl_runs")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from outpost.functions import columns as C
 from outpost.operators.bounded import bounded_values
-from outpost.operators.merge import first_per_key
+from outpost.operators.merge import backfill_missing, earliest_per_group
 from outpost.plans import warehouse as W
 from outpost.sources.tables import read_table
 
@@ -196,12 +196,9 @@ def backfill_exam_slots(players: DataFrame, exams: DataFrame, attempts: DataFram
     is expanded with the catalogue's ids in place; the attempted pairs are then
     removed with an anti join on both keys.
     """
-    ids = _catalogue_ids(exams)
-    pairs = players.select(F.col("id").alias("player_id"),
-                           F.explode(F.array(*[F.lit(i) for i in ids])).alias("exam_id"))
-    tried = attempts.select("player_id", F.col("exam_record_id").alias("exam_id")).distinct()
-    return pairs.join(tried, ["player_id", "exam_id"], "left_anti") \
-        .select("player_id", F.col("exam_id").cast("int"), F.lit("not_started").alias("status"))
+    missing = backfill_missing(players.select(F.col("id").alias("player_id")), "player_id", _catalogue_ids(exams),
+                               "exam_id", attempts.select("player_id", F.col("exam_record_id").alias("exam_id")))
+    return missing.select("player_id", F.col("exam_id").cast("int"), F.lit("not_started").alias("status"))
 
 
 BACKFILL_EXAM_SLOTS_SQL = """
@@ -302,7 +299,7 @@ TABLE_CENSUS_SQL = " UNION ALL ".join(
 
 def earliest_session_per_name(sessions: DataFrame) -> DataFrame:
     """Per session name, the session created first (ties to the smallest id)."""
-    picked = first_per_key(sessions.select("name", F.col("id").alias("session_id"), "created_on_utc"),
+    picked = earliest_per_group(sessions.select("name", F.col("id").alias("session_id"), "created_on_utc"),
                            ["name"], ["created_on_utc", "session_id"])
     return picked.select("name", "session_id", "created_on_utc")
 
@@ -315,7 +312,7 @@ FROM game_sessions GROUP BY name
 
 def first_action_per_session(actions: DataFrame) -> DataFrame:
     """Per session with actions, its first action by start time (ties to the smallest id)."""
-    picked = first_per_key(actions.select("session_id", F.col("id").alias("action_id"), "player_id",
+    picked = earliest_per_group(actions.select("session_id", F.col("id").alias("action_id"), "player_id",
                                           "started_at"),
                            ["session_id"], ["started_at", "action_id"])
     return picked.select("session_id", "action_id", "player_id", "started_at")
