@@ -3,14 +3,20 @@
 Plain Parquet has no MERGE, and overwriting a path while reading it destroys
 the data. Each table therefore lives in numbered version folders
 (``<root>/<table>/v00000001`` ...). A load writes the complete new content to
-the next version, and Spark's job commit marker (``_SUCCESS``) publishes it:
-readers always take the newest committed version, so a failed or interrupted
-load leaves the previous version in force. Nothing is ever deleted; pruning
-old versions is an operator's decision.
+the next version; once that write job has committed, one row
+``(version, committed_at)`` is appended to the table's commit log
+(``<root>/<table>/commits``), which publishes it. Readers take the newest
+logged version, so a failed or interrupted load leaves the previous version
+in force. Nothing is ever deleted; pruning old versions is an operator's
+decision. Each table has a single writer.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v"
@@ -23,42 +29,38 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, p
-
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def versions(self, table: str) -> list[int]:
-        """Committed versions of ``table``, oldest first."""
-        fs, p = self._fs_path(self.table_dir(table))
-        if not fs.exists(p):
+    def commits_dir(self, table: str) -> str:
+        return f"{self.table_dir(table)}/commits"
+
+    def _log(self, table: str) -> list[tuple[int, str]]:
+        """(version, folder) pairs of the commit log, oldest first."""
+        try:
+            rows = self.spark.read.parquet(self.commits_dir(table)).select("version", "path").collect()
+        except AnalysisException:
             return []
-        found = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if not (status.isDirectory() and name.startswith(_PREFIX) and name[1:].isdigit()):
-                continue
-            marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(name[1:]))
-        return sorted(found)
+        return sorted((int(r[0]), r[1]) for r in rows)
 
-    def exists(self, table: str) -> bool:
-        return bool(self.versions(table))
+    def versions(self, table: str) -> list[int]:
+        """Committed versions of ``table``, oldest first, from its commit log.
 
-    def version_path(self, table: str, version: int) -> str:
-        return f"{self.table_dir(table)}/{_PREFIX}{version:08d}"
+        A version is logged only after its data job has committed, so a load
+        that failed or was interrupted is never visible. A table with no log
+        yet has no versions.
+        """
+        return [v for v, _ in self._log(table)]
+
+    def exists(self, table: str) -> bool:
+        return bool(self._log(table))
 
     def read(self, table: str) -> DataFrame | None:
         """The newest committed version of ``table``, or None when there is none."""
-        versions = self.versions(table)
-        if not versions:
+        log = self._log(table)
+        if not log:
             return None
-        return self.spark.read.parquet(self.version_path(table, versions[-1]))
+        return self.spark.read.parquet(log[-1][1])
 
     def publish(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
                 cluster_by: list[str] | None = None) -> int:
@@ -71,11 +73,16 @@ class TableStore:
         """
         versions = self.versions(table)
         version = (versions[-1] + 1) if versions else 1
+        # A unique folder per attempt: an interrupted earlier attempt never blocks this one.
+        path = f"{self.table_dir(table)}/{_PREFIX}{version:08d}-{uuid.uuid4().hex[:12]}"
         if partition_by:
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
             df = df.repartitionByRange(n, *partition_by, *(cluster_by or []))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(table, version))
+        writer.parquet(path)
+        record = self.spark.createDataFrame([(version, path, _dt.datetime.now(_dt.timezone.utc))],
+                                            "version long, path string, committed_at timestamp")
+        record.coalesce(1).write.mode("append").parquet(self.commits_dir(table))
         return version

@@ -152,3 +152,15 @@ def test_expire_rows_pushes_the_filter(spark, small):
     samples = read_table(spark, small, "samples")
     kept = expire_rows(samples, "ts", ZOMBIE_INSTANCE_TTL, newest(samples, "ts"))
     assert "PushedFilters: [IsNotNull(ts), GreaterThan(ts," in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_interrupted_load_stays_invisible(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    a = spark.createDataFrame([("k1", 1)], "k string, v int")
+    upsert(store, "t", a, ["k"])
+    # A data folder written without a commit-log row (a load stopped mid-way) is ignored,
+    # and the next load still succeeds.
+    a.write.parquet(str(tmp_path / "t" / "v00000002-orphan"))
+    assert store.versions("t") == [1]
+    upsert(store, "t", spark.createDataFrame([("k2", 2)], "k string, v int"), ["k"])
+    assert sorted(r["k"] for r in store.read("t").collect()) == ["k1", "k2"] and store.versions("t") == [1, 2]
