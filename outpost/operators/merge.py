@@ -1,8 +1,11 @@
 """Set-based loads: upsert, insert-if-absent, daily snapshots and parent/child seeds.
 
 The row logic is plain DataFrame algebra (anti join plus union), so Catalyst
-plans it as shuffled or broadcast joins and nothing is collected. The table
-functions then publish the result through :class:`~outpost.sources.store.TableStore`.
+plans it as shuffled or broadcast joins. The table functions publish the
+result through :class:`~outpost.sources.store.TableStore`; for a partitioned
+table only the partitions a load touches are rewritten (the list of touched
+partition values, bounded by the number of partitions, is the only thing
+collected).
 """
 
 from __future__ import annotations
@@ -96,8 +99,18 @@ def upsert(store: TableStore, table: str, src: DataFrame, keys: list[str],
     rows = rows.withColumn("loaded_at", F.lit(stamp).cast("timestamp"))
     if (known_rows == 0) if known_rows is not None else rows.isEmpty():
         return rows
-    merged = merge_rows(store.read(table), rows, keys)
-    store.publish(table, merged, partition_by, cluster_by=keys)
+    target = store.read(table)
+    if partition_by and target is not None:
+        part = partition_by[0]
+        # Partitions to rewrite: those of the new rows, and those holding old rows of the same
+        # keys (a key may change partition). Their number is bounded by the partitions, not rows.
+        moved = target.join(rows.select(*keys), on=keys, how="left_semi").select(part)
+        affected = [r[0] for r in rows.select(part).union(moved).distinct().collect()]
+        kept = target.where(F.col(part).isin(affected)).join(rows.select(*keys), on=keys, how="left_anti")
+        content = kept.unionByName(rows, allowMissingColumns=True).select(*rows.columns)
+        store.publish(table, content, partition_by, cluster_by=keys, partitions=affected)
+        return rows
+    store.publish(table, merge_rows(target, rows, keys), partition_by, cluster_by=keys)
     return rows
 
 
@@ -108,6 +121,12 @@ def insert_if_absent(store: TableStore, table: str, src: DataFrame, keys: list[s
     new_rows = rows_absent(target, src, keys)
     if new_rows.isEmpty():
         return new_rows
+    if partition_by and target is not None:
+        part = partition_by[0]
+        affected = [r[0] for r in new_rows.select(part).distinct().collect()]
+        content = target.where(F.col(part).isin(affected)).unionByName(new_rows.select(*target.columns))
+        store.publish(table, content, partition_by, cluster_by=keys, partitions=affected)
+        return new_rows
     merged = new_rows if target is None else target.unionByName(new_rows.select(*target.columns))
     store.publish(table, merged, partition_by, cluster_by=keys)
     return new_rows

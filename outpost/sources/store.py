@@ -1,25 +1,32 @@
-"""Versioned Parquet tables for the warehouse.
+"""Versioned Parquet tables for the warehouse, rewritten one partition at a time.
 
 Plain Parquet has no MERGE, and overwriting a path while reading it destroys
-the data. Each table therefore lives in numbered version folders
-(``<root>/<table>/v00000001`` ...). A load writes the complete new content to
-the next version; once that write job has committed, one row
-``(version, committed_at)`` is appended to the table's commit log
-(``<root>/<table>/commits``), which publishes it. Readers take the newest
-logged version, so a failed or interrupted load leaves the previous version
-in force. Nothing is ever deleted; pruning old versions is an operator's
-decision. Each table has a single writer.
+the data. A table therefore keeps all its files under ``<root>/<table>/data``,
+partitioned by its partition column (if any) and by ``version``. A load
+writes the new content of only the partitions it touches as a new version,
+then appends one row to the table's commit log (``<root>/<table>/commits``)
+naming the version and the partitions it wrote, which publishes it.
+
+Readers take, for every partition, the newest logged version that wrote it:
+the choice is a predicate on partition values only (a literal map from
+partition to version), so Spark prunes the stale files when it lists the
+table. A load that failed or was interrupted is never logged and stays
+invisible; its version number is unique, so it blocks nothing. Nothing is
+ever deleted; pruning superseded versions is an operator's decision. Each
+table has a single writer.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_PREFIX = "v"
+VERSION = "version"
+_LOG_SCHEMA = "version long, partition_column string, partitions array<string>, committed_at timestamp"
 
 
 class TableStore:
@@ -32,57 +39,78 @@ class TableStore:
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def data_dir(self, table: str) -> str:
+        return f"{self.table_dir(table)}/data"
+
     def commits_dir(self, table: str) -> str:
         return f"{self.table_dir(table)}/commits"
 
-    def _log(self, table: str) -> list[tuple[int, str]]:
-        """(version, folder) pairs of the commit log, oldest first."""
+    def _log(self, table: str) -> list:
+        """Commit-log rows of ``table``, oldest first (one row per published version)."""
         try:
-            rows = self.spark.read.parquet(self.commits_dir(table)).select("version", "path").collect()
+            rows = self.spark.read.parquet(self.commits_dir(table)).collect()
         except AnalysisException:
             return []
-        return sorted((int(r[0]), r[1]) for r in rows)
+        return sorted(rows, key=lambda r: r["version"])
 
     def versions(self, table: str) -> list[int]:
-        """Committed versions of ``table``, oldest first, from its commit log.
-
-        A version is logged only after its data job has committed, so a load
-        that failed or was interrupted is never visible. A table with no log
-        yet has no versions.
-        """
-        return [v for v, _ in self._log(table)]
+        """Published version numbers of ``table``, oldest first."""
+        return [r["version"] for r in self._log(table)]
 
     def exists(self, table: str) -> bool:
         return bool(self._log(table))
 
     def read(self, table: str) -> DataFrame | None:
-        """The newest committed version of ``table``, or None when there is none."""
+        """The current content of ``table``, or None when nothing was published."""
         log = self._log(table)
         if not log:
             return None
-        return self.spark.read.parquet(log[-1][1])
+        data = self.spark.read.parquet(self.data_dir(table))
+        column = log[-1]["partition_column"]
+        if column is None:
+            return data.where(F.col(VERSION) == F.lit(log[-1]["version"])).drop(VERSION)
+        current: dict[str, int] = {}
+        for row in log:
+            for value in row["partitions"] or []:
+                current[value] = row["version"]
+        if not current:
+            return data.where(F.lit(False)).drop(VERSION)
+        kind = data.schema[column].dataType
+        chosen = F.map_from_arrays(F.array(*[F.lit(v).cast(kind) for v in current]),
+                                   F.array(*[F.lit(n) for n in current.values()]))
+        # A predicate on partition columns only: Spark prunes superseded files while listing.
+        return data.where(F.col(VERSION) == F.try_element_at(chosen, F.col(column))).drop(VERSION)
 
     def publish(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
-                cluster_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version of ``table`` and return its number.
-
-        A partitioned table is first range-partitioned on the partition
-        columns and then ``cluster_by`` (its key): each task writes one
-        contiguous slice, so a partition gets few files, and a large
-        partition is still split over several tasks.
+                cluster_by: list[str] | None = None, partitions: list | None = None) -> int:
+        """Write ``df`` as a new version of ``table`` and return the version number.
+
+        With ``partition_by`` (one column), ``df`` must hold the complete new
+        content of the ``partitions`` it replaces (all partitions present in
+        ``df`` when not given; a listed partition without rows becomes
+        empty); other partitions keep their current version. The rows are
+        range-partitioned on (partition, ``cluster_by``) first, so a partition
+        gets few files and a large one is still split over several tasks.
+        Without ``partition_by`` the whole table is replaced.
         """
-        versions = self.versions(table)
-        version = (versions[-1] + 1) if versions else 1
-        # A unique folder per attempt: an interrupted earlier attempt never blocks this one.
-        path = f"{self.table_dir(table)}/{_PREFIX}{version:08d}-{uuid.uuid4().hex[:12]}"
-        if partition_by:
+        if partition_by and len(partition_by) != 1:
+            raise ValueError("one partition column is supported")
+        log = self._log(table)
+        # Unique and increasing: an attempt that was never logged cannot collide with this one.
+        version = max((log[-1]["version"] + 1) if log else 1, time.time_ns() // 1000)
+        out = df.withColumn(VERSION, F.lit(version).cast("long"))
+        column = partition_by[0] if partition_by else None
+        if column:
+            if partitions is None:
+                partitions = [r[0] for r in df.select(column).distinct().collect()]
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-            df = df.repartitionByRange(n, *partition_by, *(cluster_by or []))
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        record = self.spark.createDataFrame([(version, path, _dt.datetime.now(_dt.timezone.utc))],
-                                            "version long, path string, committed_at timestamp")
+            out = out.repartitionByRange(n, column, *(cluster_by or []))
+            out.write.mode("append").partitionBy(column, VERSION).parquet(self.data_dir(table))
+            written = [str(p) for p in partitions if p is not None]
+        else:
+            out.write.mode("append").partitionBy(VERSION).parquet(self.data_dir(table))
+            written = None
+        record = self.spark.createDataFrame(
+            [(version, column, written, _dt.datetime.now(_dt.timezone.utc))], _LOG_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.commits_dir(table))
         return version

@@ -76,6 +76,7 @@ def test_upsert_is_idempotent_and_never_deletes(spark, tmp_path):
     assert again == first
     upsert(store, "t", a.limit(0), ["k"])
     assert len(store.versions("t")) == 3
+    assert store._log("t")[-1]["partitions"] == ["20261123"]
 
 
 def test_check_table_rejects(spark):
@@ -158,9 +159,28 @@ def test_interrupted_load_stays_invisible(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     a = spark.createDataFrame([("k1", 1)], "k string, v int")
     upsert(store, "t", a, ["k"])
-    # A data folder written without a commit-log row (a load stopped mid-way) is ignored,
+    # Files written without a commit-log row (a load stopped mid-way) are ignored,
     # and the next load still succeeds.
-    a.write.parquet(str(tmp_path / "t" / "v00000002-orphan"))
-    assert store.versions("t") == [1]
+    a.withColumn("version", C.F.lit(999)).write.mode("append").partitionBy("version") \
+        .parquet(store.data_dir("t"))
+    assert len(store.versions("t")) == 1
     upsert(store, "t", spark.createDataFrame([("k2", 2)], "k string, v int"), ["k"])
-    assert sorted(r["k"] for r in store.read("t").collect()) == ["k1", "k2"] and store.versions("t") == [1, 2]
+    assert sorted(r["k"] for r in store.read("t").collect()) == ["k1", "k2"] and len(store.versions("t")) == 2
+
+
+def test_partitioned_upsert_rewrites_only_touched_days(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    a = spark.createDataFrame([("k1", 1, 1), ("k2", 2, 1), ("k3", 3, 2), ("k4", 4, 3)],
+                              "k string, v int, day int")
+    upsert(store, "t", a, ["k"], partition_by=["day"])
+    # k1 moves from day 1 to day 4; day 2 and 3 are untouched; k2 stays.
+    b = spark.createDataFrame([("k1", 9, 4)], "k string, v int, day int")
+    upsert(store, "t", b, ["k"], partition_by=["day"])
+    got = sorted((r["k"], r["v"], r["day"]) for r in store.read("t").collect())
+    assert got == [("k1", 9, 4), ("k2", 2, 1), ("k3", 3, 2), ("k4", 4, 3)]
+    last = store._log("t")[-1]
+    assert sorted(last["partitions"]) == ["1", "4"]
+    # A day whose only key moves away becomes empty rather than keeping a stale row.
+    upsert(store, "t", spark.createDataFrame([("k3", 3, 5)], "k string, v int, day int"), ["k"],
+           partition_by=["day"])
+    assert sorted(r["day"] for r in store.read("t").collect()) == [1, 3, 4, 5]
