@@ -35,6 +35,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit logs already read by this store; it appends its own commits to them
+        # (each table has a single writer, so nothing else changes them meanwhile).
+        self._logs: dict[str, list] = {}
 
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -47,11 +50,13 @@ class TableStore:
 
     def _log(self, table: str) -> list:
         """Commit-log rows of ``table``, oldest first (one row per published version)."""
-        try:
-            rows = self.spark.read.parquet(self.commits_dir(table)).collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r["version"])
+        if table not in self._logs:
+            try:
+                rows = self.spark.read.parquet(self.commits_dir(table)).collect()
+            except AnalysisException:
+                rows = []
+            self._logs[table] = sorted(rows, key=lambda r: r["version"])
+        return self._logs[table]
 
     def versions(self, table: str) -> list[int]:
         """Published version numbers of ``table``, oldest first."""
@@ -110,7 +115,8 @@ class TableStore:
         else:
             out.write.mode("append").partitionBy(VERSION).parquet(self.data_dir(table))
             written = None
-        record = self.spark.createDataFrame(
-            [(version, column, written, _dt.datetime.now(_dt.timezone.utc))], _LOG_SCHEMA)
+        entry = (version, column, written, _dt.datetime.now(_dt.timezone.utc))
+        record = self.spark.createDataFrame([entry], _LOG_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.commits_dir(table))
+        self._logs[table] = [*log, record.first()]
         return version
