@@ -1,4 +1,4 @@
-"""Retention: keep the rows younger than a time-to-live before a reference time."""
+"""Retention: keep the rows younger than a time-to-live before a given time."""
 
 from __future__ import annotations
 

@@ -281,7 +281,7 @@ def service_dashboard(samples: DataFrame) -> DataFrame:
     return out
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results as SQL
 
 def _counter_cte(range_seconds: int) -> str:
     r = range_seconds * 1_000_000

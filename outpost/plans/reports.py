@@ -50,7 +50,7 @@ def gathered_per_player_day_from_extracts(spark: SparkSession, root: str) -> Dat
                                    W.build_dim_date(spark))
 
 
-# Shared pieces of the reference SQL.
+# Shared pieces of the SQL statements of these reports.
 _FACT_TX_SQL = """
 fact_tx AS (
   SELECT idempotency_key, player_id, operation, created_at,
