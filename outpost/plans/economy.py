@@ -21,6 +21,7 @@ from outpost.functions import columns as C
 from outpost.operators.merge import first_per_key
 from outpost.operators.ordering import prefix_sum
 from outpost.plans.warehouse import build_fact_resource_transaction
+from outpost.session import ship_package
 
 NODE_CAPACITY = 1000
 ORDER = ["created_at", "seq"]
@@ -308,6 +309,7 @@ def ledger_balances(tx: DataFrame, partitions: int | None = None) -> DataFrame:
     rows = tracked_requests(tx.select("seq", "idempotency_key", "player_id", "operation", "amounts",
                                       "compensates", "created_at"))
     n = partitions or int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ship_package(tx.sparkSession)
     ordered = rows.repartition(n, "player_id").sortWithinPartitions("player_id", *ORDER)
     return ordered.mapInPandas(_ledger_fold, LEDGER_OUTPUT)
 
