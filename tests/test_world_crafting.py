@@ -228,3 +228,27 @@ def test_documents_default_curable(spark, tmp_path):
     docs = scan_documents(spark, str(path), ZOMBIE_TYPE)
     out = {r["zombie_type_id"]: r["curable"] for r in W.build_dim_zombie_type(docs).collect()}
     assert out["z1"] is True and out["z2"] is False and None in out
+
+
+def test_document_timestamps_are_instants(spark, tmp_path):
+    from outpost.sources.documents import ZOMBIE_INSTANCE
+    path = tmp_path / "instances.json"
+    path.write_text('{"_id": "i1", "typeId": "z1", "createdAt": "2026-11-20T12:00:00.000000+02:00"}\n'
+                    '{"_id": "i2", "typeId": "z1", "createdAt": "2026-11-20T10:00:00.000000Z"}\n')
+    rows = {r["_id"]: r["createdAt"] for r in scan_documents(spark, str(path), ZOMBIE_INSTANCE).collect()}
+    assert rows["i1"] == rows["i2"] == T.replace(hour=10)
+
+
+def test_failure_burst_across_a_bucket_boundary(spark):
+    # Three failures 10 s apart straddling a minute boundary, one 4xx that never counts, one health check.
+    calls = spark.createDataFrame([
+        (1, _s(45), "gw", "ledger", "l:1", "/spend", 503, 5.0),
+        (2, _s(55), "gw", "ledger", "l:1", "/spend", None, 5.0),
+        (3, _s(62), "gw", "ledger", "l:1", "/spend", 429, 5.0),
+        (4, _s(65), "gw", "ledger", "l:1", "/spend", 500, 5.0),
+        (5, _s(66), "gw", "ledger", "l:1", "/health", 500, 5.0),
+        (6, _s(70), "gw", "exams", "e:1", "/grade", 500, 5.0),
+        (7, _s(75), "gw", "exams", "e:1", "/grade", 500, 5.0),
+        (8, _s(90), "gw", "exams", "e:1", "/grade", 500, 5.0)], SCHEMAS["calls"])
+    out = {r["seq"]: r["failures"] for r in R.failure_bursts(calls).collect()}
+    assert out == {4: 3}
