@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from outpost.llm.components import connected
 from outpost.llm.text import by_bytes, mixed, words
-from outpost.session import reliable_checkpoint, ship_package
+from outpost.session import reliable_checkpoint, scratch_path, ship_package
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -154,6 +154,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shared = entries.groupBy("bucket", "entry").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     members = reliable_checkpoint(entries.join(shared, ["bucket", "entry"]).withColumn("component", F.col("doc_id")))
 
+    # Texts are moved by doc_id once; only those with a bucket in common with another are needed again.
+    texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").write.parquet(stored := scratch_path(spark, "near-duplicates"))
+    candidates = spark.read.parquet(stored)
+    text_of = lambda side: candidates.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
     links, groups, compared = None, None, COMPARED
     while not members.isEmpty():
         chosen = members.groupBy("bucket", "entry", F.pmod(F.xxhash64("doc_id", F.lit(compared)), F.lit(compared)).alias("slot")) \
@@ -161,8 +165,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         chosen = reliable_checkpoint(chosen.select("bucket", "entry", F.col("other.doc_id").alias("other"), F.col("other.component").alias("others")))
         pairs = members.join(chosen, ["bucket", "entry"]).where("doc_id <> other AND component <> others") \
             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-        found = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a") \
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b") \
+        found = pairs.join(text_of("a"), "a").join(text_of("b"), "b") \
             .select("a", "b", "text_a", "text_b").mapInArrow(_aligned, f"a {kind}, b {kind}")
         links = reliable_checkpoint(found if links is None else links.unionByName(found))
         groups = connected(links)
