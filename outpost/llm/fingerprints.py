@@ -19,9 +19,7 @@ from outpost.session import reliable_checkpoint
 #: than a hundred times as many terms as a document has on average.
 RARE, COMMON = 0.01, 0.2
 LEXICONS = 128
-DIGITS = 4
-
-_NONE = "-" * DIGITS
+HASHES = 1 << 16
 
 
 def terms(text: Column) -> Column:
@@ -37,22 +35,26 @@ def lexicon(documents: DataFrame, rare: float = RARE, common: float = COMMON) ->
         .where(F.col("n").between(rare * all_rows, common * all_rows)).select("term")
 
 
-def with_fingerprint(documents: DataFrame, text: str, known: Column, name: str) -> DataFrame:
-    """``documents`` with a hash for each lexicon of the terms of ``text`` in ``known``; without any, one of the whole text."""
-    own = lambda i: F.filter("_kept", lambda t: F.pmod(t, F.lit(LEXICONS)) == i)
-    short = lambda ts: F.when(F.size(ts) == 0, F.lit(_NONE)).otherwise(F.right(F.lpad(F.lower(F.hex(F.xxhash64(ts))), 16, "0"), F.lit(DIGITS)))
-    parts = F.transform(F.sequence(F.lit(0), F.lit(LEXICONS - 1)), lambda i: short(own(i)))
+def with_marks(documents: DataFrame, text: str, known: Column, name: str) -> DataFrame:
+    """``documents`` with the number and a hash of each lexicon in which ``text`` has terms of ``known``, as one integer each.
+
+    A text without such terms has a hash of all of it instead.
+    """
+    number = lambda t: F.pmod(t, F.lit(LEXICONS))
+    mark = lambda i: i * HASHES + F.pmod(F.xxhash64(F.filter("_kept", lambda t: number(t) == i)), F.lit(HASHES))
+    marks = F.transform(F.array_distinct(F.transform("_kept", number)), mark)
     return documents.withColumn("_kept", F.sort_array(F.array_intersect(terms(F.col(text)), known))) \
-        .withColumn(name, F.when(F.size("_kept") == 0, F.sha2(text, 256)).otherwise(F.array_join(parts, ""))).drop("_kept")
+        .withColumn(name, F.when(F.size("_kept") == 0, F.array(F.xxhash64(text))).otherwise(F.sort_array(marks))).drop("_kept")
+
+
+def written(marks: str) -> Column:
+    return F.array_join(F.transform(marks, lambda m: F.lpad(F.lower(F.hex(m)), 6, "0")), "")
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """The share of lexicons with equal hashes among those in which either fingerprint has terms."""
-    part = lambda s, i: F.substring(s, i * DIGITS + 1, F.lit(DIGITS))
-    places = F.sequence(F.lit(0), F.lit(LEXICONS - 1))
-    used = F.size(F.filter(places, lambda i: (part(a, i) != _NONE) | (part(b, i) != _NONE)))
-    same = F.size(F.filter(places, lambda i: (part(a, i) != _NONE) & (part(a, i) == part(b, i))))
-    return F.when(a == b, F.lit(1.0)).when(F.length(a) != F.length(b), F.lit(0.0)).otherwise(same / F.greatest(used, F.lit(1)))
+def likeness(a: str, b: str) -> Column:
+    """The share of lexicons with equal hashes among those in which either text has terms."""
+    used = F.array_union(*[F.transform(x, lambda m: F.floor(m / HASHES)) for x in (a, b)])
+    return F.size(F.array_intersect(a, b)) / F.size(used)
 
 
 def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
@@ -69,7 +71,7 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     spread = bucketed.join(F.broadcast(halo), F.col("doc_id") == F.col("_last"), "left") \
         .withColumn("_copy", F.explode(F.when(F.col("_into").isNull(), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))) \
         .withColumn("_bucket", F.when(F.col("_copy"), F.col("_into")).otherwise(F.col("_bucket")))
-    order = Window.partitionBy("_bucket").orderBy(F.desc("_copy"), "doc_id", *[c for c in columns])
+    order = Window.partitionBy("_bucket").orderBy(F.desc("_copy"), "doc_id", *columns)
     return spread.select("*", *[F.lag(c).over(order).alias(f"next_{c}") for c in columns]).where(~F.col("_copy")) \
         .drop("_bucket", "_last", "_into", "_copy")
 
@@ -84,16 +86,16 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     known = reliable_checkpoint(lexicon(texts)).agg(F.sort_array(F.collect_list("term"))).scalar()
-    marked = with_fingerprint(texts, "text", known, "fingerprint")
+    marked = with_marks(texts, "text", known, "marks")
     n = F.length("text")
     third = F.floor(n / 3).cast("int")
-    edited = with_next(marked, ["text", "fingerprint"]).select(
-        "doc_id", n.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint",
+    edited = with_next(marked, ["text", "marks"]).select(
+        "doc_id", n.cast("long").alias("n_chars"), "marks", "next_marks",
         F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third)).alias("edited"))
-    return with_fingerprint(edited, "edited", known, "edited_fingerprint").select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+    return with_marks(edited, "edited", known, "edited_marks").select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), written("marks").alias("fingerprint"),
+        written("edited_marks").alias("edited_fingerprint"), likeness("marks", "edited_marks").alias("near_edited"),
+        likeness("marks", "next_marks").alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
