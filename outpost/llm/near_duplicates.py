@@ -7,8 +7,10 @@ same passages come in another order. Documents that share a sketch entry are can
 both shingle sequences decides.
 
 Texts with the same words are one node from the start. Within a bucket of candidates all are compared with one
-of them first, and only documents which that leaves in different groups are compared with more of them, so that
-a bucket of many copies costs a comparison each, and no pair of texts in different groups stays uncompared.
+of them first, the one that shares most entries with others, and only documents which that leaves in different groups are
+compared with a few more in each further pass. So a bucket of many copies costs a comparison each. Passes end when no
+bucket has two groups left or when one links nothing more; what a large bucket then holds is compared with each of
+the chosen texts, but not all with all.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ SIMILARITY = 0.8
 #: A sketch entry of two texts with similarity 0.8 agrees with probability 0.8^5, so 1 of 3,000 such pairs shares none of 20.
 SMALLEST = 5
 ORDERS = 20
-#: Documents of a bucket with which the others are compared: in the first pass, and times as many in each further one.
-COMPARED, MORE = 1, 8
+#: Documents of a bucket with which the others are compared in each pass after the first, which takes one.
+MORE = 4
 
 _DRAWN = np.random.default_rng(5)
 _FACTORS = _DRAWN.integers(1, 2**63, ORDERS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -151,30 +153,34 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     same = sketched.where("doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"))
     distinct = sketched.select("doc_id", "digest", "entries").join(same, "digest").where("doc_id = first")
     entries = distinct.select("doc_id", F.posexplode("entries").alias("bucket", "entry")).distinct()
-    shared = entries.groupBy("bucket", "entry").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = reliable_checkpoint(entries.join(shared, ["bucket", "entry"]).withColumn("component", F.col("doc_id")))
+    shared = entries.groupBy("bucket", "entry").agg(F.count("*").alias("n")).where("n > 1")
+    found = entries.join(shared, ["bucket", "entry"])
+    members = reliable_checkpoint(found.join(found.groupBy("doc_id").agg(F.sum("n").alias("fullness")), "doc_id").drop("n").withColumn("component", F.col("doc_id")))
 
     # Texts are moved by doc_id once; only those with a bucket in common with another are needed again.
     texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").write.parquet(stored := scratch_path(spark, "near-duplicates"))
     candidates = spark.read.parquet(stored)
     text_of = lambda side: candidates.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
-    links, groups, compared = None, None, COMPARED
+    links, groups, compared = None, None, 1
     while not members.isEmpty():
-        chosen = members.groupBy("bucket", "entry", F.pmod(F.xxhash64("doc_id", F.lit(compared)), F.lit(compared)).alias("slot")) \
-            .agg(F.min(F.struct("doc_id", "component")).alias("other"))
-        chosen = reliable_checkpoint(chosen.select("bucket", "entry", F.col("other.doc_id").alias("other"), F.col("other.component").alias("others")))
+        # The text that most others resemble is in the fullest buckets; it is the one to compare with first.
+        slot = F.pmod(F.xxhash64("doc_id", F.lit(compared)), F.lit(compared)).alias("slot")
+        chosen = members.groupBy("bucket", "entry", slot).agg(F.max(F.struct("fullness", (-F.col("doc_id")).alias("first"), "component")).alias("other"))
+        chosen = reliable_checkpoint(chosen.select("bucket", "entry", (-F.col("other.first")).alias("other"), F.col("other.component").alias("others")))
         pairs = members.join(chosen, ["bucket", "entry"]).where("doc_id <> other AND component <> others") \
             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-        found = pairs.join(text_of("a"), "a").join(text_of("b"), "b") \
-            .select("a", "b", "text_a", "text_b").mapInArrow(_aligned, f"a {kind}, b {kind}")
-        links = reliable_checkpoint(found if links is None else links.unionByName(found))
+        found = reliable_checkpoint(pairs.join(text_of("a"), "a").join(text_of("b"), "b")
+                                    .select("a", "b", "text_a", "text_b").mapInArrow(_aligned, f"a {kind}, b {kind}"))
+        if found.isEmpty() and compared > 1:
+            break
+        links = found if links is None else links.unionByName(found)
         groups = connected(links)
         # The chosen ones have met their whole buckets; a bucket in which all others are one group is done.
         rest = members.drop("component").join(chosen.select("bucket", "entry", F.col("other").alias("doc_id")), ["bucket", "entry", "doc_id"], "left_anti") \
             .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         several = rest.groupBy("bucket", "entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").drop("x", "y")
-        members = reliable_checkpoint(rest.join(several, ["bucket", "entry"]).select("bucket", "entry", "doc_id", "component"))
-        compared *= MORE
+        members = reliable_checkpoint(rest.join(several, ["bucket", "entry"]).select("bucket", "entry", "doc_id", "fullness", "component"))
+        compared = MORE
     classes = same if groups is None else same.join(groups, same["first"] == groups["node"], "left")
     named = classes.select("digest", (F.col("first") if groups is None else F.coalesce("component", "first")).alias("class_id"))
     return sketched.select("doc_id", "digest").join(named, "digest", "left").select("doc_id", "class_id")
