@@ -19,8 +19,9 @@ from outpost.llm.quality import held_out
 from outpost.llm.text import by_bytes, words
 from outpost.session import ship_package
 
-#: Documents to learn from at most, drawn by a hash of their ids, and words to keep of each language.
+#: Documents to learn from at most, drawn by a hash of their ids; their most frequent words to keep, of all languages and of each.
 LEARNED = 20_000
+LEARNED_WORDS = 80_000
 KNOWN_WORDS = 20_000
 LONGEST_RUN = 4
 NO_LANGUAGE = "und"
@@ -103,9 +104,8 @@ def learn(documents: DataFrame, at_most: int = LEARNED) -> Languages:
 
     counts = usable.select("doc_id", F.col("lang").cast("string").alias("lang"), "text").join(F.broadcast(drawn), "doc_id").select("lang", "text") \
         .mapInArrow(counted, "lang string, word string, n long").where("word <> ''").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    by_language = counts.groupBy("lang").agg(F.count("*")).count()
-    most = counts.orderBy(F.desc("n"), "lang", "word").limit(4 * KNOWN_WORDS * max(1, by_language)) if by_language else counts
-    return Languages(sorted((r["lang"], r["word"], r["n"]) for r in most.collect()))
+    most = counts.orderBy(F.desc("n"), "lang", "word").limit(LEARNED_WORDS).toArrow()
+    return Languages(list(zip(*(most.column(c).to_pylist() for c in ("lang", "word", "n")))))
 
 
 def with_language(documents: DataFrame, languages: Languages, name: str = "lang_pred", score: str = "score") -> DataFrame:
