@@ -56,7 +56,7 @@ class Languages:
         for lang, word, n in counts:
             by_language[lang][word] += n
         kept = sorted({w for c in by_language.values() for w, _ in sorted(c.items(), key=lambda x: (-x[1], x[0]))[:most]})
-        number = np.array([[by_language[name][w] for name in self.names] for w in kept], float).reshape(-1, len(self.names))
+        number = np.array([[by_language[name][w] for name in self.names] for w in kept], float).reshape(len(kept), len(self.names))
         total = np.array([c.total() for c in by_language.values()], float)
         return dict(zip(kept, np.log((number + 0.5) / (total + 0.5 * (len(kept) + 1)))))
 

@@ -8,9 +8,9 @@ both shingle sequences decides.
 
 Texts with the same words are one node from the start. Within a bucket of candidates all are compared with one
 of them first, the one that shares most entries with others, and only documents which that leaves in different groups are
-compared with a few more in each further pass. So a bucket of many copies costs a comparison each. Passes end when no
-bucket has two groups left or when one links nothing more; what a large bucket then holds is compared with each of
-the chosen texts, but not all with all.
+compared with four more. So a bucket costs a few comparisons for each document, however many copies it holds, and
+buckets of up to six texts are compared in full. In a larger one, two texts that both differ from all five are compared
+only if another of their buckets brings them together; similar texts share seven of twenty on average.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ SIMILARITY = 0.8
 #: A sketch entry of two texts with similarity 0.8 agrees with probability 0.8^5, so 1 of 3,000 such pairs shares none of 20.
 SMALLEST = 5
 ORDERS = 20
-#: Documents of a bucket with which the others are compared in each pass after the first, which takes one.
-MORE = 4
+#: Documents of a bucket with which all others in it are compared, by pass.
+COMPARED = (1, 4)
 
 _DRAWN = np.random.default_rng(5)
 _FACTORS = _DRAWN.integers(1, 2**63, ORDERS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -161,8 +161,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").write.parquet(stored := scratch_path(spark, "near-duplicates"))
     candidates = spark.read.parquet(stored)
     text_of = lambda side: candidates.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
-    links, groups, compared = None, None, 1
-    while not members.isEmpty():
+    links, groups = None, None
+    for compared in COMPARED:
+        if members.isEmpty():
+            break
         # The text that most others resemble is in the fullest buckets; it is the one to compare with first.
         slot = F.pmod(F.xxhash64("doc_id", F.lit(compared)), F.lit(compared)).alias("slot")
         chosen = members.groupBy("bucket", "entry", slot).agg(F.max(F.struct("fullness", (-F.col("doc_id")).alias("first"), "component")).alias("other"))
@@ -171,8 +173,6 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
         found = reliable_checkpoint(pairs.join(text_of("a"), "a").join(text_of("b"), "b")
                                     .select("a", "b", "text_a", "text_b").mapInArrow(_aligned, f"a {kind}, b {kind}"))
-        if found.isEmpty() and compared > 1:
-            break
         links = found if links is None else links.unionByName(found)
         groups = connected(links)
         # The chosen ones have met their whole buckets; a bucket in which all others are one group is done.
@@ -180,7 +180,6 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         several = rest.groupBy("bucket", "entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").drop("x", "y")
         members = reliable_checkpoint(rest.join(several, ["bucket", "entry"]).select("bucket", "entry", "doc_id", "fullness", "component"))
-        compared = MORE
     classes = same if groups is None else same.join(groups, same["first"] == groups["node"], "left")
     named = classes.select("digest", (F.col("first") if groups is None else F.coalesce("component", "first")).alias("class_id"))
     return sketched.select("doc_id", "digest").join(named, "digest", "left").select("doc_id", "class_id")
