@@ -67,7 +67,7 @@ def gathered_amount(operation: Column | str, result: Column | str) -> Column:
     """``result.gathered`` truncated toward zero, only for the 'gather' operation.
 
     Any other operation (case-sensitive), a null result, a missing or null key
-    or a non-numeric value gives 0.
+    or a non-numeric value gives 0. An amount beyond 32 bits is an error, which rejects the load.
     """
     raw = F.get_json_object(_col(result), "$.gathered")
     value = F.coalesce(_trunc_text(raw), F.lit(0))
@@ -75,9 +75,9 @@ def gathered_amount(operation: Column | str, result: Column | str) -> Column:
 
 
 def _trunc_text(text: Column) -> Column:
-    """A numeric string truncated toward zero to int; null when not a number."""
+    """A numeric string truncated toward zero; null when not a number."""
     d = text.try_cast("double")
-    return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).try_cast("int")
+    return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)).try_cast("bigint")
 
 
 def empty_to(value: Column | str, default: str) -> Column:

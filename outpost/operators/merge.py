@@ -46,16 +46,20 @@ def earliest_per_group(df: DataFrame, group: list[str], order: list[str]) -> Dat
     return first_per_key(df, group, order)
 
 
-def backfill_missing(left: DataFrame, left_key: str, catalogue_ids: list, item_key: str,
+def with_every(left: DataFrame, catalogue: DataFrame, item_key: str) -> DataFrame:
+    """Each row of ``left`` once for every ``item_key`` of ``catalogue``, which a subquery hands to the rows as an array."""
+    items = catalogue.agg(F.array_sort(F.collect_set(item_key))).scalar()
+    return left.withColumn("_items", items).withColumn(item_key, F.explode("_items")).drop("_items")
+
+
+def backfill_missing(left: DataFrame, left_key: str, catalogue: DataFrame, item_key: str,
                      existing: DataFrame) -> DataFrame:
     """Every (left key, catalogue item) pair that ``existing`` lacks.
 
-    ``catalogue_ids`` is a small, fixed catalogue (its size is checked by the
-    caller); each left row is expanded with it in place, and the pairs already
-    present are removed with an anti join on both keys. Rerunning against a
-    target that holds the result adds nothing.
+    The pairs already present are removed with an anti join on both keys, so
+    rerunning against a target that holds the result adds nothing.
     """
-    pairs = left.select(F.col(left_key), F.explode(F.array(*[F.lit(i) for i in catalogue_ids])).alias(item_key))
+    pairs = with_every(left.select(left_key), catalogue, item_key)
     return pairs.join(existing.select(left_key, item_key).distinct(), [left_key, item_key], "left_anti")
 
 

@@ -47,7 +47,7 @@ def with_order_buckets(df: DataFrame, order_column: str, buckets: int) -> DataFr
     """
     x = _numeric(df, order_column)
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.select(x.alias("_x")).approxQuantile("_x", probs, QUANTILE_ERROR))) if probs else []
+    cuts = sorted(set(df.select(x.alias("_x")).approxQuantile("_x", probs, min(QUANTILE_ERROR, 0.25 / buckets)))) if probs else []
     return df.withColumn(_BUCKET, _count_below(x, cuts, 0, len(cuts)).cast("int"))
 
 

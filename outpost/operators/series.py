@@ -37,7 +37,7 @@ def label_value(name: str, labels: str | Column = "labels") -> Column:
 
 def whole_match(value: Column, regex: str) -> Column:
     """A regex that must match the whole value, as label matchers do."""
-    return value.rlike(f"^(?:{regex})$")
+    return value.rlike(rf"\A(?:{regex})\z")
 
 
 def select_series(samples: DataFrame, metric: str | None = None, eq: dict[str, str] | None = None,

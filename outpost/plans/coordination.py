@@ -20,9 +20,8 @@ def transaction_outcomes(tx_log: DataFrame, as_of: _dt.datetime,
                          timeout_seconds: int = VOTE_TIMEOUT_SECONDS) -> DataFrame:
     """Decision per transaction: commit only if every participant voted commit in time.
 
-    A missing vote, an abort vote or a vote later than the timeout aborts.
-    ``undecided`` flags transactions still missing a vote ``timeout_seconds``
-    after they were created; ``unacknowledged`` flags decided transactions with
+    One abort vote settles a transaction at once; a vote that is late or still missing after the
+    timeout aborts it. ``undecided`` flags those that the timeout had to end for want of a vote; ``unacknowledged`` flags decided transactions with
     a participant that has not acknowledged.
     """
     deadline = F.col("created_at") + F.expr(f"INTERVAL {timeout_seconds} SECONDS")
@@ -31,14 +30,16 @@ def transaction_outcomes(tx_log: DataFrame, as_of: _dt.datetime,
         F.count(F.lit(1)).alias("participants"),
         F.count_if((F.col("vote") == "commit") & in_time).alias("commit_votes"),
         F.count_if(F.col("vote").isNull()).alias("missing_votes"),
+        F.count_if(F.col("vote") == "abort").alias("abort_votes"),
         F.count_if(F.col("ack").isNull()).alias("missing_acks"),
         F.min("created_at").alias("created_at"))
     committed = F.col("commit_votes") == F.col("participants")
     waited = F.lit(as_of) >= F.col("created_at") + F.expr(f"INTERVAL {timeout_seconds} SECONDS")
-    decision = F.when(committed, F.lit("commit")).when(waited | (F.col("missing_votes") == 0), F.lit("abort"))
+    decision = F.when(committed, F.lit("commit")).when(
+        waited | (F.col("missing_votes") == 0) | (F.col("abort_votes") > 0), F.lit("abort"))
     return per.select("tx_id", F.col("participants").cast("bigint"), "created_at",
                       decision.alias("decision"),
-                      ((F.col("missing_votes") > 0) & waited).alias("undecided"),
+                      ((F.col("missing_votes") > 0) & (F.col("abort_votes") == 0) & waited).alias("undecided"),
                       (decision.isNotNull() & (F.col("missing_acks") > 0)).alias("unacknowledged"))
 
 
@@ -46,14 +47,14 @@ def saga_outcomes(step_log: DataFrame) -> DataFrame:
     """Saga state from the latest state of each step, with compensation checks.
 
     A saga is 'completed' when every step's latest state is completed,
-    'compensated' when a step failed and every step before it was
-    compensated, 'compensation_missing' when a step failed and some earlier
+    'compensated' when a step failed (itself compensated since or not) and every
+    step before it was compensated, 'compensation_missing' when a step failed and some earlier
     completed step was not compensated, else 'running'. ``out_of_order``
     counts compensations that did not run in reverse step order.
     """
     latest = step_log.groupBy("saga_id", "saga", "step", "position").agg(
-        F.max_by("state", "ts").alias("state"), F.max("ts").alias("ts"))
-    failed_at = F.min(F.when(F.col("state") == "failed", F.col("position")))
+        F.max_by("state", "ts").alias("state"), F.max(F.col("state") == "failed").alias("failed"))
+    failed_at = F.min(F.when(F.col("failed"), F.col("position")))
     per = latest.groupBy("saga_id", "saga").agg(
         F.count(F.lit(1)).alias("steps"),
         F.count_if(F.col("state") == "completed").alias("completed"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outpost.functions import columns as C
-from outpost.operators.bounded import bounded_values, broadcast_if_small
+from outpost.operators.merge import with_every
 from outpost.plans.events import unpack
 
 GATES = ("playerLevel", "examPassed", "zoneUnlocked", "resourceDiscovered")
@@ -33,16 +33,15 @@ def recipe_eligibility(players: DataFrame, recipes: DataFrame, ingredients: Data
     ``players(player_id, level)``; ``passed_exams(player_id, exam_id)``;
     ``unlocked_zones(player_id, zone_id)``; ``discovered(player_id,
     resource_type)``; ``balances(player_id, resource_type, quantity)``.
-    Each player row is expanded with the (checked, small) recipe catalogue;
+    Each player row is expanded with the recipe catalogue;
     the gates are left joins on the player's own facts, and the missing
     materials compare the recipe's costs with the player's balance map.
     """
     catalogue = _recipe_costs(recipes, ingredients).select(
         "recipe_id", C.empty_to("unlock_type", "none").alias("unlock_type"), "unlock_min_level",
         "unlock_exam_id", "unlock_zone_id", "unlock_resource_type", "costs")
-    ids = sorted(bounded_values(catalogue, "recipe_id"))
-    pairs = players.select("player_id", "level", F.explode(F.array(*[F.lit(i) for i in ids])).alias("recipe_id"))
-    pairs = pairs.join(broadcast_if_small(catalogue), "recipe_id", "inner")
+    pairs = with_every(players.select("player_id", "level"), catalogue, "recipe_id")
+    pairs = pairs.join(catalogue, "recipe_id", "inner")
     bal = balances.groupBy("player_id", "resource_type").agg(F.sum("quantity").alias("q")) \
         .groupBy("player_id").agg(F.map_from_entries(F.collect_list(F.struct("resource_type", "q"))).alias("bal"))
     exams_ = passed_exams.select("player_id", F.col("exam_id").cast("string").alias("unlock_exam_id"),
@@ -86,7 +85,7 @@ def new_unlocks(envelopes: DataFrame, recipes: DataFrame, held_recipes: DataFram
     passes = unpack(envelopes, "exam.passed").select(F.col("playerId").alias("player_id"),
                                                      F.col("examId").cast("string").alias("exam_id"),
                                                      "published_at")
-    gated = broadcast_if_small(recipes.where(F.col("unlock_type") == "examPassed")
+    gated = (recipes.where(F.col("unlock_type") == "examPassed")
                                .select("recipe_id", F.col("unlock_exam_id").alias("exam_id")))
     opened = passes.join(gated, "exam_id", "inner").groupBy("player_id", "recipe_id") \
         .agg(F.min("published_at").alias("unlocked_at")) \

@@ -186,8 +186,9 @@ def replicas_up(samples: DataFrame, views: SeriesViews | None = None) -> DataFra
 
 def breaker_table(samples: DataFrame) -> DataFrame:
     """Current breaker state of every replica and target, at the newest breaker sample."""
-    br = S.select_series(samples, "breaker_open").where(~F.isnan("value"))
+    br = S.select_series(samples, "breaker_open")
     as_of = br.agg(F.max("ts")).first()[0]
+    br = br.where(~F.isnan("value"))
     if as_of is None:
         return S.series_table(br.groupBy(*S.SERIES).agg(F.max_by("value", "ts").alias("state")),
                               ["target"], {"state": "state"})

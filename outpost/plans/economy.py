@@ -350,9 +350,12 @@ def active_players_approx(actions: DataFrame, lg_config_k: int = 16) -> DataFram
 
 
 def daily_player_sketches(actions: DataFrame, lg_config_k: int = 16) -> DataFrame:
-    """One HLL sketch of distinct player ids per UTC day (binary, mergeable with ``hll_union_agg``)."""
+    """One HLL sketch of distinct player ids per UTC day (binary, mergeable with ``hll_union_agg``).
+
+    Ids get a prefix, as a sketch passes over empty strings.
+    """
     return actions.groupBy(C.utc_day("started_at").alias("date")).agg(
-        F.hll_sketch_agg("player_id", lg_config_k).alias("sketch"))
+        F.hll_sketch_agg(F.concat(F.lit("#"), F.col("player_id")), lg_config_k).alias("sketch"))
 
 
 PLAYER_ACTIVITY_DAILY_SQL = """
@@ -477,9 +480,13 @@ def item_holdings(actions: DataFrame, envelopes: DataFrame) -> DataFrame:
 HOLD_SECONDS = 60
 
 
-def final_balances(ledger: DataFrame) -> DataFrame:
-    """Per player and resource: the balance after the player's last request in a ledger replay."""
-    last = ledger.groupBy("player_id").agg(F.max_by("balances", "seq").alias("b"))
+def final_balances(ledger: DataFrame, tx: DataFrame) -> DataFrame:
+    """Per player and resource: the balance after the player's last request of ``tx`` in its replay ``ledger``.
+
+    The last request is the newest one, of several at one time the one with the largest seq.
+    """
+    last = ledger.select("seq", "player_id", "balances").join(tx.select("seq", "created_at"), "seq") \
+        .groupBy("player_id").agg(F.max_by("balances", F.struct("created_at", "seq")).alias("b"))
     pairs = last.select("player_id", F.explode(F.split(F.col("b"), ",")).alias("kv")).where(F.col("kv") != "")
     return pairs.select("player_id", F.split("kv", "=")[0].alias("resource_type"),
                         F.split("kv", "=")[1].cast("bigint").alias("quantity"))

@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outpost.operators.series import whole_match
+
 # Levels the warning-and-error panel matches, exactly and case-sensitively.
 PANEL_LEVELS = ("WARNING", "ERROR", "Warning", "Error")
 
@@ -23,7 +25,7 @@ def label_logs(logs: DataFrame) -> DataFrame:
 
 def select_logs(logs: DataFrame, service_regex: str = "gateway|ledger") -> DataFrame:
     """Lines of services whose whole name matches ``service_regex``, newest first."""
-    picked = logs.where(F.col("service").rlike(f"^(?:{service_regex})$"))
+    picked = logs.where(whole_match(F.col("service"), service_regex))
     return label_logs(picked).orderBy(F.col("ts").desc())
 
 
@@ -49,8 +51,6 @@ def tail_logs(logs: DataFrame, since: _dt.datetime, n: int = 100) -> DataFrame:
     partial group limit before the shuffle, so no task receives more than
     ``n`` rows per group and partition; the second ranks the kept rows.
     """
-    if n > 10_000:
-        raise ValueError("at most 10,000 lines may be tailed")
     recent = logs.where(F.col("ts") >= F.lit(since))
     newest = Window.partitionBy("service", "container").orderBy(F.col("ts").desc(), F.col("line").desc())
     kept = recent.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= n)

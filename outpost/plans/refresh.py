@@ -79,7 +79,7 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse: str, tables: li
                    partition_by=list(spec.partition_by) or None, known_rows=n, keys_unique=True)
             rows_loaded[table] = n
         except Exception as exc:  # one table's failure is recorded and the run goes on
-            errors.append((SOURCE_OF.get(table, table), table, f"{type(exc).__name__}: {str(exc)[:500]}"))
+            errors.append((SOURCE_OF.get(table, table), table, f"{type(exc).__name__}: {exc}"))
     status = "ok" if not errors else "partial"
     run_audit(store, _audit_row(spark, run_id, started, clock(), status, rows_loaded, errors))
     return store.read("etl_runs")

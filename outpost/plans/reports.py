@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outpost.functions import columns as C
-from outpost.operators.bounded import bounded_values
-from outpost.operators.merge import backfill_missing, earliest_per_group
+from outpost.operators.merge import backfill_missing, earliest_per_group, with_every
 from outpost.plans import warehouse as W
 from outpost.sources.tables import read_table
 
@@ -185,18 +184,13 @@ FROM exams e
 
 # ------------------------------------------------------------ exam slots and progress
 
-def _catalogue_ids(exams: DataFrame) -> list[int]:
-    return sorted(bounded_values(exams, "id"))
-
-
 def backfill_exam_slots(players: DataFrame, exams: DataFrame, attempts: DataFrame) -> DataFrame:
     """Player-by-exam rows missing from the attempts, with status 'not_started'.
 
-    The exam catalogue is small and of fixed size (checked), so each player row
-    is expanded with the catalogue's ids in place; the attempted pairs are then
-    removed with an anti join on both keys.
+    Each player row is expanded with the catalogue's ids in place; the attempted
+    pairs are then removed with an anti join on both keys.
     """
-    missing = backfill_missing(players.select(F.col("id").alias("player_id")), "player_id", _catalogue_ids(exams),
+    missing = backfill_missing(players.select(F.col("id").alias("player_id")), "player_id", exams.select(F.col("id").alias("exam_id")),
                                "exam_id", attempts.select("player_id", F.col("exam_record_id").alias("exam_id")))
     return missing.select("player_id", F.col("exam_id").cast("int"), F.lit("not_started").alias("status"))
 
@@ -239,9 +233,7 @@ FROM attempts GROUP BY 1, 2
 
 def exam_progress(players: DataFrame, exams: DataFrame, attempts: DataFrame) -> DataFrame:
     """A status for every player and every exam; 'not_started' where there is none."""
-    ids = _catalogue_ids(exams)
-    pairs = players.select(F.col("id").alias("player_id"),
-                           F.explode(F.array(*[F.lit(i) for i in ids])).alias("exam_id"))
+    pairs = with_every(players.select(F.col("id").alias("player_id")), exams.select(F.col("id").alias("exam_id")), "exam_id")
     summary = exam_summary(attempts).select("player_id", "exam_id", "status")
     return pairs.join(summary, ["player_id", "exam_id"], "left").select(
         "player_id", F.col("exam_id").cast("int"), F.coalesce("status", F.lit("not_started")).alias("status"))

@@ -26,7 +26,6 @@ KEY_PREFIX = "player:"
 RING_SIZE = 1 << 32
 BUCKET_BITS = 12  # 4,096 buckets of 2^20 positions each
 _BUCKET_SHIFT = 32 - BUCKET_BITS
-MAX_RING_POINTS = 1_000_000
 
 
 def ring_position(text: Column) -> Column:
@@ -40,14 +39,12 @@ def ring_arcs(spark: SparkSession, nodes: list[str], vnodes: int = VNODES) -> Da
     Built from the node list alone, so its size (nodes x vnodes plus the
     bucket count) is known before it is broadcast.
     """
-    if len(nodes) * vnodes > MAX_RING_POINTS:
-        raise ValueError("ring too large to broadcast")
     node_df = spark.createDataFrame([(n, i) for i, n in enumerate(nodes)], "node string, node_rank int")
     points = node_df.select("node", F.explode(F.sequence(F.lit(0), F.lit(vnodes - 1))).alias("i")) \
         .select("node", ring_position(F.concat(F.col("node"), F.lit("#"), F.col("i").cast("string"))).alias("pos"))
     # Equal points go to the smaller node name.
     points = points.groupBy("pos").agg(F.min("node").alias("node"))
-    # The points are a bounded ring (checked above), so one ordered pass over them is fine.
+    # The points are as many as the caller's nodes make, so one ordered pass over them is fine.
     w = Window.orderBy("pos")
     arcs = points.select("node", F.col("pos").alias("hi"), F.lag("pos").over(w).alias("lo"),
                          F.first("node").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -43,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh folder made and recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="outpost-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)

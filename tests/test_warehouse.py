@@ -15,51 +15,50 @@ from outpost.plans import warehouse as W
 from outpost.sources.store import TableStore
 from outpost.sources.tables import SCHEMAS
 
-T0 = _dt.datetime(2026, 11, 23, 10, 0, 0)
-T1 = _dt.datetime(2026, 11, 23, 10, 12, 30)
+NOON = _dt.datetime(2026, 2, 28, 12)
 
 
-def test_keys_and_durations(spark):
-    df = spark.createDataFrame([(T0, T1), (T0, None), (T0, T0 + _dt.timedelta(milliseconds=400)),
-                                (T1, T0)], "a timestamp, b timestamp")
-    out = df.select(C.date_key("a").alias("k"), C.seconds_between("a", "b").alias("s")).collect()
-    assert [r["k"] for r in out] == [20261123] * 4
-    assert [r["s"] for r in out] == [750, None, 0, -750]
-    d = spark.createDataFrame([(_dt.date(2026, 1, 5),), (None,)], "d date")
-    assert [r[0] for r in d.select(C.date_key("d")).collect()] == [20260105, None]
+def _after(**span) -> _dt.datetime:
+    return NOON + _dt.timedelta(**span)
 
 
-def test_player_level_and_privacy(spark):
-    rows = [("p1", "u", None, None, 1500, T0, "a@b.example", "hash"),  # made-up private values
-            ("p2", "v", None, None, 0, T0, None, "hash")]
+def test_day_keys_and_whole_seconds(spark):
+    ends = [_after(hours=13), _after(seconds=-5), _after(milliseconds=1999), None]
+    out = spark.createDataFrame([(NOON, e) for e in ends], "a timestamp, b timestamp") \
+        .select(C.date_key("b").alias("k"), C.seconds_between("a", "b").alias("s")).collect()
+    assert [tuple(r) for r in out] == [(20260301, 46800), (20260228, -5), (20260228, 1), (None, None)]
+
+
+def test_players_are_loaded_without_private_columns(spark):
+    # Made-up private values.
+    rows = [(f"id{xp}", "name", None, None, xp, NOON, "x@mail.example", "digest") for xp in (399, 400, 5000)]
     dim = W.build_dim_player(spark.createDataFrame(rows, SCHEMAS["players"]))
-    assert "email" not in dim.columns and "password_hash" not in dim.columns
-    assert {r["player_id"]: r["level"] for r in dim.collect()} == {"p1": 7, "p2": 1}
+    assert not {"email", "password_hash"} & set(dim.columns)
+    assert [r["level"] for r in dim.orderBy("xp").collect()] == [1, 2, 25]
 
 
-def test_enums_and_flags(spark):
-    sessions = spark.createDataFrame([("s1", "n", "zone-1", 2, 4, 1, T0, T0, T1),
-                                      ("s2", "n", "zone-1", 9, 4, 1, T0, None, None),
-                                      ("s3", "n", "zone-1", None, 4, 1, T0, None, None)], SCHEMAS["game_sessions"])
-    roster = spark.createDataFrame([("s1",), ("s1",), ("zz",)], "session_id string")
-    out = {r["session_id"]: r for r in W.build_fact_game_session(sessions, roster).collect()}
-    assert (out["s1"]["status"], out["s1"]["duration_seconds"], out["s1"]["player_count"]) == ("finished", 750, 2)
-    assert (out["s2"]["status"], out["s3"]["status"], out["s3"]["player_count"]) == ("unknown", "unknown", 0)
+def test_sessions_with_roster_and_open_end(spark):
+    sessions = spark.createDataFrame([(f"s{code}", "raid", "zone-5", code, 8, 3, NOON, NOON, _after(minutes=code or 0) if code else None)
+                                      for code in (0, 1, 2, 3)], SCHEMAS["game_sessions"])
+    roster = spark.createDataFrame([("s1",)] * 3 + [("s3",)], "session_id string")
+    out = W.build_fact_game_session(sessions, roster).orderBy("session_id").collect()
+    assert [(r["status"], r["duration_seconds"], r["player_count"]) for r in out] == \
+        [("lobby", None, 0), ("active", 60, 3), ("finished", 120, 0), ("unknown", 180, 1)]
 
 
-def test_gathered_amount(spark):
-    df = spark.createDataFrame([("gather", '{"status": "ok", "gathered": 4}'), ("spend", '{"gathered": 4}'),
-                                ("gather", '{"gathered": 4.9}'), ("gather", '{"gathered": null}'),
-                                ("gather", None), ("Gather", '{"gathered": 3}'), ("gather", "not json")],
-                               "operation string, result string")
-    assert [r[0] for r in df.select(C.gathered_amount("operation", "result")).collect()] == [4, 0, 4, 0, 0, 0, 0]
+def test_gathered_amounts_and_those_beyond_the_column(spark):
+    amount = lambda text, operation="gather": spark.createDataFrame([(operation, text)], "operation string, result string") \
+        .select(C.gathered_amount("operation", "result")).first()[0]
+    assert [amount(f'{{"gathered": {x}}}') for x in ("17", "-2.5", '"8"', "true")] == [17, -2, 8, 0]
+    assert amount('{"gathered": 17}', "refund") == 0 and amount("{") == 0
+    with pytest.raises(Exception, match="OVERFLOW"):
+        amount('{"gathered": 3000000000}')
 
 
-def test_inventory_rows(spark):
-    inv = spark.createDataFrame([("p", {"wood": 10, "metal": 5}), ("q", {})], "player_id string, "
-                                "resources map<string,int>")
-    rows = W.build_fact_resource_balance(inv).collect()
-    assert sorted((r["resource_type_id"], r["quantity"]) for r in rows) == [("metal", 5), ("wood", 10)]
+def test_balance_rows_for_each_resource(spark):
+    held = spark.createDataFrame([("ann", {"amber": 0, "sand": 9}), ("bob", None)], "player_id string, resources map<string,int>")
+    assert {(r["player_id"], r["resource_type_id"], r["quantity"]) for r in W.build_fact_resource_balance(held).collect()} == \
+        {("ann", "amber", 0), ("ann", "sand", 9)}
 
 
 def test_upsert_is_idempotent_and_never_deletes(spark, tmp_path):

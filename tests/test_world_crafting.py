@@ -59,91 +59,91 @@ def test_claimable_rooms_rerun_adds_nothing(spark, world, tmp_path):
 
 @pytest.fixture
 def base_rows(spark):
-    bases = spark.createDataFrame([("p_44", "happy", None, T), ("p_45", "calm", None, T),
-                                   ("player_123", "sad", None, T)],
+    """Made-up bases: one with everything, one with a single room, one with nothing."""
+    bases = spark.createDataFrame([("full", "alert", _s(90), T), ("bare", None, None, T), ("empty", "bored", None, _s(1))],
                                   "player_id string, kiki_mood string, kiki_cooldown_until timestamp, created_at timestamp")
-    rooms = spark.createDataFrame([("p_44", "r1", 1, T), ("p_44", "r2", 1, T), ("p_45", "r3", 1, T)],
+    rooms = spark.createDataFrame([("full", f"cell-{i}", i, T) for i in range(4)] + [("bare", "attic", None, T)],
                                   "player_id string, room_id string, barricade_level int, claimed_at timestamp")
-    fac = spark.createDataFrame([("p_44", "kitchen", 1), ("p_44", "radio", 1), ("p_45", "kitchen", 1)],
-                                "player_id string, facility_type string, level int")
-    dec = spark.createDataFrame([("d1", "p_44", "i1", "r1", 3, T), ("d2", "p_45", "i2", None, 2, T)],
+    fac = spark.createDataFrame([("full", "forge", 5), ("full", "well", 8)], "player_id string, facility_type string, level int")
+    dec = spark.createDataFrame([(f"lamp-{i}", "full", "lamp", None, 10 * i, T) for i in range(3)],
                                 "decoration_id string, player_id string, item_id string, room_id string, "
                                 "morale_bonus int, placed_at timestamp")
     return bases, rooms, fac, dec
 
 
 def test_base_snapshot_measures(spark, base_rows):
-    rows = {r["player_id"]: r for r in W.build_fact_base_snapshot(*base_rows).collect()}
     measures = ["rooms_claimed", "barricade_levels", "facility_levels", "decorations", "morale_bonus"]
-    assert tuple(rows["p_44"][m] for m in measures) == (2, 2, 2, 1, 3)
-    assert tuple(rows["p_45"][m] for m in measures) == (1, 1, 1, 1, 2)
-    assert tuple(rows["player_123"][m] for m in measures) == (0, 0, 0, 0, 0)
+    rows = {r["player_id"]: tuple(r[m] for m in measures) for r in W.build_fact_base_snapshot(*base_rows).collect()}
+    assert rows == {"full": (4, 6, 13, 3, 30), "bare": (1, 0, 0, 0, 0), "empty": (0, 0, 0, 0, 0)}
 
 
 def test_base_profile_and_seed(spark, base_rows, tmp_path):
     prof = {r["player_id"]: r for r in B.base_profile(*base_rows).collect()}
-    assert prof["p_44"]["morale"] == 3 and len(prof["p_44"]["rooms"]) == 2 and prof["player_123"]["rooms"] == []
+    assert prof["full"]["morale"] == 30 and len(prof["full"]["rooms"]) == 4 and prof["empty"]["rooms"] == []
     store = TableStore(spark, str(tmp_path))
-    B.seed_base_data(store, *base_rows)
-    B.seed_base_data(store, *base_rows)
-    assert store.read("bases").count() == 3 and store.read("base_rooms").count() == 3
+    for _ in range(2):
+        B.seed_base_data(store, *base_rows)
+    assert store.read("bases").count() == 3 and store.read("base_rooms").count() == 5
 
 
 def test_base_snapshot_keeps_other_days(spark, base_rows, tmp_path):
-    B.load_fact_base_snapshot(spark, *base_rows, _dt.date(2026, 11, 22), str(tmp_path))
-    out = B.load_fact_base_snapshot(spark, *base_rows, _dt.date(2026, 11, 23), str(tmp_path))
-    assert sorted(r[0] for r in out.select("snapshot_date_key").distinct().collect()) == [20261122, 20261123]
+    for day in (2, 9):
+        out = B.load_fact_base_snapshot(spark, *base_rows, _dt.date(2026, 3, day), str(tmp_path))
+    assert {r[0] for r in out.select("snapshot_date_key").distinct().collect()} == {20260302, 20260309}
+
+
+RECIPES = ("recipe_id string, name string, output string, unlock_type string, unlock_min_level int, unlock_exam_id string, "
+           "unlock_zone_id string, unlock_resource_type string, created_at timestamp")
 
 
 @pytest.fixture
 def recipes(spark):
-    rec = spark.createDataFrame([
-        ("r1", "Barricade", "barricade_kit", None, None, None, None, None, T),
-        ("r2", "Radio", "radio", "zoneUnlocked", None, None, "zone-2", None, T),
-        ("r3", "Meal", "meal", "resourceDiscovered", None, None, None, "food", T),
-        ("r4", "Drone", "drone", "playerLevel", 5, None, None, None, T),
-        ("r5", "Book", "book", "examPassed", None, "7", None, None, T),
-        ("r6", "Odd", "odd", "", None, None, None, None, T)],
-        "recipe_id string, name string, output string, unlock_type string, unlock_min_level int, "
-        "unlock_exam_id string, unlock_zone_id string, unlock_resource_type string, created_at timestamp")
-    ing = spark.createDataFrame([("r1", "metal", 1, 2), ("r1", "wood", 3, 1), ("r4", "metal", 3, 1),
-                                 ("r4", "electronics", 2, 2), ("r5", "paper", 3, 1), ("r5", "wood", 1, 2)],
+    """A made-up recipe for each kind of gate, named after it."""
+    gates = {"open": {}, "blank": {"unlock_type": ""}, "levelled": {"unlock_type": "playerLevel", "unlock_min_level": 12},
+             "taught": {"unlock_type": "examPassed", "unlock_exam_id": "31"}, "far": {"unlock_type": "zoneUnlocked", "unlock_zone_id": "zone-8"},
+             "rare": {"unlock_type": "resourceDiscovered", "unlock_resource_type": "amber"}}
+    rec = spark.createDataFrame([{"recipe_id": k, "name": k, "output": f"{k}-item", "created_at": T, **gate} for k, gate in gates.items()], RECIPES)
+    ing = spark.createDataFrame([("open", "glass", 7, 2), ("open", "sand", 20, 1), ("levelled", "sand", 9, 1)],
                                 "recipe_id string, resource_type string, amount int, position int")
     return rec, ing
 
 
 def test_dim_recipe_text(spark, recipes):
-    out = {r["recipe_id"]: r for r in W.build_dim_recipe(*recipes).collect()}
-    assert out["r1"]["ingredients"] == "wood x3, metal x1" and out["r1"]["unlock_type"] == "none"
-    assert out["r6"]["unlock_type"] == "none" and out["r2"]["ingredients"] == ""
+    out = {r["recipe_id"]: (r["unlock_type"], r["ingredients"]) for r in W.build_dim_recipe(*recipes).collect()}
+    assert out["open"] == ("none", "sand x20, glass x7") and out["blank"] == ("none", "") and out["far"] == ("zoneUnlocked", "")
+
+
+def _eligible(spark, recipes, level: int):
+    of = lambda rows, columns: spark.createDataFrame(rows, columns)
+    out = CR.recipe_eligibility(of([("ann", level)], "player_id string, level int"), *recipes, of([("ann", 31)], "player_id string, exam_id int"),
+                                of([("bob", "zone-8")], "player_id string, zone_id string"), of([("ann", "amber")], "player_id string, resource_type string"),
+                                of([("ann", "sand", 15)], "player_id string, resource_type string, quantity int"))
+    return {r["recipe_id"]: r for r in out.collect()}
 
 
 def test_recipe_eligibility(spark, recipes):
-    rec, ing = recipes
-    players = spark.createDataFrame([("p", 3)], "player_id string, level int")
-    empty = spark.createDataFrame([], "player_id string, exam_id int")
-    zones = spark.createDataFrame([("p", "zone-2")], "player_id string, zone_id string")
-    found = spark.createDataFrame([], "player_id string, resource_type string")
-    bal = spark.createDataFrame([("p", "metal", 3), ("p", "electronics", 1)],
-                                "player_id string, resource_type string, quantity int")
-    out = {r["recipe_id"]: r for r in CR.recipe_eligibility(players, rec, ing, empty, zones, found, bal).collect()}
-    assert not out["r4"]["unlocked"] and out["r4"]["missing_materials"] == "electronics=1"
-    assert out["r4"]["unmet_condition"] == "level 3 below 5"
-    assert out["r2"]["unlocked"] and not out["r3"]["unlocked"] and not out["r5"]["unlocked"]
-    assert out["r1"]["unlocked"] and out["r1"]["missing_materials"] == "wood=3"
+    low, high = _eligible(spark, recipes, 11), _eligible(spark, recipes, 12)
+    assert {k for k, r in low.items() if not r["unlocked"]} == {"levelled", "far"} and low["levelled"]["unmet_condition"] == "level 11 below 12"
+    assert {k for k, r in high.items() if not r["unlocked"]} == {"far"} and high["levelled"]["can_craft"]
+    assert high["open"]["missing_materials"] == "glass=7,sand=5" and not high["open"]["can_craft"]
+
+
+def test_every_recipe_of_a_large_catalogue(spark, recipes):
+    many = spark.range(20_000).selectExpr("string(id) AS recipe_id", "'x' AS name", "'x' AS output", "string(null) AS unlock_type", "int(null) AS unlock_min_level",
+                                          "string(null) AS unlock_exam_id", "string(null) AS unlock_zone_id", "string(null) AS unlock_resource_type", "timestamp(null) AS created_at")
+    assert len(_eligible(spark, (many, recipes[1]), 1)) == 20_000
 
 
 def test_new_unlocks(spark, recipes):
-    rec, _ = recipes
     env = spark.createDataFrame([
-        ("m1", "exam.passed", "exams", T, '{"playerId": "p", "examId": 7}'),
-        ("m1", "exam.passed", "exams", _s(5), '{"playerId": "p", "examId": 7}'),
-        ("m2", "Zone.Unlocked", "world", T, '{"zoneId": "zone-2", "roomsAdded": ["room-c", "room-d"]}'),
-        ("m3", "exam.passed", "exams", T, None)], SCHEMAS["envelopes"])
-    held = spark.createDataFrame([], "player_id string, recipe_id string")
-    claim = spark.createDataFrame([("room-d",)], "room_id string")
-    out = sorted((r["kind"], r["item_id"]) for r in CR.new_unlocks(env, rec, held, claim).collect())
-    assert out == [("recipe", "r5"), ("room", "room-c")]
+        ("a", "exam.passed", "exams", _s(9), '{"playerId": "ann", "examId": 31}'),
+        ("b", "exam.passed", "exams", _s(3), '{"playerId": "ann", "examId": 31}'),
+        ("c", "zone.unlocked", "world", T, '{"zoneId": "zone-8", "roomsAdded": ["pier", "dock"]}'),
+        ("d", "exam.passed", "exams", T, None)], SCHEMAS["envelopes"])
+    held = spark.createDataFrame([("bob", "taught")], "player_id string, recipe_id string")
+    claim = spark.createDataFrame([("dock",)], "room_id string")
+    out = {(r["kind"], r["player_id"], r["item_id"], r["unlocked_at"]) for r in CR.new_unlocks(env, recipes[0], held, claim).collect()}
+    assert out == {("recipe", "ann", "taught", _s(3)), ("room", None, "pier", T)}
 
 
 def test_transactions(spark):
@@ -160,6 +160,8 @@ def test_transactions(spark):
     assert out["t4"]["decision"] == "abort"
     early = {r["tx_id"]: r for r in K.transaction_outcomes(log, _s(10)).collect()}
     assert early["t3"]["decision"] is None and not early["t3"]["undecided"]
+    vetoed = K.transaction_outcomes(log.where("tx_id = 't4'").union(log.where("tx_id = 't3'").selectExpr("'t4'", "*").drop("tx_id")), _s(10)).first()
+    assert vetoed["decision"] == "abort" and not vetoed["undecided"]
 
 
 def test_sagas(spark):
