@@ -436,16 +436,17 @@ def xp_events_from_envelopes(players: DataFrame, envelopes: DataFrame) -> DataFr
 
     Level-up events carry the player's XP total; the gain of an event is the
     total less the previous event's total (the first event starts from 0).
-    Events of unknown players are dropped.
+    Events at one time are ordered by ``seq``, a hash of the message id, here and
+    in ``xp_progression``. Events of unknown players are dropped.
     """
     from outpost.operators.ordering import previous_value
     from outpost.plans.events import unpack
     ups = unpack(envelopes, "player.levelled-up").where(F.col("xp").isNotNull()).select(
-        F.col("playerId").alias("player_id"), F.col("published_at").alias("ts"), "message_id",
+        F.col("playerId").alias("player_id"), F.col("published_at").alias("ts"), F.xxhash64("message_id").alias("seq"),
         F.col("xp").cast("bigint").alias("total"))
     ups = ups.join(players.select(F.col("id").alias("player_id")), "player_id", "left_semi")
-    prev = previous_value(ups, ["player_id"], ["ts", "message_id"], "total", "prev_total")
-    return prev.select(F.xxhash64("message_id").alias("seq"), "ts", "player_id",
+    prev = previous_value(ups, ["player_id"], ["ts", "seq"], "total", "prev_total")
+    return prev.select("seq", "ts", "player_id",
                        (F.col("total") - F.coalesce("prev_total", F.lit(0))).alias("xp_delta"),
                        F.lit("level_up_event").alias("reason"))
 

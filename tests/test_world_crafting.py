@@ -254,3 +254,11 @@ def test_failure_burst_across_a_bucket_boundary(spark):
         (8, _s(90), "gw", "exams", "e:1", "/grade", 500, 5.0)], SCHEMAS["calls"])
     out = {r["seq"]: r["failures"] for r in R.failure_bursts(calls).collect()}
     assert out == {4: 3}
+
+
+def test_xp_of_events_at_one_time_ends_at_the_last_total(spark):
+    players = spark.createDataFrame([("ann",)], "id string")
+    for ids in ("ab", "cd", "ef", "gh"):
+        env = spark.createDataFrame([(m, "player.levelled-up", "players", T, f'{{"playerId": "ann", "xp": {xp}}}') for m, xp in zip(ids, (200, 400))], SCHEMAS["envelopes"])
+        rows = X.xp_progression(X.xp_events_from_envelopes(players, env)).collect()
+        assert {r["xp"] for r in rows} == {200, 400}
