@@ -7,10 +7,10 @@ same passages come in another order. Documents that share a sketch entry are can
 both shingle sequences decides.
 
 Texts with the same words are one node from the start. Within a bucket of candidates all are compared with one
-of them first, the one that shares most entries with others, and only documents which that leaves in different groups are
-compared with four more. So a bucket costs a few comparisons for each document, however many copies it holds, and
-buckets of up to six texts are compared in full. In a larger one, two texts that both differ from all five are compared
-only if another of their buckets brings them together; similar texts share seven of twenty on average.
+of them first, the one that shares most entries with others, which settles groups of copies at a few comparisons for
+each document. What a bucket still holds in different groups is mostly texts around one common passage. Those are
+compared whenever their rarest shingles leave a similarity of 0.8 possible: two such texts must share one of the
+rarest fifth of their shingles, in any fixed order of all shingles, so no pair is lost and a common passage alone makes none.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outpost.llm.components import connected
@@ -34,8 +34,6 @@ SIMILARITY = 0.8
 #: A sketch entry of two texts with similarity 0.8 agrees with probability 0.8^5, so 1 of 3,000 such pairs shares none of 20.
 SMALLEST = 5
 ORDERS = 20
-#: Documents of a bucket with which all others in it are compared, by pass.
-COMPARED = (1, 4)
 
 _DRAWN = np.random.default_rng(5)
 _FACTORS = _DRAWN.integers(1, 2**63, ORDERS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -137,6 +135,36 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_bytes(batches):
+        marks = [labelled(shingles(own)) for own in _word_hashes(batch.column("text"))]
+        sizes = np.array([len(x) for x in marks], np.int64)
+        rows = batch.select(["doc_id", "component"]).take(pa.array(np.repeat(np.arange(len(marks)), sizes)))
+        yield pa.record_batch({"doc_id": rows.column("doc_id"), "component": rows.column("component"), "size": np.repeat(sizes, sizes),
+                               "shingle": np.concatenate([*marks, np.zeros(0, np.uint64)]).view(np.int64)})
+
+
+def _possible_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs a, b of ``texts`` (doc_id, component, text) from different components that may be similar.
+
+    Shingles are ordered from rare to common. If two texts are similar, as many shingles as that takes follow the
+    first one that they share, itself included, in both of them.
+    """
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    marks = texts.mapInArrow(_marks, f"doc_id {kind}, component {kind}, size long, shingle long")
+    common = marks.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    held = marks.join(common, "shingle")
+    # Shingles of one text alone come first and pair with nothing; they only push the others back.
+    place = Window.partitionBy("doc_id")
+    placed = held.withColumn("follow", F.count("*").over(place) - F.row_number().over(place.orderBy("n", "shingle")) + 1)
+    rare = reliable_checkpoint(placed.where(F.col("follow") >= SIMILARITY * F.col("size") - 1e-6).select("shingle", "doc_id", "component", "size", "follow"))
+    needed = SIMILARITY / (1 + SIMILARITY)
+    short = rare.where(F.col("follow") >= 2 * needed * F.col("size") - 1e-6).select("shingle", *(F.col(c).alias(f"short_{c}") for c in rare.columns[1:]))
+    both = short.join(rare, "shingle").where("component <> short_component AND (short_size < size OR short_size = size AND short_doc_id < doc_id)")
+    return both.where(F.least("follow", "short_follow") >= needed * (F.col("size") + F.col("short_size")) - 1e-6) \
+        .select(F.least("doc_id", "short_doc_id").alias("a"), F.greatest("doc_id", "short_doc_id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id and class_id, the smallest doc_id among the copies that a document is linked to, for every row.
 
@@ -155,33 +183,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     entries = distinct.select("doc_id", F.posexplode("entries").alias("bucket", "entry")).distinct()
     shared = entries.groupBy("bucket", "entry").agg(F.count("*").alias("n")).where("n > 1")
     found = entries.join(shared, ["bucket", "entry"])
-    members = reliable_checkpoint(found.join(found.groupBy("doc_id").agg(F.sum("n").alias("fullness")), "doc_id").drop("n").withColumn("component", F.col("doc_id")))
+    members = reliable_checkpoint(found.join(found.groupBy("doc_id").agg(F.sum("n").alias("fullness")), "doc_id").drop("n"))
 
     # Texts are moved by doc_id once; only those with a bucket in common with another are needed again.
     texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").write.parquet(stored := scratch_path(spark, "near-duplicates"))
     candidates = spark.read.parquet(stored)
     text_of = lambda side: candidates.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
-    links, groups = None, None
-    for compared in COMPARED:
-        if members.isEmpty():
-            break
-        # The text that most others resemble is in the fullest buckets; it is the one to compare with first.
-        slot = F.pmod(F.xxhash64("doc_id", F.lit(compared)), F.lit(compared)).alias("slot")
-        chosen = members.groupBy("bucket", "entry", slot).agg(F.max(F.struct("fullness", (-F.col("doc_id")).alias("first"), "component")).alias("other"))
-        chosen = reliable_checkpoint(chosen.select("bucket", "entry", (-F.col("other.first")).alias("other"), F.col("other.component").alias("others")))
-        pairs = members.join(chosen, ["bucket", "entry"]).where("doc_id <> other AND component <> others") \
-            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-        found = reliable_checkpoint(pairs.join(text_of("a"), "a").join(text_of("b"), "b")
-                                    .select("a", "b", "text_a", "text_b").mapInArrow(_aligned, f"a {kind}, b {kind}"))
-        links = found if links is None else links.unionByName(found)
-        groups = connected(links)
-        # The chosen ones have met their whole buckets; a bucket in which all others are one group is done.
-        rest = members.drop("component").join(chosen.select("bucket", "entry", F.col("other").alias("doc_id")), ["bucket", "entry", "doc_id"], "left_anti") \
-            .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        several = rest.groupBy("bucket", "entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").drop("x", "y")
-        members = reliable_checkpoint(rest.join(several, ["bucket", "entry"]).select("bucket", "entry", "doc_id", "fullness", "component"))
-    classes = same if groups is None else same.join(groups, same["first"] == groups["node"], "left")
-    named = classes.select("digest", (F.col("first") if groups is None else F.coalesce("component", "first")).alias("class_id"))
+    aligned = lambda pairs: reliable_checkpoint(pairs.join(text_of("a"), "a").join(text_of("b"), "b")
+                                                .select("a", "b", "text_a", "text_b").mapInArrow(_aligned, f"a {kind}, b {kind}"))
+
+    # The text that most others resemble is in the fullest buckets; it is the one to compare with first.
+    chosen = members.groupBy("bucket", "entry").agg(F.max(F.struct("fullness", (-F.col("doc_id")).alias("first"))).alias("other"))
+    chosen = chosen.select("bucket", "entry", (-F.col("other.first")).alias("other"))
+    groups = connected(aligned(members.join(chosen, ["bucket", "entry"]).where("doc_id <> other")
+                               .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()))
+    # The chosen ones have met their whole buckets; a bucket in which all others are one group is done.
+    rest = members.join(chosen.withColumnRenamed("other", "doc_id"), ["bucket", "entry", "doc_id"], "left_anti") \
+        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    several = rest.groupBy("bucket", "entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    open_ones = reliable_checkpoint(rest.join(several, ["bucket", "entry"]).select("doc_id", "component").distinct())
+    groups = connected(groups.toDF("a", "b").unionByName(aligned(_possible_pairs(candidates.join(open_ones, "doc_id").select("doc_id", "component", "text")))))
+    named = same.join(groups, same["first"] == groups["node"], "left").select("digest", F.coalesce("component", "first").alias("class_id"))
     return sketched.select("doc_id", "digest").join(named, "digest", "left").select("doc_id", "class_id")
 
 

@@ -152,6 +152,21 @@ def test_near_duplicate_classes(documents, no_documents):
     assert near_duplicates.near_duplicates(no_documents).count() == 0
 
 
+def test_near_duplicates_among_texts_around_one_passage(spark):
+    passage = _text(20, 100)
+    texts = [f"{_text(100 + i, 8 + i % 25)} {passage} {_text(300 + i // 2, i % 5)}" for i in range(150)]
+    texts += [f"{t} {_text(500 + i, 3)}" for i, t in enumerate(texts[::3])]
+    marks = [near_duplicates.shingles(x) for x in near_duplicates._word_hashes(pa.array(texts))]
+    wanted = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if near_duplicates.similarity(marks[a], marks[b]) and wanted[a] != wanted[b]:
+            kept, gone = sorted((wanted[a], wanted[b]))
+            wanted = [kept if x == gone else x for x in wanted]
+    assert 20 < len(set(wanted)) < 150
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(wanted))
+
+
 def test_vector_links_equal_all_pairs(spark):
     draw = np.random.default_rng(7)
     centres = draw.normal(size=(40, 16))
