@@ -227,7 +227,8 @@ def series_table(vector: DataFrame, labels: list[str], rename: dict[str, str]) -
 def histogram_quantile(buckets: DataFrame, q: float, by: list[str], value: str = "value") -> DataFrame:
     """Quantile ``q`` from cumulative bucket rates ``(t, by..., le, value)``.
 
-    Counts are made non-decreasing, rank = q * count(+Inf), and the result is
+    Counts are made non-decreasing, rank = q * count(+Inf), reached within the
+    rounding of sums, and the result is
     interpolated linearly inside the first bucket reaching the rank (from 0
     for the first bucket). A rank in the +Inf bucket gives the highest finite
     bound. Without observations or without a +Inf bucket the result is null.
@@ -245,7 +246,7 @@ def histogram_quantile(buckets: DataFrame, q: float, by: list[str], value: str =
     last = F.element_at("b", -1)
     total = last["cnt"]
     rank = F.lit(q) * total
-    idx = F.array_position(F.transform("b", lambda x: x["cnt"] >= rank), True)
+    idx = F.array_position(F.transform("b", lambda x: x["cnt"] >= rank * F.lit(1 - 1e-9)), True)
     upper = F.element_at("b", idx.cast("int"))
     prev = F.when(idx > 1, F.element_at("b", (idx - 1).cast("int")))
     lower_le = F.coalesce(prev["le"], F.lit(0.0))

@@ -205,6 +205,11 @@ def latency_p95_by(samples: DataFrame, by: list[str], q: float = 0.95, views: Se
     return S.histogram_quantile(summed, q, by)
 
 
+def latency_p95_by_service(samples: DataFrame) -> DataFrame:
+    """p95 request latency in seconds per job and minute."""
+    return latency_p95_by(samples, ["job"]).withColumnRenamed("value", "p95")
+
+
 def expire_samples(samples: DataFrame, as_of: _dt.datetime, retention: _dt.timedelta = RETENTION) -> DataFrame:
     """Samples younger than the retention before ``as_of`` (a pushed-down time filter)."""
     return expire_rows(samples, "ts", retention, as_of)
@@ -357,6 +362,20 @@ SELECT CASE metric WHEN 'bus_events_published_total' THEN 'published' ELSE 'rece
        t, job, {_label_sql('topic')} AS topic, {_label_sql('outcome')} AS outcome, sum(increase / 60) AS value
 FROM cw WHERE metric IN ('bus_events_published_total', 'bus_events_received_total') GROUP BY ALL
 """
+LATENCY_P95_BY_SERVICE_SQL = f"""
+WITH {_counter_cte(60)},
+r AS (SELECT t, job, {_label_sql('le')} AS bound, increase / 60 AS n FROM cw WHERE metric = 'http_request_duration_seconds_bucket'),
+b AS (SELECT t, job, CASE bound WHEN '+Inf' THEN 'inf'::DOUBLE ELSE TRY_CAST(bound AS DOUBLE) END AS le, n FROM r),
+s AS (SELECT t, job, le, sum(n) AS n FROM b WHERE le IS NOT NULL GROUP BY 1, 2, 3),
+m AS (SELECT t, job, le, max(n) OVER (PARTITION BY t, job ORDER BY le) AS n FROM s),
+q AS (SELECT *, coalesce(lag(n) OVER o, 0) AS below, coalesce(lag(le) OVER o, 0) AS lower,
+             0.95 * max(CASE WHEN isinf(le) THEN n END) OVER g AS rank, max(CASE WHEN NOT isinf(le) THEN le END) OVER g AS top
+      FROM m WINDOW o AS (PARTITION BY t, job ORDER BY le), g AS (PARTITION BY t, job))
+SELECT t, job, CASE WHEN any_value(rank) > 0 AND any_value(top) IS NOT NULL THEN
+         arg_min(CASE WHEN isinf(le) THEN top ELSE lower + (le - lower) * (rank - below) / (n - below) END, le)
+           FILTER (WHERE n >= rank * (1 - 1e-9)) END AS p95
+FROM q GROUP BY t, job
+"""
 SAGA_COMPENSATIONS_5M_SQL = f"""
 WITH {_counter_cte(300)}
 SELECT t, job, {_label_sql('outcome')} AS outcome, sum(increase) AS value
@@ -427,6 +446,7 @@ request_rate_by_instance_from_extracts = _panel_job(request_rate_by_instance)
 event_rates_by_topic_from_extracts = _panel_job(event_rates_by_topic)
 saga_compensations_5m_from_extracts = _panel_job(saga_compensations_5m)
 breaker_state_by_target_from_extracts = _panel_job(breaker_state_by_target)
+latency_p95_by_service_from_extracts = _panel_job(latency_p95_by_service)
 breaker_table_from_extracts = _panel_job(breaker_table)
 ledger_operation_rate_from_extracts = _panel_job(ledger_operation_rate)
 replicas_up_from_extracts = _panel_job(replicas_up)

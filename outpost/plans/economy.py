@@ -11,10 +11,11 @@ small state in memory.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outpost.functions import columns as C
@@ -233,18 +234,20 @@ def _ledger_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     spent: dict[str, dict[str, int]] = {}
     refunded: set[str] = set()
     for pdf in batches:
-        outcomes, texts = [], []
+        outcomes, texts, moves = [], [], []
         for row in pdf.itertuples(index=False):
             if row.player_id != player:
                 player, balances, applied, spent, refunded = row.player_id, {}, set(), {}, set()
             key, op, track = row.idempotency_key, row.operation, bool(row.track)
             entries = row.amounts if row.amounts is not None else []
+            moved: dict[str, int] = {}
             if track and key in applied:
                 outcome = "already_applied"
             elif op == "gather":
                 for e in entries:
                     r, a = e["resource_type"], int(e["amount"] or 0)
                     balances[r] = balances.get(r, 0) + a
+                    moved[r] = moved.get(r, 0) + a
                 outcome = "applied"
             elif op == "spend":
                 need: dict[str, int] = {}
@@ -258,6 +261,7 @@ def _ledger_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             balances[r] = -q
                     if track:
                         spent[key] = need
+                    moved = need
                     outcome = "applied"
                 else:
                     outcome = "rejected"
@@ -267,6 +271,7 @@ def _ledger_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     for r, q in spent[target].items():
                         balances[r] = balances.get(r, 0) + q
                     refunded.add(target)
+                    moved = spent[target]
                     outcome = "applied"
                 else:
                     outcome = "rejected"
@@ -276,9 +281,11 @@ def _ledger_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 applied.add(key)
             outcomes.append(outcome)
             texts.append(",".join(f"{r}={balances[r]}" for r in sorted(balances)))
+            moves.append(json.dumps(moved) if moved else None)
         yield pd.DataFrame({
             "seq": pdf["seq"], "idempotency_key": pdf["idempotency_key"], "player_id": pdf["player_id"],
             "operation": pdf["operation"], "outcome": outcomes, "balances": texts,
+            "created_at": pdf["created_at"], "moved": moves,
         })
 
 
@@ -297,21 +304,41 @@ def tracked_requests(tx: DataFrame) -> DataFrame:
         .withColumn("track", F.coalesce("track", F.lit(False)))
 
 
-def ledger_balances(tx: DataFrame, partitions: int | None = None) -> DataFrame:
+def replayed_ledger(tx: DataFrame, partitions: int | None = None) -> DataFrame:
     """Outcome and balances after every request, replayed per player in request order.
 
     Gathers credit in full; a spend debits all or nothing and a rejected key
     stays unused; a refund credits the named spend of the same player once;
     a key that was applied makes later rows 'already_applied'; other
     operations are 'ignored'. Balances list every resource ever credited,
-    zeros kept, as 'resource=quantity' sorted by resource.
+    zeros kept, as 'resource=quantity' sorted by resource. ``moved`` is a JSON
+    object of the units that an applied request credited or debited.
     """
     rows = tracked_requests(tx.select("seq", "idempotency_key", "player_id", "operation", "amounts",
                                       "compensates", "created_at"))
     n = partitions or int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ship_package(tx.sparkSession)
     ordered = rows.repartition(n, "player_id").sortWithinPartitions("player_id", *ORDER)
-    return ordered.mapInPandas(_ledger_fold, LEDGER_OUTPUT)
+    return ordered.mapInPandas(_ledger_fold, f"{LEDGER_OUTPUT}, created_at timestamp, moved string")
+
+
+def ledger_balances(tx: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Outcome and balances after every request (see :func:`replayed_ledger`)."""
+    return replayed_ledger(tx, partitions).drop("created_at", "moved")
+
+
+def resource_flow_daily(tx: DataFrame) -> DataFrame:
+    """Per UTC day and resource: units gathered, spent and refunded by applied requests, and the stock at the day's end.
+
+    The stock runs over the daily sums, one row for each day of a resource.
+    """
+    moves = replayed_ledger(tx).where(F.col("outcome") == F.lit("applied")).select(
+        C.utc_day("created_at").alias("date"), "operation", F.explode(F.from_json("moved", "map<string,bigint>")).alias("resource_type", "units"))
+    units = lambda operation: F.coalesce(F.sum(F.when(F.col("operation") == F.lit(operation), F.col("units"))), F.lit(0))
+    daily = moves.groupBy("date", "resource_type").agg(
+        units("gather").alias("gathered"), units("spend").alias("spent"), units("refund").alias("refunded"))
+    so_far = Window.partitionBy("resource_type").orderBy("date")
+    return daily.withColumn("stock", F.sum(F.col("gathered") + F.col("refunded") - F.col("spent")).over(so_far))
 
 
 # ------------------------------------------------------------------ activity
@@ -394,6 +421,10 @@ def ledger_balances_from_extracts(spark, root: str) -> DataFrame:
     return ledger_balances(_read(spark, root, "resource_transactions"))
 
 
+def resource_flow_daily_from_extracts(spark, root: str) -> DataFrame:
+    return resource_flow_daily(_read(spark, root, "resource_transactions"))
+
+
 def cost_shortfall_from_extracts(spark, root: str) -> DataFrame:
     return cost_shortfall(_read(spark, root, "resource_transactions"))
 
