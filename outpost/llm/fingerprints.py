@@ -1,9 +1,9 @@
-"""Fingerprints of documents from their terms of middling frequency (I-Match over many lexicons).
+"""Fingerprints of documents from all their terms but common ones (I-Match over many lexicons).
 
-Terms that a great share of documents have say little about one of them, and very rare terms vanish with any
-edit. The lexicon holds the terms between, by the share of documents that have them. A random draw deals it out over
-many small lexicons; a document's terms in each are sorted and hashed together. Two documents are alike as far as
-these hashes agree, so an edit changes a part of a fingerprint and leaves the rest.
+Terms that a great share of documents have say little about one of them. All others count, however rare they are:
+a language or field with few documents has rare terms alone. A random draw deals the terms out over many small
+lexicons; a document's terms in each are sorted and hashed together. Two documents are alike as far as these hashes
+agree, so an edit changes a part of a fingerprint and leaves the rest.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql.window import Window
 from outpost.operators.ordering import with_order_buckets
 from outpost.session import reliable_checkpoint
 
-#: Shares of all documents that have a term of the lexicon. The lower one bounds the lexicon at any size: no more
-#: than a hundred times as many terms as a document has on average.
-RARE, COMMON = 0.01, 0.2
-LEXICONS = 128
+#: Terms that a greater share of all documents has are common. There are no more than five times as many of them as a
+#: document has terms on average, at any number of documents.
+COMMON = 0.2
+#: The first eight bits of a term name its lexicon.
+LEXICONS = 256
 HASHES = 1 << 16
 
 
@@ -28,27 +29,31 @@ def terms(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def lexicon(documents: DataFrame, rare: float = RARE, common: float = COMMON) -> DataFrame:
-    """The hashes (term) of all words that a share from ``rare`` to ``common`` of the rows of ``documents`` has."""
-    all_rows = documents.count()
+def common_terms(documents: DataFrame, share: float = COMMON) -> DataFrame:
+    """The hashes (term) of all words that several rows of ``documents``, and more than ``share`` of them, have."""
+    most = max(1, share * documents.count())
     return documents.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n")) \
-        .where(F.col("n").between(rare * all_rows, common * all_rows)).select("term")
+        .where(F.col("n") > most).select("term")
 
 
-def with_marks(documents: DataFrame, text: str, known: Column, name: str) -> DataFrame:
-    """``documents`` with the number and a hash of each lexicon in which ``text`` has terms of ``known``, as one integer each.
+def with_marks(documents: DataFrame, text: str, common: Column, name: str) -> DataFrame:
+    """``documents`` with the number and a hash of each lexicon in which ``text`` has terms, as one integer each.
 
-    A text without such terms has a hash of all of it instead.
+    Terms in ``common`` don't count. A text without others has a hash of all of it instead.
     """
-    number = lambda t: F.pmod(t, F.lit(LEXICONS))
-    mark = lambda i: i * HASHES + F.pmod(F.xxhash64(F.filter("_kept", lambda t: number(t) == i)), F.lit(HASHES))
-    marks = F.transform(F.array_distinct(F.transform("_kept", number)), mark)
-    return documents.withColumn("_kept", F.sort_array(F.array_intersect(terms(F.col(text)), known))) \
-        .withColumn(name, F.when(F.size("_kept") == 0, F.array(F.xxhash64(text))).otherwise(F.sort_array(marks))).drop("_kept")
+    number = lambda t: F.shiftright(t, 56) + LEXICONS // 2
+    # Sorted terms of one lexicon follow one another; each run of them starts where the number changes.
+    starts = F.filter(F.transform("_kept", lambda t, i: F.when(~number(t).eqNullSafe(number(F.get("_kept", i - 1))), i)), lambda i: i.isNotNull())
+    run = lambda i, k: F.slice("_kept", i + 1, F.coalesce(F.get("_starts", k + 1), F.size("_kept")) - i)
+    marks = F.transform("_starts", lambda i, k: number(F.get("_kept", i)) * HASHES + F.pmod(F.xxhash64(run(i, k)), F.lit(HASHES)))
+    return documents.withColumn("_kept", F.sort_array(F.array_except(terms(F.col(text)), common))).withColumn("_starts", starts) \
+        .withColumn(name, F.when(F.size("_kept") == 0, F.array(F.xxhash64(text))).otherwise(marks)).drop("_kept", "_starts")
 
 
 def written(marks: str) -> Column:
-    return F.array_join(F.transform(marks, lambda m: F.lpad(F.lower(F.hex(m)), 6, "0")), "")
+    """Six hexadecimal digits for each lexicon, or the sixteen of a whole text's hash."""
+    digits = lambda m: F.when(m.between(0, LEXICONS * HASHES - 1), 6).otherwise(16)
+    return F.array_join(F.transform(marks, lambda m: F.lpad(F.lower(F.hex(m)), digits(m), F.lit("0"))), "")
 
 
 def likeness(a: str, b: str) -> Column:
@@ -85,14 +90,14 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     document; an empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    known = reliable_checkpoint(lexicon(texts)).agg(F.sort_array(F.collect_list("term"))).scalar()
-    marked = with_marks(texts, "text", known, "marks")
+    common = reliable_checkpoint(common_terms(texts)).agg(F.sort_array(F.collect_list("term"))).scalar()
+    marked = with_marks(texts, "text", common, "marks")
     n = F.length("text")
     third = F.floor(n / 3).cast("int")
     edited = with_next(marked, ["text", "marks"]).select(
         "doc_id", n.cast("long").alias("n_chars"), "marks", "next_marks",
         F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third)).alias("edited"))
-    return with_marks(edited, "edited", known, "edited_marks").select(
+    return with_marks(edited, "edited", common, "edited_marks").select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), written("marks").alias("fingerprint"),
         written("edited_marks").alias("edited_fingerprint"), likeness("marks", "edited_marks").alias("near_edited"),
         likeness("marks", "next_marks").alias("near_next"))

@@ -227,6 +227,17 @@ def test_fingerprints(spark, data_root, no_documents):
     assert fingerprints.fingerprint_documents(no_documents).count() == 0
 
 
+def test_fingerprints_of_a_language_with_few_documents(spark):
+    # Made-up words; the last three texts share none with the others.
+    few = [" ".join(f"q{w}" for w in _text(900 + i, 60).split()) for i in range(3)]
+    texts = [_text(i % 40, 30) for i in range(600)] + few
+    rows = [*enumerate(texts), (-1, "..."), (-2, "!?")]
+    got = {r.doc_id: r for r in fingerprints.fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].near_edited > 0.2 and got[i].near_next < 0.1 for i in (600, 601, 602))
+    assert len({got[i].fingerprint for i in (600, 601, 602)}) == 3
+    assert len(got[-1].fingerprint) == len(got[-2].fingerprint) == 16 and got[-1].fingerprint != got[-2].fingerprint
+
+
 def _cheapest(roles: list) -> float:
     """Tries every sequence of roles."""
     best = float("inf")
