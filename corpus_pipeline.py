@@ -13,8 +13,8 @@ from outpost.llm import language, mixing, near_duplicates, packing, quality
 from outpost.llm.tokens import tokenizer_file
 from outpost.session import scratch_path
 
-#: Documents below these scores are rejected.
-QUALITY, LANGUAGE = 0.5, 0.5
+#: Documents below these are rejected: the quality score, and how familiar a text is against one in a learned language.
+QUALITY, FAMILIAR = 0.5, 0.5
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,9 +24,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def documents_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Those whose text is in one of the known languages; the others have no letters or fit several as well."""
-    told = language.with_language(docs, language.learn(docs), "_language", "_share")
-    return told.where((F.col("_language") != language.NO_LANGUAGE) & (F.col("_share") >= LANGUAGE)).select(*docs.columns)
+    """Those whose text is in one of the languages that documents name; all if none names one.
+
+    The others have no letters, or are mostly made of runs of letters that these languages don't have.
+    """
+    languages = language.learn(docs)
+    if not languages.names:
+        return docs
+    told = language.with_language(docs, languages, "_language", "_share", "_familiar")
+    return told.where((F.col("_language") != language.NO_LANGUAGE) & (F.col("_familiar") >= FAMILIAR)).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 A known word counts by how often each language uses it. An unknown one is looked up by its runs of four letters,
 those that are unknown by runs of three, and so on down to single letters. The scores of a text's words add up.
+
+That always names the nearest language. Whether a text is in a learned language at all shows in how many of its runs
+of four letters are known, compared with what a new text in the learned languages can be expected to have.
 """
 
 from __future__ import annotations
@@ -48,8 +51,9 @@ class Languages:
         self.names = sorted({lang for lang, _, _ in counts})
         self.runs = [self._table([(lang, run, c) for lang, w, c in counts for run in _runs(w, n)], None) for n in range(1, LONGEST_RUN + 1)]
         self.words = self._table([x for x in counts if x[2] > 1], known_words)
+        self._expected = self._known_runs(counts)
         self._seen: dict[bytes, int] = {}
-        self._scores = np.zeros((0, len(self.names) + 1))
+        self._scores = np.zeros((0, len(self.names) + 2))
 
     def _table(self, counts: list[tuple[str, str, int]], most: int | None) -> dict[str, np.ndarray]:
         by_language: dict[str, Counter] = {name: Counter() for name in self.names}
@@ -60,17 +64,30 @@ class Languages:
         total = np.array([c.total() for c in by_language.values()], float)
         return dict(zip(kept, np.log((number + 0.5) / (total + 0.5 * (len(kept) + 1)))))
 
+    @staticmethod
+    def _known_runs(counts: list[tuple[str, str, int]]) -> float:
+        """The share of known runs to expect in a new text: all but the share of those met once so far (Good-Turing)."""
+        met: Counter = Counter()
+        for _, word, n in counts:
+            for run in _runs(word, LONGEST_RUN):
+                met[run] += n
+        return 1 - sum(n == 1 for n in met.values()) / max(met.total(), 1)
+
     def _word(self, word: bytes) -> np.ndarray:
-        """The score for each language, and 1 if the word has letters."""
+        """The score for each language, the share of known runs, and 1 if the word has letters."""
         if not (letters := _letters(word)):
-            return np.zeros(len(self.names) + 1)
+            return np.zeros(len(self.names) + 2)
         score = self.words.get(letters)
         if score is None:
             score = next((np.mean(found, axis=0) for n in range(LONGEST_RUN, 0, -1) if (found := [self.runs[n - 1][r] for r in _runs(letters, n) if r in self.runs[n - 1]])), np.zeros(len(self.names)))
-        return np.append(score, 1)
+        n = min(LONGEST_RUN, len(letters) + 2)
+        return np.append(score, [np.mean([r in self.runs[n - 1] for r in _runs(letters, n)]), 1])
+
+    def tell(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The likeliest language of each text, its share of the likelihood of all, and how familiar the text is.
 
-    def tell(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its share of the likelihood of all, a word of each for the other's."""
+        That is the mean share of known runs in its words over the expected one: about 1 in a learned language.
+        """
         distinct, codes, at = words(texts)
         if len(self._seen) > REMEMBERED:
             self._seen, self._scores = {}, self._scores[:0]
@@ -78,13 +95,14 @@ class Languages:
             self._seen.update(zip(new, range(len(self._seen), len(self._seen) + len(new))))
             self._scores = np.concatenate([self._scores, np.stack([self._word(w) for w in new])])
         place = np.fromiter((self._seen[w] for w in distinct), np.int64, len(distinct))[codes]
-        sums = np.diff(np.concatenate([np.zeros((1, len(self.names) + 1)), np.cumsum(self._scores[place], axis=0)])[at], axis=0)
-        n, sums = np.round(sums[:, -1]), sums[:, :-1]
+        sums = np.diff(np.concatenate([np.zeros((1, len(self.names) + 2)), np.cumsum(self._scores[place], axis=0)])[at], axis=0)
+        n, known, sums = np.round(sums[:, -1]), sums[:, -2], sums[:, :-2]
         if not self.names:
-            return [NO_LANGUAGE] * len(n), np.zeros(len(n))
+            return [NO_LANGUAGE] * len(n), np.zeros(len(n)), np.zeros(len(n))
         odds = np.exp(sums - sums.max(axis=1, keepdims=True))
         names = [self.names[i] if there else NO_LANGUAGE for i, there in zip(sums.argmax(axis=1), n)]
-        return names, np.where(n > 0, odds.max(axis=1) / odds.sum(axis=1), 0.0)
+        familiar = np.where(n > 0, known / np.maximum(n, 1) / self._expected, 0.0) if self._expected else np.sign(n)
+        return names, np.where(n > 0, odds.max(axis=1) / odds.sum(axis=1), 0.0), familiar
 
 
 def learn(documents: DataFrame, at_most: int = LEARNED) -> Languages:
@@ -108,18 +126,18 @@ def learn(documents: DataFrame, at_most: int = LEARNED) -> Languages:
     return Languages(list(zip(*(most.column(c).to_pylist() for c in ("lang", "word", "n")))))
 
 
-def with_language(documents: DataFrame, languages: Languages, name: str = "lang_pred", score: str = "score") -> DataFrame:
-    """``documents`` with the columns ``name`` and ``score``; columns of these names are replaced."""
+def with_language(documents: DataFrame, languages: Languages, name: str = "lang_pred", score: str = "score", familiar: str = "familiar") -> DataFrame:
+    """``documents`` with the columns ``name``, ``score`` and ``familiar``; columns of these names are replaced."""
     spark = documents.sparkSession
     ship_package(spark)
-    shared, rest = spark.sparkContext.broadcast(languages), documents.drop(name, score)
+    shared, rest = spark.sparkContext.broadcast(languages), documents.drop(name, score, familiar)
 
     def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
-            names, scores = shared.value.tell(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)], names=[*batch.schema.names, name, score])
+            names, scores, known = shared.value.tell(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores), pa.array(known)], names=[*batch.schema.names, name, score, familiar])
 
-    return rest.mapInArrow(told, f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in rest.schema)}, `{name}` string, `{score}` double")
+    return rest.mapInArrow(told, f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in rest.schema)}, `{name}` string, `{score}` double, `{familiar}` double")
 
 
 def identify_languages(documents: DataFrame) -> DataFrame:

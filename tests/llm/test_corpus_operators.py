@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from outpost.llm import boosting, chat, fingerprints, language, mixing, near_duplicates, packing, quality, token_files, tokens, vectors
 from outpost.session import scratch_path
 
@@ -211,6 +212,18 @@ def test_language_of_held_out_documents(spark, data_root, documents, no_document
     assert language.identify_languages(no_documents).count() == 0
 
 
+def test_documents_in_no_learned_language_are_rejected(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    draw = random.Random(10)
+    # Made-up texts of random letters, and a sentence each in Finnish and Polish.
+    strange = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz    ", k=300)) for _ in range(20)]
+    strange += ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.", "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw."]
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(strange)], documents.schema)
+    kept = [r.doc_id for r in corpus_pipeline.documents_in_a_language(spark, documents.unionByName(added), "").select("doc_id").collect()]
+    assert min(kept) >= 0 and len(kept) == documents.where(r"text RLIKE '\\p{L}'").count()
+    assert corpus_pipeline.documents_in_a_language(spark, added, "").count() == len(strange)
+
+
 def test_fingerprints(spark, data_root, no_documents):
     documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     rows = {r.doc_id: r.text or "" for r in documents.collect()}
