@@ -11,6 +11,7 @@ of them first, the one that shares most entries with others, which settles group
 each document. What a bucket still holds in different groups is mostly texts around one common passage. Those are
 compared whenever their rarest shingles leave a similarity of 0.8 possible: two such texts must share one of the
 rarest fifth of their shingles, in any fixed order of all shingles, so no pair is lost and a common passage alone makes none.
+Short texts are all compared in this way, as a sketch of few shingles changes with any of them.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SIMILARITY = 0.8
 #: A sketch entry of two texts with similarity 0.8 agrees with probability 0.8^5, so 1 of 3,000 such pairs shares none of 20.
 SMALLEST = 5
 ORDERS = 20
+#: Texts of up to so many shingles are short. A text of 20 can be similar to one of 25, so no pair with one of up to 20 is left to sketches.
+SHORT = 25
 
 _DRAWN = np.random.default_rng(5)
 _FACTORS = _DRAWN.integers(1, 2**63, ORDERS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -84,11 +87,13 @@ def _word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches):
-        digests, entries = [], []
+        digests, entries, sizes = [], [], []
         for text, own in zip(batch.column("text"), _word_hashes(batch.column("text"))):
             digests.append(hashlib.blake2b(own.tobytes() or (text.as_py() or "").encode(), digest_size=16).digest())
-            entries.append(sketch(labelled(shingles(own))).view(np.int64) if len(own) else np.zeros(0, np.int64))
-        yield pa.record_batch({"doc_id": batch.column("doc_id"), "digest": pa.array(digests, pa.binary()), "entries": pa.array(entries, pa.list_(pa.int64()))})
+            marks = labelled(shingles(own))
+            entries.append(sketch(marks).view(np.int64) if len(own) else np.zeros(0, np.int64))
+            sizes.append(len(marks))
+        yield pa.record_batch({"doc_id": batch.column("doc_id"), "digest": pa.array(digests, pa.binary()), "entries": pa.array(entries, pa.list_(pa.int64())), "size": pa.array(sizes, pa.int64())})
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -177,16 +182,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     ship_package(spark)
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    sketched = reliable_checkpoint(texts.mapInArrow(_sketches, f"doc_id {kind}, digest binary, entries array<long>"))
+    sketched = reliable_checkpoint(texts.mapInArrow(_sketches, f"doc_id {kind}, digest binary, entries array<long>, size long"))
     same = sketched.where("doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    distinct = sketched.select("doc_id", "digest", "entries").join(same, "digest").where("doc_id = first")
+    distinct = sketched.join(same, "digest").where("doc_id = first")
+    short = reliable_checkpoint(distinct.where(F.col("size").between(1, SHORT)).select("doc_id").distinct())
     entries = distinct.select("doc_id", F.posexplode("entries").alias("bucket", "entry")).distinct()
     shared = entries.groupBy("bucket", "entry").agg(F.count("*").alias("n")).where("n > 1")
     found = entries.join(shared, ["bucket", "entry"])
     members = reliable_checkpoint(found.join(found.groupBy("doc_id").agg(F.sum("n").alias("fullness")), "doc_id").drop("n"))
 
-    # Texts are moved by doc_id once; only those with a bucket in common with another are needed again.
-    texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").write.parquet(stored := scratch_path(spark, "near-duplicates"))
+    # Texts are moved by doc_id once; only short ones and those with a bucket in common with another are needed again.
+    texts.join(members.select("doc_id").unionByName(short).distinct(), "doc_id", "left_semi").write.parquet(stored := scratch_path(spark, "near-duplicates"))
     candidates = spark.read.parquet(stored)
     text_of = lambda side: candidates.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
     aligned = lambda pairs: reliable_checkpoint(pairs.join(text_of("a"), "a").join(text_of("b"), "b")
@@ -198,10 +204,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = connected(aligned(members.join(chosen, ["bucket", "entry"]).where("doc_id <> other")
                                .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()))
     # The chosen ones have met their whole buckets; a bucket in which all others are one group is done.
-    rest = members.join(chosen.withColumnRenamed("other", "doc_id"), ["bucket", "entry", "doc_id"], "left_anti") \
-        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    with_group = lambda rows: rows.join(groups.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    rest = with_group(members.join(chosen.withColumnRenamed("other", "doc_id"), ["bucket", "entry", "doc_id"], "left_anti"))
     several = rest.groupBy("bucket", "entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_ones = reliable_checkpoint(rest.join(several, ["bucket", "entry"]).select("doc_id", "component").distinct())
+    open_ones = reliable_checkpoint(rest.join(several, ["bucket", "entry"]).select("doc_id", "component").unionByName(with_group(short)).distinct())
     groups = connected(groups.toDF("a", "b").unionByName(aligned(_possible_pairs(candidates.join(open_ones, "doc_id").select("doc_id", "component", "text")))))
     named = same.join(groups, same["first"] == groups["node"], "left").select("digest", F.coalesce("component", "first").alias("class_id"))
     return sketched.select("doc_id", "digest").join(named, "digest", "left").select("doc_id", "class_id")

@@ -168,6 +168,16 @@ def test_near_duplicates_among_texts_around_one_passage(spark):
     assert {r.doc_id: r.class_id for r in got} == dict(enumerate(wanted))
 
 
+def test_near_duplicates_of_short_texts(spark):
+    texts = []
+    for i in range(40):
+        # Made-up words: a text, and it with one more word at an end.
+        words = _text(700 + i, 8 + i % 8).split()
+        texts += [" ".join(words), " ".join([*words, "more"] if i % 2 else ["more", *words])]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(80)}
+
+
 def test_vector_links_equal_all_pairs(spark):
     draw = np.random.default_rng(7)
     centres = draw.normal(size=(40, 16))
