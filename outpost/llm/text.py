@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,3 +70,58 @@ def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+#: For ``table[data]``: ASCII letters in lower case.
+LOWER = np.array([b + 32 if 65 <= b < 91 else b for b in range(256)], np.uint8)
+#: Bytes that are hashed at once.
+_AT_ONCE = 4 << 20
+
+
+def marked(characters: bytes) -> np.ndarray:
+    """For ``table[data]``: which bytes are among ``characters``."""
+    table = np.zeros(256, bool)
+    table[list(characters)] = True
+    return table
+
+
+def spans(starts: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each run of marked bytes begins and ends, and the number of its text; no run goes on into the next text."""
+    if not len(inside):
+        return (np.zeros(0, np.int64),) * 3
+    edge = np.zeros(len(inside) + 1, bool)
+    edge[starts] = True
+    begin = np.flatnonzero(inside & (edge[:-1] | ~np.append(False, inside[:-1])))
+    end = np.flatnonzero(inside & (edge[1:] | ~np.append(inside[1:], False))) + 1
+    return begin, end, np.searchsorted(starts, begin, "right") - 1
+
+
+@lru_cache(maxsize=4)
+def _drawn(seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A random value for each byte, and the powers of a random odd number and of its inverse."""
+    draw = np.random.default_rng([17, seed])
+    factor = int(draw.integers(1, 2**62)) * 2 + 1
+    powers = [np.cumprod(np.append(np.uint64(1), np.full(_AT_ONCE, f, np.uint64))) for f in (factor, pow(factor, -1, 2**64))]
+    return draw.integers(0, 2**64 - 1, 256, np.uint64), *powers
+
+
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, where spans follow one another.
+
+    Each is a polynomial in a random number, taken from running sums over all bytes. Spans of more than 4 MB are
+    hashed in parts of that length.
+    """
+    values, up, down = _drawn(seed)
+    out, i = np.zeros(len(begin), np.uint64), 0
+    while i < len(begin):
+        a, j = begin[i], int(np.searchsorted(end, begin[i] + _AT_ONCE, "right"))
+        if j <= i:
+            parts = np.arange(a, end[i], _AT_ONCE)
+            for h in (span_hashes(data, parts[k:k + 1], np.minimum(parts[k:k + 1] + _AT_ONCE, end[i]), seed)[0] for k in range(len(parts))):
+                out[i:i + 1] = mixed(out[i:i + 1] * values[1:2] + h)
+            i += 1
+            continue
+        sums = np.append(np.uint64(0), np.cumsum(values[data[a:end[j - 1]]] * up[:end[j - 1] - a]))
+        out[i:j] = (sums[end[i:j] - a] - sums[begin[i:j] - a]) * down[begin[i:j] - a]
+        i = j
+    return mixed(out)
