@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,15 +161,22 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
             raw, a, b = flat(batch.column("text"))[0].tobytes(), begin[at[first]].tolist(), end[at[first] + sizes + WINDOW - 2].tolist()
             own = text[at[first]]
             rows = batch.select(["place", "digest"]).take(pa.array(own))
+            segments = [raw[i:j] for i, j in zip(a, b)]
+            places, least = rows.column("place").to_pylist(), {}
+            for segment, place in zip(segments, places):
+                least[segment] = min(place, least.get(segment, LAST))
+            # The text goes along once for each batch, with the smallest place that has it there.
+            once = [s if least.get(s) == p and least.pop(s, None) is not None else None for s, p in zip(segments, places)]
             yield pa.record_batch({"place": rows.column("place"), "text_digest": rows.column("digest"), "start": at[first] - np.searchsorted(text, own), "windows": sizes.astype(np.int32),
-                                   "anchor": anchors[first].view(np.int64), "segment": pa.array([raw[i:j] for i, j in zip(a, b)], pa.binary())})
+                                   "anchor": anchors[first].view(np.int64), "digest": pa.array([xxhash.xxh64_intdigest(s) for s in segments], pa.uint64()).view(pa.int64()), "segment": pa.array(once, pa.binary())})
 
-    texts.mapInArrow(cut, "place long, text_digest long, start long, windows int, anchor long, segment binary") \
-        .withColumn("digest", F.xxhash64("segment")).write.parquet(stored := scratch_path(spark, "segments"))
+    texts.mapInArrow(cut, "place long, text_digest long, start long, windows int, anchor long, digest long, segment binary") \
+        .write.option("compression", "zstd").parquet(stored := scratch_path(spark, "segments"))
     segments = spark.read.parquet(stored)
     shards = max(1, segments.count() // SHARD)
-    distinct = segments.groupBy("anchor", "digest", "segment").agg(F.min("place").alias("first"))
-    judged = distinct.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard").applyInArrow(_removed, "anchor long, digest long, first long, bits long")
+    dealt = segments.where("segment IS NOT NULL").select(F.pmod("anchor", F.lit(shards)).alias("shard"), "anchor", "digest", "segment", "place").repartition("shard")
+    judged = dealt.groupBy("shard", "anchor", "digest", "segment").agg(F.min("place").alias("first")) \
+        .groupBy("shard").applyInArrow(_removed, "anchor long, digest long, first long, bits long")
     every = F.expr("shiftleft(1L, windows) - 1")
     bits = F.when(F.col("place") > F.col("first"), every).otherwise(F.col("bits"))
     return segments.drop("segment").join(judged, ["anchor", "digest"]).withColumn("bits", bits).where("bits <> 0") \
@@ -201,8 +209,19 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     ship_package(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")) \
         .withColumn("place", F.coalesce("doc_id", F.lit(LAST))).withColumn("digest", F.xxhash64("text"))
-    found = repeated_windows(texts.select("place", "digest", "text"))
-    return texts.join(found, ["place", "digest"], "left").select("doc_id", "text", "at") \
+    repeated_windows(texts.select("place", "digest", "text")).write.parquet(stored := scratch_path(documents.sparkSession, "repeats"))
+    found = documents.sparkSession.read.parquet(stored)
+    # Only texts that lose words are moved, and those few that the sieve takes for them.
+    losing = documents.sparkSession.sparkContext.broadcast(sieve(found.select(F.xxhash64("place").alias("mark"))))
+
+    def those(lose: bool) -> DataFrame:
+        def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(passes(losing.value, batch.column("mark").to_numpy().view(np.uint64)) == lose))
+        return texts.withColumn("mark", F.xxhash64("place")).mapInArrow(chosen, "doc_id long, text string, place long, digest long, mark long")
+
+    whole = those(False).select("doc_id", "text", F.lit(None).cast(found.schema["at"].dataType).alias("at"))
+    return those(True).join(found, ["place", "digest"], "left").select("doc_id", "text", "at").unionByName(whole) \
         .mapInArrow(_without, "doc_id long, n_words long, n_removed long, kept string")
 
 
