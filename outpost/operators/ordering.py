@@ -54,26 +54,33 @@ def with_order_buckets(df: DataFrame, order_column: str, buckets: int) -> DataFr
 def _split(df: DataFrame, keys: list[str], order: list[str], partitions: int | None) -> tuple[DataFrame, DataFrame]:
     """The rows with their bucket, before and after the one shuffle by (key, bucket)."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    bucketed = with_order_buckets(df, order[0], n)
+    bucketed = df if _BUCKET in df.columns else with_order_buckets(df, order[0], n)
     return bucketed, bucketed.repartition(n, *[F.col(c) for c in keys], F.col(_BUCKET))
 
 
-def prefix_sum(df: DataFrame, keys: list[str], order: list[str], value: str | Column, out: str,
-               partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the running sum of ``value`` per ``keys`` in ``order``, current row included.
+def prefix_sums(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Column],
+                partitions: int | None = None) -> DataFrame:
+    """Add a column for each of ``values``: its running sum per ``keys`` in ``order``, current row included.
 
     ``order`` must make rows of a key unique (append a tie-breaking column).
+    Rows that have their bucket from :func:`with_order_buckets` keep it.
     """
-    val = F.col(value) if isinstance(value, str) else value
-    bucketed, parted = _split(df.withColumn("_val", val), keys, order, partitions)
+    bucketed, parted = _split(df.withColumns({f"_val_{c}": v for c, v in values.items()}), keys, order, partitions)
     local_w = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = parted.withColumn("_local", F.sum("_val").over(local_w))
+    local = parted.withColumns({f"_local_{c}": F.sum(f"_val_{c}").over(local_w) for c in values})
     # Totals from the rows before the shuffle: combined on the map side, only partial sums move.
-    totals = bucketed.groupBy(*keys, _BUCKET).agg(F.sum("_val").alias("_tot"))
+    totals = bucketed.groupBy(*keys, _BUCKET).agg(*[F.sum(f"_val_{c}").alias(f"_tot_{c}") for c in values])
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, _BUCKET, F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
+    offsets = totals.select(*keys, _BUCKET, *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in values])
     joined = local.join(offsets, [*keys, _BUCKET], "inner")
-    return joined.withColumn(out, F.col("_local") + F.col("_off")).drop("_val", "_local", "_off", _BUCKET)
+    return joined.withColumns({c: F.col(f"_local_{c}") + F.col(f"_off_{c}") for c in values}) \
+        .drop(*[f"_{part}_{c}" for part in ("val", "local", "off") for c in values], *([] if _BUCKET in df.columns else [_BUCKET]))
+
+
+def prefix_sum(df: DataFrame, keys: list[str], order: list[str], value: str | Column, out: str,
+               partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the running sum of one ``value`` (see :func:`prefix_sums`)."""
+    return prefix_sums(df, keys, order, {out: F.col(value) if isinstance(value, str) else value}, partitions)
 
 
 def sequence_number(df: DataFrame, keys: list[str], order: list[str], out: str,

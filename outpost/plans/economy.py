@@ -115,73 +115,72 @@ FROM first f LEFT JOIN txt t USING (idempotency_key) WHERE f.operation = 'spend'
 
 # ------------------------------------------------------------------ refunds
 
-def reconcile_refunds(tx: DataFrame) -> DataFrame:
-    """Label refunds (refunded, already_refunded, nothing_to_refund, refund_mismatch) and late spends.
+def _amounts_by_resource(col: str) -> F.Column:
+    """Amounts summed per resource, in the order of the resources."""
+    entries = F.coalesce(F.col(col), F.array())
+    names = F.array_sort(F.array_distinct(F.transform(entries, lambda a: a["resource_type"])))
+    return F.transform(names, lambda n: F.struct(
+        n.alias("r"),
+        F.aggregate(F.filter(entries, lambda a: a["resource_type"].eqNullSafe(n)), F.lit(0).cast("bigint"),
+                    lambda acc, a: acc + F.coalesce(a["amount"], F.lit(0)).cast("bigint")).alias("q")))
+
 
-    A refund relates to a spend when its ``compensates`` names the spend's key
-    and both belong to the same player. Among the refunds of one spend only
-    the first (by created_at, then seq) can refund it. A spend created after
-    one of its refunds is labelled 'spend_cancelled'.
+def reconcile_refunds(tx: DataFrame) -> DataFrame:
+    """Label refunds (refunded, already_refunded, nothing_to_refund, refund_mismatch) and cancelled spends.
+
+    Earlier and later go by created_at, then seq. A refund of any player that
+    comes before the spend it names cancels that spend. A refund without a
+    named key is granted. One that names a key not seen so far, or that of a
+    cancelled spend, finds nothing; it mismatches if the named request isn't a
+    spend of the same player over the same amounts. Of the refunds that
+    match a spend, the first is granted.
     """
-    kept = first_requests(tx)
-    spends = kept.where(F.col("operation") == F.lit("spend")).select(
-        F.col("idempotency_key").alias("spend_key"), F.col("player_id").alias("spend_player"),
-        F.col("created_at").alias("spend_at"), F.col("amounts").alias("spend_amounts"))
-    refunds = kept.where(F.col("operation") == F.lit("refund")).select(
-        "idempotency_key", "operation", "compensates", "player_id", "created_at", "seq", "amounts")
-    matched = refunds.join(spends, (refunds["compensates"] == spends["spend_key"]) &
-                           (refunds["player_id"] == spends["spend_player"]), "left")
-    first_refund = matched.where(F.col("spend_key").isNotNull()).groupBy("compensates").agg(
-        F.min_by("idempotency_key", F.struct(*ORDER)).alias("first_refund"))
-    labelled = matched.join(first_refund, "compensates", "left")
-
-    def summed(col: str) -> F.Column:
-        entries = F.coalesce(F.col(col), F.array())
-        names = F.array_sort(F.array_distinct(F.transform(entries, lambda a: a["resource_type"])))
-        return F.transform(names, lambda n: F.struct(
-            n.alias("r"),
-            F.aggregate(F.filter(entries, lambda a: a["resource_type"].eqNullSafe(n)), F.lit(0).cast("bigint"),
-                        lambda acc, a: acc + F.coalesce(a["amount"], F.lit(0)).cast("bigint")).alias("q")))
-
-    label = (F.when(F.col("spend_key").isNull(), F.lit("nothing_to_refund"))
-             .when(F.col("idempotency_key") != F.col("first_refund"), F.lit("already_refunded"))
-             .when(summed("amounts") != summed("spend_amounts"), F.lit("refund_mismatch"))
-             .otherwise(F.lit("refunded")))
-    refund_rows = labelled.select("idempotency_key", "operation", "compensates", label.alias("label"))
-    late = matched.where(F.col("spend_at") > F.col("created_at")).select(
-        F.col("spend_key").alias("idempotency_key")).distinct()
-    late_rows = late.join(kept.select("idempotency_key", "operation", "compensates"), "idempotency_key", "inner") \
+    kept = first_requests(tx).withColumn("at", F.struct(*ORDER))
+    refunds = kept.where(F.col("operation") == F.lit("refund"))
+    earliest = refunds.where(F.col("compensates").isNotNull()).groupBy("compensates").agg(F.min("at").alias("refund_at"))
+    named = kept.join(earliest.withColumnRenamed("compensates", "idempotency_key"), "idempotency_key")
+    is_spend = F.col("operation") == F.lit("spend")
+    targets = named.select(F.col("idempotency_key").alias("compensates"), F.col("operation").alias("named_operation"), "refund_at",
+                           F.col("player_id").alias("named_player"), F.col("at").alias("named_at"), F.col("amounts").alias("named_amounts"),
+                           (is_spend & (F.col("refund_at") < F.col("at"))).alias("cancelled"))
+    matched = refunds.join(targets, "compensates", "left")
+    nothing = F.col("named_at").isNull() | (F.col("named_at") >= F.col("at")) | F.col("cancelled")
+    same = (F.col("named_operation") == F.lit("spend")) & F.col("named_player").eqNullSafe(F.col("player_id")) \
+        & (_amounts_by_resource("amounts") == _amounts_by_resource("named_amounts"))
+    judged = matched.select("idempotency_key", "operation", "compensates", "at",
+                            F.when(F.col("compensates").isNull(), F.lit("refunded"))
+                            .when(nothing, F.lit("nothing_to_refund"))
+                            .when(~same, F.lit("refund_mismatch")).alias("label"))
+    granted = judged.where(F.col("label").isNull()).groupBy("compensates").agg(F.min("at").alias("granted_at"))
+    label = F.coalesce("label", F.when(F.col("at") == F.col("granted_at"), F.lit("refunded")).otherwise(F.lit("already_refunded")))
+    cancelled = named.where(is_spend & (F.col("refund_at") < F.col("at"))) \
         .select("idempotency_key", "operation", "compensates", F.lit("spend_cancelled").alias("label"))
-    return refund_rows.unionByName(late_rows)
+    return judged.join(granted, "compensates", "left").select("idempotency_key", "operation", "compensates", label.alias("label")) \
+        .unionByName(cancelled)
 
 
 RECONCILE_REFUNDS_SQL = f"""
 WITH {_FIRST_SQL},
-sp AS (SELECT idempotency_key AS spend_key, player_id AS sp_player, created_at AS spend_at, amounts AS sp_amounts
-       FROM first WHERE operation = 'spend'),
 rf AS (SELECT * FROM first WHERE operation = 'refund'),
-m AS (SELECT rf.*, sp.* FROM rf LEFT JOIN sp ON rf.compensates = sp.spend_key AND rf.player_id = sp.sp_player),
-rk AS (SELECT idempotency_key,
-              row_number() OVER (PARTITION BY compensates ORDER BY created_at, seq) AS k FROM m
-       WHERE spend_key IS NOT NULL),
-norm_r AS (SELECT idempotency_key, list_sort(list(struct_pack(r := a.resource_type, q := a.amount))) AS s FROM (
-             SELECT idempotency_key, a.resource_type, sum(a.amount) AS amount FROM (
-               SELECT idempotency_key, unnest(amounts) AS a FROM rf) GROUP BY 1, 2) a GROUP BY 1),
-norm_s AS (SELECT idempotency_key, list_sort(list(struct_pack(r := a.resource_type, q := a.amount))) AS s FROM (
-             SELECT idempotency_key, a.resource_type, sum(a.amount) AS amount FROM (
-               SELECT idempotency_key, unnest(amounts) AS a FROM first WHERE operation = 'spend') GROUP BY 1, 2) a
-           GROUP BY 1)
-SELECT m.idempotency_key, m.operation, m.compensates,
-       CASE WHEN m.spend_key IS NULL THEN 'nothing_to_refund'
-            WHEN rk.k > 1 THEN 'already_refunded'
-            WHEN coalesce(nr.s, []) IS DISTINCT FROM coalesce(ns.s, []) THEN 'refund_mismatch'
-            ELSE 'refunded' END AS label
-FROM m LEFT JOIN rk USING (idempotency_key)
-LEFT JOIN norm_r nr ON nr.idempotency_key = m.idempotency_key
-LEFT JOIN norm_s ns ON ns.idempotency_key = m.spend_key
+cancelled AS (SELECT s.* FROM first s WHERE s.operation = 'spend' AND EXISTS (
+    SELECT 1 FROM rf WHERE rf.compensates = s.idempotency_key AND (rf.created_at, rf.seq) < (s.created_at, s.seq))),
+totals AS (SELECT idempotency_key, list_sort(list(struct_pack(r := r, q := q))) AS s FROM (
+             SELECT idempotency_key, a.resource_type AS r, sum(a.amount) AS q
+             FROM (SELECT idempotency_key, unnest(amounts) AS a FROM first) GROUP BY 1, 2) GROUP BY 1),
+judged AS (
+  SELECT r.idempotency_key, r.operation, r.compensates, r.created_at, r.seq,
+         CASE WHEN r.compensates IS NULL THEN 'refunded'
+              WHEN t.idempotency_key IS NULL OR t.idempotency_key IN (SELECT idempotency_key FROM cancelled) THEN 'nothing_to_refund'
+              WHEN t.operation <> 'spend' OR t.player_id <> r.player_id OR coalesce(a.s, []) <> coalesce(b.s, []) THEN 'refund_mismatch'
+         END AS label
+  FROM rf r LEFT JOIN first t ON t.idempotency_key = r.compensates AND (t.created_at, t.seq) < (r.created_at, r.seq)
+  LEFT JOIN totals a ON a.idempotency_key = r.idempotency_key LEFT JOIN totals b ON b.idempotency_key = t.idempotency_key)
+SELECT idempotency_key, operation, compensates,
+       coalesce(label, CASE WHEN row_number() OVER (PARTITION BY compensates, label ORDER BY created_at, seq) = 1
+                            THEN 'refunded' ELSE 'already_refunded' END) AS label
+FROM judged
 UNION ALL
-SELECT DISTINCT f.idempotency_key, f.operation, f.compensates, 'spend_cancelled'
-FROM m JOIN first f ON f.idempotency_key = m.spend_key WHERE m.spend_at > m.created_at
+SELECT idempotency_key, operation, compensates, 'spend_cancelled' FROM cancelled
 """
 
 

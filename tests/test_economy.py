@@ -25,6 +25,71 @@ def test_set_based_ledger_jobs(spark, root):
     assert_same(X.node_depletion(tx), root, X.NODE_DEPLETION_SQL)
 
 
+def _labels(rows) -> dict:
+    """Refunds and cancelled spends labelled one request at a time."""
+    order = lambda r: (r["created_at"], r["seq"])
+    first: dict = {}
+    for r in sorted(rows, key=order):
+        first.setdefault(r["idempotency_key"], r)
+    seen, named, refunded, out = {}, set(), set(), {}
+
+    def amounts(r) -> dict:
+        total: dict = {}
+        for a in r["amounts"] or []:
+            total[a["resource_type"]] = total.get(a["resource_type"], 0) + (a["amount"] or 0)
+        return total
+
+    for key, r in first.items():
+        if r["operation"] == "spend" and key in named:
+            out[key] = "spend_cancelled"
+        elif r["operation"] == "refund":
+            c = r["compensates"]
+            target = seen.get(c)
+            if c is None:
+                out[key] = "refunded"
+            elif target is None or out.get(c) == "spend_cancelled":
+                out[key] = "nothing_to_refund"
+            elif target["operation"] != "spend" or target["player_id"] != r["player_id"] or amounts(target) != amounts(r):
+                out[key] = "refund_mismatch"
+            else:
+                out[key] = "already_refunded" if c in refunded else "refunded"
+                refunded.add(c)
+            named.add(c)
+        seen[key] = r
+    return out
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
+def test_refund_labels_equal_a_request_by_request_replay(spark, data_root, tables):
+    tx = read_table(spark, f"{data_root}/{tables}", "resource_transactions")
+    got = X.reconcile_refunds(tx).collect()
+    assert {r["idempotency_key"]: r["label"] for r in got} == _labels([r.asDict() for r in tx.collect()])
+    assert len(got) == len({r["idempotency_key"] for r in got})
+
+
+def test_refunds_worked_example(spark):
+    t = _dt.datetime(2026, 11, 20)
+    wood = lambda n: [("wood", n)]
+    rows = [
+        ("free", "p", "refund", wood(1), None),
+        ("early", "q", "refund", wood(5), "s1"),
+        ("s1", "p", "spend", wood(5), None),
+        ("late", "p", "refund", wood(5), "s1"),
+        ("s2", "p", "spend", wood(4), None),
+        ("other", "q", "refund", wood(4), "s2"),
+        ("wrong", "p", "refund", wood(3), "s2"),
+        ("right", "p", "refund", wood(4), "s2"),
+        ("again", "p", "refund", wood(4), "s2"),
+        ("g1", "p", "gather", wood(4), None),
+        ("gathered", "p", "refund", wood(4), "g1"),
+    ]
+    df = spark.createDataFrame([(i, key, player, op, None, amounts, names, None, t) for i, (key, player, op, amounts, names) in enumerate(rows)],
+                               SCHEMAS["resource_transactions"])
+    assert {r["idempotency_key"]: r["label"] for r in X.reconcile_refunds(df).collect()} == {
+        "free": "refunded", "early": "nothing_to_refund", "s1": "spend_cancelled", "late": "nothing_to_refund",
+        "other": "refund_mismatch", "wrong": "refund_mismatch", "right": "refunded", "again": "already_refunded", "gathered": "refund_mismatch"}
+
+
 def test_player_activity_daily(spark, root):
     out = X.player_activity_daily(read_table(spark, root, "players"), read_table(spark, root, "player_actions"),
                                   read_table(spark, root, "resource_transactions"),
