@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outpost.operators import series as S
-from outpost.session import reliable_checkpoint
 from outpost.operators.retention import METRIC_RETENTION, expire_rows, newest
-from outpost.sources.store import TableStore
+from outpost.plans.metric_store import HOUR, TABLE, drop_expired, with_hour
+from outpost.session import reliable_checkpoint
+from outpost.sources.store import GRACE, TableStore
 from outpost.sources.tables import read_table
 
 RETENTION = METRIC_RETENTION
+#: Services that the dashboard shows together, each group with its requests, latency and errors.
+SERVICE_GROUPS = {"play": ["players", "exams"], "build": ["bases", "crafting"], "combat": ["hordes", "ledger"]}
 
 
 class SeriesViews:
@@ -215,19 +218,17 @@ def expire_samples(samples: DataFrame, as_of: _dt.datetime, retention: _dt.timed
     return expire_rows(samples, "ts", retention, as_of)
 
 
-def expire_samples_job(spark: SparkSession, root: str, store_root: str) -> DataFrame:
-    """Apply retention to the stored samples table and return the rows kept.
+def expire_samples_job(spark: SparkSession, root: str, store_root: str, grace: _dt.timedelta = GRACE) -> DataFrame:
+    """Store the samples, drop those that have expired from the stored table, and return it.
 
-    ``as_of`` is the newest sample time. The kept rows are published as the
-    next version of ``samples`` in the store; older versions are left for the
-    operator to prune.
+    ``as_of`` is the newest sample time. Files of dropped samples are deleted ``grace`` after their replacement.
     """
     samples = read_table(spark, root, "samples")
-    as_of = newest(samples, "ts")
-    kept = expire_samples(samples, as_of)
     store = TableStore(spark, store_root)
-    store.publish("samples", kept)
-    return store.read("samples")
+    store.publish(TABLE, with_hour(samples), [HOUR], cluster_by=["metric", "job", "instance"])
+    if (as_of := newest(samples, "ts")) is not None:
+        drop_expired(store, as_of - RETENTION, grace)
+    return store.read(TABLE).select(*samples.columns)
 
 
 # ------------------------------------------------------------------ the whole dashboard
@@ -256,21 +257,19 @@ def service_dashboard(samples: DataFrame) -> DataFrame:
     def gauge_panel(name: str, metric: str) -> DataFrame:
         return panel(name, views.gauge(metric), ["job", "instance"])
 
+    threads = [views.gauge(f"threads_{state}").select("t", F.lit(state).alias("state"), "job", "instance", "value") for state in ("active", "peak")]
+    p95, requests = latency_p95_by(samples, ["job"], views=views), request_rate_by_instance(samples, views)
+    errors, errors_by_code = error_rate_5xx_per_job(samples, views), error_rate_5xx_by_job(samples, views)
     replicas = replicas_up(samples, views)
     p = [
         panel("request_rate_total", request_rate_total(samples, views), []),
         panel("reroutes_5m", reroutes_5m(samples, views), []),
         panel("open_breakers", open_breakers(samples, views), []),
-        gauge_panel("threads_active", "threads_active"),
-        gauge_panel("threads_peak", "threads_peak"),
+        panel("threads", threads[0].unionByName(threads[1]), ["state", "job", "instance"]),
         panel("delivery_rate_by_service", delivery_rate_by_service(samples, views), ["job", "outcome"]),
-        panel("latency_p95_by_service", latency_p95_by(samples, ["job"], views=views), ["job"]),
+        panel("latency_p95_by_service", p95, ["job"]),
         gauge_panel("requests_in_flight", "requests_in_flight"),
         gauge_panel("queue_depth", "queue_depth"),
-        panel("request_rate_by_instance", request_rate_by_instance(samples, views), ["job", "instance"]),
-        panel("latency_p95_by_job", latency_p95_by(samples, ["job", "instance"], views=views), ["job", "instance"]),
-        panel("error_rate_5xx_by_job", error_rate_5xx_per_job(samples, views), ["job"]),
-        panel("error_rate_5xx_by_job_code", error_rate_5xx_by_job(samples, views), ["job", "code"]),
         panel("breaker_state", views.gauge("breaker_open").select(
             "t", "job", "instance", S.label_value("target").alias("target"), "value"),
             ["job", "instance", "target"]),
@@ -281,6 +280,14 @@ def service_dashboard(samples: DataFrame) -> DataFrame:
         panel("replicas_up", replicas.where(F.col("panel") == "up"), ["job"]),
         panel("replicas_db_reachable", replicas.where(F.col("panel") == "db"), ["job"]),
     ]
+    for group, jobs in SERVICE_GROUPS.items():
+        own = F.col("job").isin(*jobs)
+        p += [
+            panel(f"request_rate_{group}", requests.where(own), ["job", "instance"]),
+            panel(f"latency_p95_{group}", p95.where(own), ["job"]),
+            panel(f"error_rate_5xx_{group}", errors_by_code.where(own), ["job", "code"]) if group == "combat" else
+            panel(f"error_rate_5xx_{group}", errors.where(own), ["job"]),
+        ]
     out = p[0]
     for part in p[1:]:
         out = out.unionByName(part)
@@ -456,4 +463,4 @@ service_dashboard_from_extracts = _panel_job(service_dashboard)
 def expire_samples_from_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Retention over the samples extract, published into a fresh store under the checkpoint root."""
     from outpost.session import scratch_path
-    return expire_samples_job(spark, root, scratch_path(spark, "metrics"))
+    return expire_samples_job(spark, root, scratch_path(spark, "metrics"), _dt.timedelta(0))

@@ -1,9 +1,9 @@
 """Whole-warehouse refresh with per-table isolation, and the run audit.
 
-A refresh reads every extract, builds each code-backed table, checks it and
-upserts it. Each table has its own error handler around its actions, so one
-failing source or one rejected table is recorded and skipped while the
-others load. The audit table ``etl_runs`` gets a 'running' row when a run
+A refresh builds each table, checks it and upserts it. Tables load side by
+side, each in its own thread and scheduler pool and with its own error
+handler, so a failing source, a rejected table or a slow one is recorded and
+neither stops nor delays the others. The audit table ``etl_runs`` gets a 'running' row when a run
 starts and the final 'ok' or 'partial' row when it ends, with the rows
 submitted per table (after any explosion, not rows changed) and the errors.
 """
@@ -11,7 +11,10 @@ submitted per table (after any explosion, not rows changed) and the errors.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +27,9 @@ from outpost.sources.store import TableStore
 REFRESH_TABLES = ["dim_player", "fact_game_session", "fact_player_action", "dim_exam", "fact_exam_attempt",
                   "fact_resource_transaction"]
 
+#: Tables that load at the same time.
+AT_ONCE = 5
+
 ERROR = T.StructType([T.StructField("source", T.StringType()), T.StructField("table", T.StringType()),
                       T.StructField("error", T.StringType())])
 ETL_RUNS = T.StructType([
@@ -58,28 +64,44 @@ def next_run_id(store: TableStore) -> int:
     return (top or 0) + 1
 
 
+def load_checked(store: TableStore, table: str, build: Callable[[], DataFrame], started: _dt.datetime) -> int:
+    """Build, check and upsert one table; return the number of rows, or raise if a row breaks the table's rules."""
+    store.spark.sparkContext.setLocalProperty("spark.scheduler.pool", table)
+    spec = W.SPECS[table]
+    # The check, the search for touched partitions and the write all use the built rows.
+    rows = build().persist()
+    try:
+        problems, n = check_and_count(rows, spec)
+        if problems:
+            raise W.RejectedTable("; ".join(problems))
+        upsert(store, table, W.with_partition(rows, spec), list(spec.keys), loaded_at=started,
+               partition_by=list(spec.partition_by) or None, known_rows=n, keys_unique=True)
+        return n
+    finally:
+        rows.unpersist()
+
+
 def refresh_warehouse(spark: SparkSession, root: str, warehouse: str, tables: list[str] | None = None,
-                      now=None) -> DataFrame:
-    """Run one refresh of ``tables`` from the extracts under ``root``; return ``etl_runs``."""
+                      now=None, others: dict[str, Callable[[], DataFrame]] | None = None) -> DataFrame:
+    """Run one refresh of ``tables`` from the extracts under ``root``; return ``etl_runs``.
+
+    ``others`` adds tables whose sources aren't extracts: for each, a function that returns its built rows.
+    """
     clock = now or (lambda: _dt.datetime.now(_dt.timezone.utc))
     store = TableStore(spark, warehouse)
     run_id = next_run_id(store)
     started = clock()
     run_audit(store, _audit_row(spark, run_id, started, None, "running", {}, []))
+    builds = {table: lambda table=table: W.BUILDERS[table](W.read_sources(spark, root, table)) for table in tables or REFRESH_TABLES} | (others or {})
     rows_loaded: dict[str, int] = {}
     errors: list[tuple[str, str, str]] = []
-    for table in tables or REFRESH_TABLES:
-        try:
-            rows = W.BUILDERS[table](W.read_sources(spark, root, table))
-            problems, n = check_and_count(rows, W.SPECS[table])
-            if problems:
-                raise W.RejectedTable("; ".join(problems))
-            spec = W.SPECS[table]
-            upsert(store, table, rows, list(spec.keys), loaded_at=started,
-                   partition_by=list(spec.partition_by) or None, known_rows=n, keys_unique=True)
-            rows_loaded[table] = n
-        except Exception as exc:  # one table's failure is recorded and the run goes on
-            errors.append((SOURCE_OF.get(table, table), table, f"{type(exc).__name__}: {exc}"))
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        loads = {table: pool.submit(inheritable_thread_target(spark)(load_checked), store, table, build, started) for table, build in builds.items()}
+    for table, load in loads.items():
+        if (problem := load.exception()) is None:
+            rows_loaded[table] = load.result()
+        else:
+            errors.append((SOURCE_OF.get(table, table), table, f"{type(problem).__name__}: {problem}"))
     status = "ok" if not errors else "partial"
     run_audit(store, _audit_row(spark, run_id, started, clock(), status, rows_loaded, errors))
     return store.read("etl_runs")

@@ -23,6 +23,9 @@ from outpost.sources.tables import read_table
 CALENDAR_START = _dt.date(2025, 1, 1)
 CALENDAR_END = _dt.date(2030, 12, 31)
 
+#: Partition of tables whose rows go back many years, where a partition for each day would be too small.
+MONTH = "month_key"
+
 SPECS: dict[str, TableSpec] = {
     "dim_player": TableSpec("dim_player", ("player_id",), ("username", "xp", "level")),
     "dim_exam": TableSpec("dim_exam", ("exam_id",), ("course_name", "course_category", "passing_threshold")),
@@ -43,7 +46,7 @@ SPECS: dict[str, TableSpec] = {
                                        ("snapshot_date_key", "player_id", "resource_type_id"), ("quantity",),
                                        (), ("snapshot_date_key",)),
     "fact_trade": TableSpec("fact_trade", ("trade_id",), ("date_key",), ("items_offered", "items_requested"),
-                            ("date_key",)),
+                            (MONTH,)),
     "fact_craft": TableSpec("fact_craft", ("craft_id",), ("date_key", "player_id"), (), ("date_key",)),
     "fact_base_snapshot": TableSpec("fact_base_snapshot", ("snapshot_date_key", "player_id"), (),
                                     ("rooms_claimed", "barricade_levels", "facility_levels", "decorations",
@@ -260,6 +263,11 @@ class RejectedTable(Exception):
     """Raised when a table breaks its rules; the load publishes nothing."""
 
 
+def with_partition(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """``rows`` with the month that they are stored under, if the table is stored by month."""
+    return rows.withColumn(MONTH, F.floor(F.col("date_key") / 100).cast("int")) if MONTH in spec.partition_by else rows
+
+
 def load_table(store: TableStore, table: str, rows: DataFrame, *, order: list[str] | None = None,
                loaded_at: _dt.datetime | None = None, check: bool = True) -> DataFrame:
     """Check ``rows`` against the table's rules, upsert them and return the published table."""
@@ -269,7 +277,7 @@ def load_table(store: TableStore, table: str, rows: DataFrame, *, order: list[st
         errors, known = check_and_count(rows, spec)
         if errors:
             raise RejectedTable("; ".join(errors))
-    upsert(store, table, rows, list(spec.keys), order=order, loaded_at=loaded_at,
+    upsert(store, table, with_partition(rows, spec), list(spec.keys), order=order, loaded_at=loaded_at,
            partition_by=list(spec.partition_by) or None, known_rows=known, keys_unique=check)
     return published(store, table, rows.columns)
 

@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Jobs that run at once share the executors evenly.
+    "spark.scheduler.mode": "FAIR",
 }
 
 

@@ -11,9 +11,9 @@ Readers take, for every partition, the newest logged version that wrote it:
 the choice is a predicate on partition values only (a literal map from
 partition to version), so Spark prunes the stale files when it lists the
 table. A load that failed or was interrupted is never logged and stays
-invisible; its version number is unique, so it blocks nothing. Nothing is
-ever deleted; pruning superseded versions is an operator's decision. Each
-table has a single writer.
+invisible; its version number is unique, so it blocks nothing. Each table has
+a single writer. Superseded versions stay on disk until that writer removes
+those that it wrote itself; older ones are an operator's decision.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "version"
+GRACE = _dt.timedelta(minutes=10)
 _LOG_SCHEMA = "version long, partition_column string, partitions array<string>, committed_at timestamp"
 
 
@@ -38,6 +39,9 @@ class TableStore:
         # Commit logs already read by this store; it appends its own commits to them
         # (each table has a single writer, so nothing else changes them meanwhile).
         self._logs: dict[str, list] = {}
+        # Folders that this store has written, by table and partition, and since when they are superseded.
+        self._written: dict[str, dict[str | None, str]] = {}
+        self._superseded: dict[str, list[tuple[float, str]]] = {}
 
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -119,4 +123,29 @@ class TableStore:
         record = self.spark.createDataFrame([entry], _LOG_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.commits_dir(table))
         self._logs[table] = [*log, record.first()]
+        self._note_written(table, column, written, version)
         return version
+
+    def _note_written(self, table: str, column: str | None, partitions: list[str] | None, version: int) -> None:
+        current = self._written.setdefault(table, {})
+        for value in partitions if column else [None]:
+            if value in current:
+                self._superseded.setdefault(table, []).append((time.monotonic(), current[value]))
+            folder = f"{column}={value}/" if column else ""
+            current[value] = f"{self.data_dir(table)}/{folder}{VERSION}={version}"
+
+    def remove_superseded(self, table: str, grace: _dt.timedelta = GRACE) -> int:
+        """Delete the files of partitions of ``table`` that this store wrote and has replaced since; return how many folders.
+
+        A version is kept for ``grace`` after its replacement, for readers that have begun on it. Partitions whose
+        values have special characters in their folder names stay.
+        """
+        before = time.monotonic() - grace.total_seconds()
+        waiting = self._superseded.get(table, [])
+        self._superseded[table] = [x for x in waiting if x[0] > before]
+        removed, hadoop = 0, self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        for since, folder in waiting:
+            if since <= before:
+                path = hadoop.Path(folder)
+                removed += path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return removed

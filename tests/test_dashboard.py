@@ -9,8 +9,16 @@ from conftest import assert_same
 
 from outpost.operators import series as S
 from outpost.plans import dashboard as D
+from outpost.plans.metric_store import KEY, STORED_SAMPLES_SQL, MetricStore
 from outpost.sources.tables import SCHEMAS, read_table
 
+DASHBOARD = {
+    "request_rate_total", "reroutes_5m", "open_breakers", "threads", "delivery_rate_by_service", "latency_p95_by_service",
+    "requests_in_flight", "queue_depth", "breaker_state", "event_rates_by_topic", "saga_compensations_5m", "breaker_state_by_target",
+    "ledger_operation_rate", "replicas_up", "replicas_db_reachable",
+    *(f"{what}_{group}" for group in ("play", "build", "combat") for what in ("request_rate", "latency_p95", "error_rate_5xx")),
+}
+
 
 @pytest.fixture(params=["small", "odd"])
 def root(request):
@@ -84,10 +92,45 @@ def test_panels_match_sql(spark, root, fn, sql):
 def test_service_dashboard_has_every_panel(spark, small):
     df = D.service_dashboard(read_table(spark, small, "samples"))
     panels = {r[0] for r in df.select("panel").distinct().collect()}
-    assert len(panels) >= 18
+    assert panels <= DASHBOARD and len(DASHBOARD) == 24
+    assert panels >= {"latency_p95_play", "latency_p95_build", "latency_p95_combat", "request_rate_build", "threads"}
+    # One 95th percentile for each job and time, over all its instances.
+    p95 = df.where("panel = 'latency_p95_play'")
+    assert p95.count() == p95.select("t", "labels.job").distinct().count() and set(p95.first().labels) == {"job"}
     assert df.columns == ["panel", "t", "labels", "value"]
 
 
 def test_expire_samples(spark, root, tmp_path):
-    kept = D.expire_samples_job(spark, root, str(tmp_path / "store"))
+    kept = D.expire_samples_job(spark, root, str(tmp_path / "store"), _dt.timedelta(0))
     assert_same(kept, root, D.EXPIRE_SAMPLES_SQL)
+    # No file of an expired sample is left.
+    stored = spark.read.parquet(str(tmp_path / "store" / "samples" / "data"))
+    assert stored.count() == kept.count()
+
+
+def _batches(spark, root: str) -> list:
+    """The samples in five batches by time, each with some rows of the one before and of the first again."""
+    samples = read_table(spark, root, "samples").orderBy("ts").collect()
+    step = len(samples) // 5 + 1
+    parts = [samples[max(i - 50, 0):i + step] + samples[i % 7:i:97] for i in range(0, len(samples), step)]
+    return [spark.createDataFrame(part, SCHEMAS["samples"]) for part in parts]
+
+
+def test_metric_store_keeps_each_sample_once_and_frees_the_disk(spark, root, tmp_path):
+    store, files = str(tmp_path / "store"), tmp_path / "store" / "samples" / "data"
+    metrics = MetricStore(spark, store, grace=_dt.timedelta(0))
+    *most, last = _batches(spark, root)
+    for batch in most:
+        metrics.add(batch)
+        rows = spark.read.parquet(str(files))
+        newest, oldest = rows.agg({"ts": "max"}).first()[0], rows.agg({"ts": "min"}).first()[0]
+        assert newest - oldest < _dt.timedelta(days=2, hours=1) and rows.count() == rows.dropDuplicates(KEY).count()
+    # A stop: another process goes on, and begins with the batch that may have been stored already.
+    metrics = MetricStore(spark, store, grace=_dt.timedelta(0))
+    metrics.add(most[-1])
+    metrics.add(last)
+    assert_same(metrics.read().drop("value"), root, STORED_SAMPLES_SQL)
+    assert metrics.read().count() == metrics.read().intersect(read_table(spark, root, "samples").select(*KEY, "value")).count()
+    before = metrics.read().count()
+    metrics.add(last.limit(0))
+    assert metrics.read().count() == before
