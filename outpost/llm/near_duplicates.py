@@ -1,16 +1,16 @@
 """Groups of documents that are copies of each other but for small edits.
 
-Texts are compared as sequences of five-word shingles in lower case. A sketch of a document holds, for each of
-several random orders, its five smallest shingles in the order in which the text has them (order MinHash);
-repeated shingles are told apart by their occurrence. Unlike sets of shingles, such sketches agree seldom if the
-same passages come in another order. Documents that share a sketch entry are candidates; a banded alignment of
-both shingle sequences decides.
+A sketch of a document holds, for each of several random orders of its five-word shingles, the three smallest ones in the order in
+which the text has them (order MinHash); repeated shingles are told apart by their occurrence. Unlike sets of shingles,
+such sketches agree seldom if the same passages come in another order. Documents that share a sketch entry are candidates; a
+banded alignment of the words of both decides, so each edit counts for the words that it changes and not for all
+shingles around them.
 
 Texts with the same words are one node from the start. Within a bucket of candidates all are compared with one
 of them first, the one that shares most entries with others, which settles groups of copies at a few comparisons for
 each document. What a bucket still holds in different groups is mostly texts around one common passage. Those are
-compared whenever their rarest shingles leave a similarity of 0.8 possible: two such texts must share one of the
-rarest fifth of their shingles, in any fixed order of all shingles, so no pair is lost and a common passage alone makes none.
+compared whenever their rarest shingles leave it possible that they have seven tenths of all their shingles in common: two such texts
+must share one of the rarest three tenths of their shingles, in any fixed order of all, so no such pair is lost and a common passage alone makes none.
 Short texts are all compared in this way, as a sketch of few shingles changes with any of them.
 """
 
@@ -22,21 +22,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outpost.llm.components import connected
-from outpost.llm.text import by_bytes, mixed, words
+from outpost.llm.text import by_bytes, mixed, words_of_any_script
 from outpost.session import reliable_checkpoint, scratch_path, ship_package
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: A sketch entry of two texts with similarity 0.8 agrees with probability 0.8^5, so 1 of 3,000 such pairs shares none of 20.
-SMALLEST = 5
+#: Texts with 95 of 100 words in common have about 0.6 of their shingles in common. A sketch entry of them agrees with probability 0.6^3,
+#: so 1 of 130 such pairs shares none of 20.
+SMALLEST = 3
 ORDERS = 20
-#: Texts of up to so many shingles are short. A text of 20 can be similar to one of 25, so no pair with one of up to 20 is left to sketches.
+#: Texts of up to so many shingles are short: they are all compared by their rarest shingles.
 SHORT = 25
+#: The share of common shingles from which that comparison misses no pair.
+SHARED = 0.7
 
 _DRAWN = np.random.default_rng(5)
 _FACTORS = _DRAWN.integers(1, 2**63, ORDERS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -78,11 +80,8 @@ def sketch(marks: np.ndarray) -> np.ndarray:
 
 
 def _word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
-    distinct, codes, at = words(texts)
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w) if w else 0 for w in distinct), np.uint64, len(distinct))[codes]
-    for a, b in zip(at[:-1], at[1:]):
-        own = hashes[a:b]
-        yield own[own != 0]
+    hashes, at = words_of_any_script(texts)
+    return (hashes[a:b] for a, b in zip(at[:-1], at[1:]))
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +96,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """The shingles that an alignment of both sequences matches, over all of both; 0.0 if that is below ``least``.
+    """The words that an alignment of both sequences matches, over all of both; 0.0 if that is below ``least``.
 
     The longest common subsequence within the band that holds every alignment of the wanted similarity,
     a row at a time as one long integer.
@@ -135,7 +134,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(by_bytes(batches, "text_a"), "text_b"):
-        a, b = ([shingles(x) for x in _word_hashes(batch.column(c))] for c in ("text_a", "text_b"))
+        a, b = (_word_hashes(batch.column(c)) for c in ("text_a", "text_b"))
         linked = [similarity(x, y) > 0 for x, y in zip(a, b)]
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
@@ -152,18 +151,19 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _possible_pairs(texts: DataFrame) -> DataFrame:
     """Pairs a, b of ``texts`` (doc_id, component, text) from different components that may be similar.
 
-    Shingles are ordered from rare to common. If two texts are similar, as many shingles as that takes follow the
-    first one that they share, itself included, in both of them.
+    Shingles are ordered from rare to common. If two texts have a share of ``SHARED`` of all their shingles in common, as many as
+    that takes follow the first one that they share, itself included, in both of them. Shingles whose texts are
+    all in one component only take their place in that order.
     """
     kind = texts.schema["doc_id"].dataType.simpleString()
     marks = texts.mapInArrow(_marks, f"doc_id {kind}, component {kind}, size long, shingle long")
-    common = marks.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    common = marks.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("links")).where("n > 1")
     held = marks.join(common, "shingle")
     # Shingles of one text alone come first and pair with nothing; they only push the others back.
     place = Window.partitionBy("doc_id")
     placed = held.withColumn("follow", F.count("*").over(place) - F.row_number().over(place.orderBy("n", "shingle")) + 1)
-    rare = reliable_checkpoint(placed.where(F.col("follow") >= SIMILARITY * F.col("size") - 1e-6).select("shingle", "doc_id", "component", "size", "follow"))
-    needed = SIMILARITY / (1 + SIMILARITY)
+    rare = reliable_checkpoint(placed.where(F.col("links") & (F.col("follow") >= SHARED * F.col("size") - 1e-6)).select("shingle", "doc_id", "component", "size", "follow"))
+    needed = SHARED / (1 + SHARED)
     short = rare.where(F.col("follow") >= 2 * needed * F.col("size") - 1e-6).select("shingle", *(F.col(c).alias(f"short_{c}") for c in rare.columns[1:]))
     both = short.join(rare, "shingle").where("component <> short_component AND (short_size < size OR short_size = size AND short_doc_id < doc_id)")
     return both.where(F.least("follow", "short_follow") >= needed * (F.col("size") + F.col("short_size")) - 1e-6) \

@@ -85,11 +85,14 @@ def marked(characters: bytes) -> np.ndarray:
     return table
 
 
-def spans(starts: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each run of marked bytes begins and ends, and the number of its text; no run goes on into the next text."""
+def spans(starts: np.ndarray, inside: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each run of marked bytes begins and ends, and the number of its text.
+
+    No run goes on into the next text, nor past a byte marked in ``cuts``, where another one begins.
+    """
     if not len(inside):
         return (np.zeros(0, np.int64),) * 3
-    edge = np.zeros(len(inside) + 1, bool)
+    edge = np.zeros(len(inside) + 1, bool) if cuts is None else np.append(cuts, False)
     edge[starts] = True
     begin = np.flatnonzero(inside & (edge[:-1] | ~np.append(False, inside[:-1])))
     end = np.flatnonzero(inside & (edge[1:] | ~np.append(inside[1:], False))) + 1
@@ -125,3 +128,46 @@ def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, seed: int
         out[i:j] = (sums[end[i:j] - a] - sums[begin[i:j] - a]) * down[begin[i:j] - a]
         i = j
     return mixed(out)
+
+
+#: Scripts written without spaces, as ranges of the first two bytes of their characters in UTF-8:
+#: Thai and Lao, Burmese, Khmer, kana and Chinese, and rarer Chinese characters.
+_UNSPACED = [(0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE9BF), (0xF0A0, 0xF0B3)]
+#: Signs beyond ASCII: Latin-1 signs, multiplication and division, general and East Asian punctuation.
+_SIGNS = [(0xC280, 0xC2A9), (0xC2AB, 0xC2B4), (0xC2B6, 0xC2B9), (0xC2BB, 0xC2BF), (0xC397, 0xC397), (0xC3B7, 0xC3B7), (0xE280, 0xE281), (0xE380, 0xE380)]
+_WIDE_SIGNS = [(0x81, 0x8F), (0x9A, 0xA0)]
+
+
+def _in_ranges(size: int, ranges: list[tuple[int, int]]) -> np.ndarray:
+    table = np.zeros(size, bool)
+    for a, b in ranges:
+        table[a:b + 1] = True
+    return table
+
+
+_UNSPACED_TABLE, _SIGN_TABLE, _WIDE_TABLE = _in_ranges(1 << 16, _UNSPACED), _in_ranges(1 << 16, _SIGNS), _in_ranges(256, _WIDE_SIGNS)
+
+
+def words_of_any_script(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in lower case (ASCII letters only), and where each text's words start; the last entry is the end.
+
+    Punctuation of any script separates words. A character of a script without spaces is a word of its own.
+    """
+    data, starts = flat(texts)
+    data = LOWER[data]
+    inside, cuts = _WORD[data], None
+    lead = np.flatnonzero(data >= 0xC2)
+    if len(lead):
+        after = np.append(data, np.zeros(3, np.uint8))
+        first = data[lead].astype(np.int32) << 8 | after[lead + 1]
+        size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+        sign = _SIGN_TABLE[first] | ((first == 0xEFBC) & _WIDE_TABLE[after[lead + 2]])
+        own = _UNSPACED_TABLE[first]
+        for i in range(3):
+            inside[lead[sign & (size > i)] + i] = False
+        if own.any():
+            cuts = np.zeros(len(data) + 4, bool)
+            cuts[lead[own]] = cuts[lead[own] + size[own]] = True
+            cuts = cuts[:len(data)]
+    begin, end, text = spans(starts, inside, cuts)
+    return span_hashes(data, begin, end), np.searchsorted(text, np.arange(len(starts)))

@@ -157,7 +157,7 @@ def test_near_duplicates_among_texts_around_one_passage(spark):
     passage = _text(20, 100)
     texts = [f"{_text(100 + i, 8 + i % 25)} {passage} {_text(300 + i // 2, i % 5)}" for i in range(150)]
     texts += [f"{t} {_text(500 + i, 3)}" for i, t in enumerate(texts[::3])]
-    marks = [near_duplicates.shingles(x) for x in near_duplicates._word_hashes(pa.array(texts))]
+    marks = list(near_duplicates._word_hashes(pa.array(texts)))
     wanted = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
         if near_duplicates.similarity(marks[a], marks[b]) and wanted[a] != wanted[b]:
@@ -168,6 +168,21 @@ def test_near_duplicates_among_texts_around_one_passage(spark):
     assert {r.doc_id: r.class_id for r in got} == dict(enumerate(wanted))
 
 
+def test_near_duplicates_with_scattered_edits_and_in_unspaced_scripts(spark):
+    texts, draw = [], random.Random(11)
+    for i in range(60):
+        # Made-up words, of which every twenty-fifth is changed in the copy.
+        words = _text(2000 + i, 200 + 10 * i).split()
+        texts += [" ".join(words), " ".join("changed" if k % 25 == i % 25 else w for k, w in enumerate(words))]
+    for i in range(10):
+        # Made-up Chinese characters; the copy differs in a few and has other punctuation.
+        signs = [chr(draw.randint(0x4E00, 0x9F00)) for _ in range(400)]
+        texts += ["".join(signs), "「" + "".join("一" if k in (50, 200, 333) else c for k, c in enumerate(signs)) + "」。"]
+    texts += ["it is “quite” so — he said … and left", "it is quite so he said and left"]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_near_duplicates_of_short_texts(spark):
     texts = []
     for i in range(40):
