@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outpost.operators.ordering import sequence_number
@@ -109,12 +109,20 @@ def repair_roles(roles: list[str | None]) -> list[tuple[str, bool, tuple[str, ..
     return block_repair(roles, *joined([block_costs(roles)])[0]) if roles else []
 
 
+def escaped(text: str) -> Column:
+    """``text`` with a backslash put into each marker of the format, so that a text can't begin or end a turn.
+
+    Escaped markers get one more; taking one out of each gives the text back.
+    """
+    return F.regexp_replace(text, r"<(\\*)\|(im_start|im_end)\|>", r"<$1\\|$2|>")
+
+
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """conv_id, position, turn, role, given_role, merged, inserted and rendered for every row of ``conversations``.
 
     ``rendered`` of a conversation's rows, by position, is the conversation in chat format. Rows are ordered by turn, then
     role and text, nulls first; repeated turns all count. Reads conv_id, turn, role and text alone. Roles are
-    compared in lower case; a null or unknown role is named as fits best. A null text is empty. Rows without a conv_id
+    compared in lower case; a null or unknown role is named as fits best. A null text is empty; markers in texts are escaped. Rows without a conv_id
     are a conversation of their own. An empty table gives an empty result.
     """
     spark = conversations.sparkSession
@@ -160,7 +168,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     opened = F.when(F.col("merged"), F.lit("\n")).otherwise(F.concat(F.when(F.col("position") > 1, F.lit(END)).otherwise(F.lit("")), empty(F.col("inserted")), begin(F.col("role"))))
     closed = F.when(F.col("_ends"), F.concat(F.lit(END), empty(closing[F.col("role")]))).otherwise(F.lit(""))
     return turns.join(plans, ["_conv", "position"]).select(
-        "conv_id", "position", "turn", "role", "given_role", "merged", "inserted", F.concat(opened, F.col("text"), closed).alias("rendered"))
+        "conv_id", "position", "turn", "role", "given_role", "merged", "inserted", F.concat(opened, escaped("text"), closed).alias("rendered"))
 
 
 def formatted_conversations(spark: SparkSession, root: str) -> DataFrame:

@@ -9,34 +9,30 @@ of four letters are known, compared with what a new text in the learned language
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outpost.llm.quality import held_out
 from outpost.llm.text import by_bytes, words
 from outpost.session import ship_package
 
-#: Documents to learn from at most, drawn by a hash of their ids; their most frequent words to keep, of all languages and of each.
-LEARNED = 20_000
-LEARNED_WORDS = 80_000
-KNOWN_WORDS = 20_000
+#: Documents of each language to learn from at most, drawn by a hash of their ids, and its most frequent words to keep.
+LEARNED = 5_000
+LEARNED_WORDS = 20_000
 LONGEST_RUN = 4
 NO_LANGUAGE = "und"
 #: Words that a task remembers before it starts afresh.
 REMEMBERED = 400_000
 
-_OTHER = re.compile(r"[\W\d_]+")
-
 
 def _letters(word: bytes) -> str:
     text = word.decode("utf-8", "replace")
-    return text if text.isalpha() and text.isascii() else _OTHER.sub("", text).lower()
+    return text if text.isalpha() and text.isascii() else "".join(filter(str.isalpha, text)).lower()
 
 
 def _runs(word: str, n: int) -> list[str]:
@@ -47,19 +43,19 @@ def _runs(word: str, n: int) -> list[str]:
 class Languages:
     """Log frequencies of words and of runs of letters for each language."""
 
-    def __init__(self, counts: list[tuple[str, str, int]], known_words: int = KNOWN_WORDS):
+    def __init__(self, counts: list[tuple[str, str, int]]):
         self.names = sorted({lang for lang, _, _ in counts})
-        self.runs = [self._table([(lang, run, c) for lang, w, c in counts for run in _runs(w, n)], None) for n in range(1, LONGEST_RUN + 1)]
-        self.words = self._table([x for x in counts if x[2] > 1], known_words)
+        self.runs = [self._table([(lang, run, c) for lang, w, c in counts for run in _runs(w, n)]) for n in range(1, LONGEST_RUN + 1)]
+        self.words = self._table([x for x in counts if x[2] > 1])
         self._expected = self._known_runs(counts)
         self._seen: dict[bytes, int] = {}
         self._scores = np.zeros((0, len(self.names) + 2))
 
-    def _table(self, counts: list[tuple[str, str, int]], most: int | None) -> dict[str, np.ndarray]:
+    def _table(self, counts: list[tuple[str, str, int]]) -> dict[str, np.ndarray]:
         by_language: dict[str, Counter] = {name: Counter() for name in self.names}
         for lang, word, n in counts:
             by_language[lang][word] += n
-        kept = sorted({w for c in by_language.values() for w, _ in sorted(c.items(), key=lambda x: (-x[1], x[0]))[:most]})
+        kept = sorted({w for c in by_language.values() for w in c})
         number = np.array([[by_language[name][w] for name in self.names] for w in kept], float).reshape(len(kept), len(self.names))
         total = np.array([c.total() for c in by_language.values()], float)
         return dict(zip(kept, np.log((number + 0.5) / (total + 0.5 * (len(kept) + 1)))))
@@ -106,10 +102,11 @@ class Languages:
 
 
 def learn(documents: DataFrame, at_most: int = LEARNED) -> Languages:
-    """Word counts by ``lang`` of at most ``at_most`` documents that aren't held out and have a language."""
+    """Word counts by ``lang`` of at most ``at_most`` documents of each language that aren't held out."""
     ship_package(documents.sparkSession)
     usable = documents.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL").where(~held_out())
-    drawn = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most)
+    first = lambda rows, order, most: rows.withColumn("_place", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("_place") <= most).drop("_place")
+    drawn = first(usable.select("doc_id", "lang").distinct(), [F.xxhash64("doc_id"), "doc_id"], at_most).select("doc_id").distinct()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
@@ -122,7 +119,7 @@ def learn(documents: DataFrame, at_most: int = LEARNED) -> Languages:
 
     counts = usable.select("doc_id", F.col("lang").cast("string").alias("lang"), "text").join(F.broadcast(drawn), "doc_id").select("lang", "text") \
         .mapInArrow(counted, "lang string, word string, n long").where("word <> ''").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    most = counts.orderBy(F.desc("n"), "lang", "word").limit(LEARNED_WORDS).toArrow()
+    most = first(counts, [F.desc("n"), "word"], LEARNED_WORDS).orderBy("lang", F.desc("n"), "word").toArrow()
     return Languages(list(zip(*(most.column(c).to_pylist() for c in ("lang", "word", "n")))))
 
 

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from outpost.llm.text import by_bytes, flat, pieces
 from outpost.session import ship_package
 
-#: Distinct pieces that a task remembers before it starts afresh.
-REMEMBERED = 600_000
+#: Bytes that the remembered pieces of a task and their ids may take before it starts afresh, and those of any piece besides its text.
+REMEMBERED = 96 << 20
+PIECE = 100
 OVER_LIMIT = 512
 
 _END = ".,;:!?"
@@ -77,7 +78,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self._place: dict[bytes, int] = {}
-        self._tokens, self._starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._tokens, self._starts, self.held = np.zeros(0, np.uint32), np.zeros(1, np.int64), 0
 
     def _encoded(self, new: list[bytes]) -> list[list[int]]:
         """The ids of each piece; a lone Latin word, with or without its space, needs no further splitting."""
@@ -91,7 +92,7 @@ class Encoder:
 
     def _places(self, distinct: list[bytes]) -> np.ndarray:
         """Where each piece's ids are, after the unknown ones are encoded."""
-        if len(self._place) > REMEMBERED:
+        if self.held > REMEMBERED:
             self._forget()
         if new := [p for p in distinct if p not in self._place]:
             got = self._encoded(new)
@@ -99,6 +100,7 @@ class Encoder:
             self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
             self._tokens = np.append(self._tokens, np.fromiter(chain.from_iterable(got), np.uint32, int(lengths.sum())))
             self._starts = np.append(self._starts, self._starts[-1] + np.cumsum(lengths))
+            self.held += sum(map(len, new)) + PIECE * len(new) + 4 * int(lengths.sum())
         return np.fromiter((self._place[p] for p in distinct), np.int64, len(distinct))
 
     def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -97,24 +97,15 @@ def _smallest(a: np.ndarray, b: np.ndarray, labels: np.ndarray) -> np.ndarray:
             return labels
 
 
-def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """vec_id, n_links, component_id and kept for every row of ``vectors`` (vec_id, an integer, and embedding).
+#: For each vector, links found with others and the smallest vector of a group that it is in.
+FOUND = "entry long, links long, other long"
 
-    Vectors that are null or zero or hold a null or a number that isn't finite link with nothing; so do vectors
-    of an unusual size, but with their equals. An empty table gives an empty result. Other columns aren't read.
-    """
-    spark = vectors.sparkSession
-    ship_package(spark)
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    usable = F.col("embedding").isNotNull() & F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))) \
-        & F.exists("embedding", lambda v: v != 0)
-    distinct = reliable_checkpoint(rows.where(usable & F.col("vec_id").isNotNull()).groupBy("embedding").agg(F.min("vec_id").alias("entry"), F.count("*").alias("weight")))
-    widths = distinct.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if widths is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    entries = distinct.where(F.size("embedding") == widths["width"])
+
+def _linked(entries: DataFrame, number_of_vectors: int, cosine: float) -> DataFrame:
+    """Links between the distinct ``entries`` (embedding, entry, weight) of one size, by blocks of the lists."""
+    spark = entries.sparkSession
     sample = entries.orderBy(F.xxhash64("entry")).limit(FITTED).select("embedding").toArrow()
-    index = spark.sparkContext.broadcast(Index(_units(sample.column("embedding")), widths["count"]))
+    index = spark.sparkContext.broadcast(Index(_units(sample.column("embedding")), number_of_vectors))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,8 +151,26 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         said = np.unique(np.append(a, b + len(query)))
         return pa.table({"entry": both[said], "links": links[said].astype(np.int64), "other": least[said]})
 
-    found = reliable_checkpoint(dealt(queries, True).unionByName(dealt(members, False)).groupBy("list", "q", "m")
-                                .applyInArrow(compare, "entry long, links long, other long"))
+    return reliable_checkpoint(dealt(queries, True).unionByName(dealt(members, False)).groupBy("list", "q", "m")
+                                .applyInArrow(compare, FOUND))
+
+
+def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
+    """vec_id, n_links, component_id and kept for every row of ``vectors`` (vec_id, an integer, and embedding).
+
+    Vectors that are null or zero or hold a null or a number that isn't finite link with nothing. Vectors of different
+    sizes don't link; each size has an index of its own. An empty table gives an empty result. Other columns aren't read.
+    """
+    spark = vectors.sparkSession
+    ship_package(spark)
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+    usable = F.col("embedding").isNotNull() & F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))) \
+        & F.exists("embedding", lambda v: v != 0)
+    distinct = reliable_checkpoint(rows.where(usable & F.col("vec_id").isNotNull()).groupBy("embedding").agg(F.min("vec_id").alias("entry"), F.count("*").alias("weight")))
+    widths = distinct.groupBy(F.size("embedding").alias("width")).count().where("count > 1").orderBy("width").collect()
+    found = spark.createDataFrame([], FOUND)
+    for width in widths:
+        found = found.unionByName(_linked(distinct.where(F.size("embedding") == width["width"]), width["count"], cosine))
     counts = found.groupBy("entry").agg(F.sum("links").alias("links"))
     groups = connected(found.select(F.col("entry").alias("a"), F.col("other").alias("b")))
     known = distinct.join(counts, "entry", "left").join(groups.withColumnRenamed("node", "entry"), "entry", "left") \
