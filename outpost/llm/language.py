@@ -32,7 +32,9 @@ REMEMBERED = 400_000
 
 def _letters(word: bytes) -> str:
     text = word.decode("utf-8", "replace")
-    return text if text.isalpha() and text.isascii() else "".join(filter(str.isalpha, text)).lower()
+    if text.isalpha():
+        return text if text.isascii() else text.lower()
+    return "".join(filter(str.isalpha, text)).lower()
 
 
 def _runs(word: str, n: int) -> list[str]:

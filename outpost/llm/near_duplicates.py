@@ -9,8 +9,8 @@ shingles around them.
 Texts with the same words are one node from the start. Within a bucket of candidates all are compared with one
 of them first, the one that shares most entries with others, which settles groups of copies at a few comparisons for
 each document. What a bucket still holds in different groups is mostly texts around one common passage. Those are
-compared whenever their rarest shingles leave it possible that they have seven tenths of all their shingles in common: two such texts
-must share one of the rarest three tenths of their shingles, in any fixed order of all, so no such pair is lost and a common passage alone makes none.
+compared whenever their rarest shingles leave it possible that they have eight tenths of all their shingles in common: two such texts
+must share one of the rarest fifth of their shingles, in any fixed order of all, so no such pair is lost and a common passage alone makes none.
 Short texts are all compared in this way, as a sketch of few shingles changes with any of them.
 """
 
@@ -38,7 +38,7 @@ ORDERS = 20
 #: Texts of up to so many shingles are short: they are all compared by their rarest shingles.
 SHORT = 25
 #: The share of common shingles from which that comparison misses no pair.
-SHARED = 0.7
+SHARED = 0.8
 
 _DRAWN = np.random.default_rng(5)
 _FACTORS = _DRAWN.integers(1, 2**63, ORDERS, np.uint64) * np.uint64(2) + np.uint64(1)
