@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outpost.llm.quotients import QUOTIENTS, count_keys, passes, permuted, sieve
-from outpost.llm.text import LOWER, by_bytes, flat, marked, mixed, span_hashes, spans
+from outpost.llm.text import LOWER, WORD_BATCH_BYTES, by_bytes, flat, marked, mixed, span_hashes, spans
 from outpost.session import scratch_path, ship_package
 
 LONGEST = 4
@@ -47,7 +47,7 @@ def _word_runs(batch: pa.RecordBatch, seed: int) -> tuple[np.ndarray, np.ndarray
 def _frequent_words(texts: DataFrame, seed: int, least: int) -> tuple[DataFrame, DataFrame]:
     """Counts (id, lang, word, n) of all words, and of the ids that several words share and that are frequent."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, size=WORD_BATCH_BYTES):
             data, begin, end, text, ids, _ = _word_runs(batch, seed)
             again = span_hashes(data, begin, end, seed + 1)
             order = np.argsort(ids, kind="stable")

@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outpost.llm.text import by_bytes, mixed
+from outpost.llm.text import WORD_BATCH_BYTES, by_bytes, mixed
 
 QUOTIENTS = 1 << 16
 #: Entries that a task holds before it hands them on.
-HELD = 2 << 20
+HELD = 1 << 20
 #: The number of slots of a sieve, a table of one bit each that tells which keys are surely not in a set.
 SLOTS = 1 << 26
 
@@ -94,7 +94,7 @@ def count_keys(rows: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], wi
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, size=WORD_BATCH_BYTES):
             found = permuted(keys(batch))
             held.append(summed(found, np.ones(found.shape[1], np.uint64)))
             n += len(held[-1][1])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outpost.llm.text import LOWER, by_bytes, flat, marked, span_hashes, spans
+from outpost.llm.text import LOWER, WORD_BATCH_BYTES, by_bytes, flat, marked, span_hashes, spans
 from outpost.session import scratch_path, ship_package
 
 BEST = 50
@@ -50,7 +50,7 @@ class Queries:
 
     def vectors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The number of terms of each document, and which terms of queries it has how often."""
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, size=WORD_BATCH_BYTES):
             found, text = _terms(batch.column("text"))
             number = np.searchsorted(self.terms, found)
             known = self.terms[np.minimum(number, len(self.terms) - 1)] == found if len(self.terms) else np.zeros(len(found), bool)

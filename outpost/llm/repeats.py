@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outpost.llm.quotients import QUOTIENTS, count_keys, passes, permuted, sieve
-from outpost.llm.text import by_bytes, flat, marked, mixed, span_hashes, spans
+from outpost.llm.text import WORD_BATCH_BYTES, by_bytes, flat, marked, mixed, span_hashes, spans
 from outpost.session import scratch_path, ship_package
 
 WINDOW = 13
@@ -146,7 +146,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     shared, crowded = (spark.sparkContext.broadcast(sieve(several.where(F.col("n") >= n))) for n in (2, CROWDED))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, size=WORD_BATCH_BYTES):
             begin, end, text, words, at, anchors = _windows(batch)
             marks = permuted(anchors[None])[0]
             known = passes(shared.value, marks)
@@ -184,7 +184,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches):
+    for batch in by_bytes(batches, size=WORD_BATCH_BYTES):
         sizes, gone, kept = [], [], []
         for text, at in zip(batch.column("text"), batch.column("at").to_pylist()):
             words = text.as_py().encode().split()

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BATCH_BYTES = 8 << 20
+#: For operators that hold several numbers for each word of a batch.
+WORD_BATCH_BYTES = 3 << 20
 
 #: ASCII letters and digits, and every byte of a character beyond ASCII, belong to words.
 _WORD = np.zeros(256, bool)
@@ -75,7 +77,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 #: For ``table[data]``: ASCII letters in lower case.
 LOWER = np.array([b + 32 if 65 <= b < 91 else b for b in range(256)], np.uint8)
 #: Bytes that are hashed at once.
-_AT_ONCE = 4 << 20
+_AT_ONCE = 1 << 19
 
 
 def marked(characters: bytes) -> np.ndarray:
@@ -111,7 +113,7 @@ def _drawn(seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, where spans follow one another.
 
-    Each is a polynomial in a random number, taken from running sums over all bytes. Spans of more than 4 MB are
+    Each is a polynomial in a random number, taken from running sums over all bytes. Spans of more than half a MB are
     hashed in parts of that length.
     """
     values, up, down = _drawn(seed)
