@@ -85,7 +85,7 @@ def rows_absent(target: DataFrame | None, src: DataFrame, keys: list[str]) -> Da
 def upsert(store: TableStore, table: str, src: DataFrame, keys: list[str],
            order: list[str] | None = None, loaded_at: _dt.datetime | None = None,
            partition_by: list[str] | None = None, known_rows: int | None = None,
-           keys_unique: bool = False) -> DataFrame:
+           keys_unique: bool = False, partition_follows_key: bool = False) -> DataFrame:
     """Upsert ``src`` into ``table`` and return the rows submitted.
 
     Inserts new keys; on a match overwrites every supplied column and
@@ -95,7 +95,9 @@ def upsert(store: TableStore, table: str, src: DataFrame, keys: list[str],
     writing. An empty input publishes nothing; pass ``known_rows`` when the
     caller has already counted the input, to skip the emptiness probe, and
     ``keys_unique`` when a check has proven the key unique, to skip the
-    de-duplication shuffle.
+    de-duplication shuffle. If rows with one key always have one partition
+    (``partition_follows_key``, or the partition is part of the key), only
+    the partitions of the new rows are read.
     """
     stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
     rows = src if keys_unique else last_per_key(src, keys, order)
@@ -108,8 +110,10 @@ def upsert(store: TableStore, table: str, src: DataFrame, keys: list[str],
         part = partition_by[0]
         # Partitions to rewrite: those of the new rows, and those holding old rows of the same
         # keys (a key may change partition). Their number is bounded by the partitions, not rows.
-        moved = target.join(rows.select(*keys), on=keys, how="left_semi").select(part)
-        affected = [r[0] for r in rows.select(part).union(moved).distinct().collect()]
+        touched = rows.select(part)
+        if not partition_follows_key and part not in keys:
+            touched = touched.union(target.join(rows.select(*keys), on=keys, how="left_semi").select(part))
+        affected = [r[0] for r in touched.distinct().collect()]
         kept = target.where(F.col(part).isin(affected)).join(rows.select(*keys), on=keys, how="left_anti")
         content = kept.unionByName(rows, allowMissingColumns=True).select(*rows.columns)
         store.publish(table, content, partition_by, cluster_by=keys, partitions=affected)
@@ -122,7 +126,8 @@ def insert_if_absent(store: TableStore, table: str, src: DataFrame, keys: list[s
                      partition_by: list[str] | None = None) -> DataFrame:
     """Add rows whose key is new; existing rows win. Returns the rows inserted."""
     target = store.read(table)
-    new_rows = rows_absent(target, src, keys)
+    # The rows are looked at, written and returned, but found once.
+    new_rows = reliable_checkpoint(rows_absent(target, src, keys))
     if new_rows.isEmpty():
         return new_rows
     if partition_by and target is not None:
@@ -166,12 +171,13 @@ def insert_with_children(store: TableStore, parent_table: str, parents: DataFram
     # new parents is fixed before the parent table changes.
     new_parents = reliable_checkpoint(new_parents)
     out = {parent_table: new_parents}
-    if not new_parents.isEmpty():
-        merged = new_parents if target is None else target.unionByName(new_parents.select(*target.columns))
-        store.publish(parent_table, merged)
+    # Parents come last: after a stop in between they are still new, and a rerun adds what is missing.
     for child_table, (rows, child_keys) in children.items():
         fresh = rows.join(new_parents.select(*parent_keys), on=parent_keys, how="left_semi")
         out[child_table] = insert_if_absent(store, child_table, fresh, child_keys)
+    if not new_parents.isEmpty():
+        merged = new_parents if target is None else target.unionByName(new_parents.select(*target.columns))
+        store.publish(parent_table, merged)
     return out
 
 
@@ -183,3 +189,19 @@ def load_if_empty(store: TableStore, table: str, rows: DataFrame,
         return False
     store.publish(table, rows, partition_by)
     return True
+
+
+def seed_tables(store: TableStore, main: str, tables: dict[str, DataFrame]) -> bool:
+    """Load a set of seed tables only when its ``main`` table holds no rows; True when it loaded.
+
+    All of them must have been created (published, if only without rows): one that is missing means that the service
+    that owns them was never set up, and raises ``LookupError`` before anything is loaded. The main table is loaded
+    last, so a load that stopped halfway is done again.
+    """
+    if missing := [t for t in (main, *tables) if not store.exists(t)]:
+        raise LookupError(f"create these tables first: {', '.join(sorted(set(missing)))}")
+    if not store.read(main).isEmpty():
+        return False
+    for table in sorted(tables, key=lambda t: t == main):
+        store.publish(table, tables[table])
+    return True

@@ -66,12 +66,15 @@ def ring_arcs(spark: SparkSession, nodes: list[str], vnodes: int = VNODES) -> Da
 def assign_shards(keys: DataFrame, spark: SparkSession, nodes: list[str] = NODES, vnodes: int = VNODES,
                   key_col: str = "shard_key") -> DataFrame:
     """Owner node of every key on the ring: ``(shard_key, position, node)``."""
-    arcs = F.broadcast(ring_arcs(spark, nodes, vnodes))
-    placed = keys.select(F.col(key_col).alias("shard_key"), ring_position(F.col(key_col)).alias("position")) \
-        .withColumn("bucket", F.shiftright(F.col("position"), _BUCKET_SHIFT))
-    joined = placed.join(arcs, "bucket", "inner").where(
-        (F.col("position") > F.col("lo")) & (F.col("position") <= F.col("hi")))
-    return joined.select("shard_key", "position", "node")
+    placed = keys.select(F.col(key_col).alias("shard_key"), ring_position(F.col(key_col)).alias("position"))
+    return with_owner(placed, spark, nodes, vnodes, "node")
+
+
+def with_owner(placed: DataFrame, spark: SparkSession, nodes: list[str], vnodes: int, name: str) -> DataFrame:
+    """``placed`` (with a ring ``position``) with the node that owns the position as column ``name``."""
+    arcs = F.broadcast(ring_arcs(spark, nodes, vnodes).withColumnRenamed("node", name))
+    joined = placed.withColumn("bucket", F.shiftright(F.col("position"), _BUCKET_SHIFT)).join(arcs, "bucket", "inner")
+    return joined.where((F.col("position") > F.col("lo")) & (F.col("position") <= F.col("hi"))).select(*placed.columns, name)
 
 
 def modulo_shards(keys: DataFrame, nodes: list[str], key_col: str = "shard_key") -> DataFrame:
@@ -88,16 +91,17 @@ def player_keys(players: DataFrame) -> DataFrame:
 
 def shard_rebalance(keys: DataFrame, spark: SparkSession, before: list[str] = NODES,
                     after: list[str] = NODES_AFTER, vnodes: int = VNODES) -> DataFrame:
-    """Keys per (scheme, old node, new node) when the node list changes, for ring and modulo."""
-    def moves(scheme: str, old: DataFrame, new: DataFrame) -> DataFrame:
-        pair = old.select("shard_key", F.col("node").alias("old_node")).join(
-            new.select("shard_key", F.col("node").alias("new_node")), "shard_key", "inner")
-        return pair.groupBy("old_node", "new_node").agg(F.count(F.lit(1)).alias("keys")) \
-            .select(F.lit(scheme).alias("scheme"), "old_node", "new_node", F.col("keys").cast("bigint"))
-
-    ring = moves("ring", assign_shards(keys, spark, before, vnodes), assign_shards(keys, spark, after, vnodes))
-    mod = moves("modulo", modulo_shards(keys, before), modulo_shards(keys, after))
-    return ring.unionByName(mod)
+    """Keys per (scheme, old node, new node) when the node list changes, for ring and modulo.
+
+    Both owners of a key follow from its position, so one scan counts all moves.
+    """
+    placed = keys.select(ring_position(F.col("shard_key")).alias("position"))
+    number = lambda nodes: F.array(*[F.lit(n) for n in nodes])[F.pmod("position", F.lit(len(nodes))).cast("int")]
+    both = with_owner(with_owner(placed, spark, before, vnodes, "old"), spark, after, vnodes, "new")
+    moves = both.select(F.explode(F.array(
+        F.struct(F.lit("ring").alias("scheme"), F.col("old").alias("old_node"), F.col("new").alias("new_node")),
+        F.struct(F.lit("modulo").alias("scheme"), number(before).alias("old_node"), number(after).alias("new_node")))).alias("m"))
+    return moves.groupBy("m.scheme", "m.old_node", "m.new_node").agg(F.count(F.lit(1)).alias("keys"))
 
 
 def assign_shards_from_extracts(spark: SparkSession, root: str) -> DataFrame:

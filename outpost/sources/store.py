@@ -19,15 +19,17 @@ those that it wrote itself; older ones are an operator's decision.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VERSION = "version"
 GRACE = _dt.timedelta(minutes=10)
-_LOG_SCHEMA = "version long, partition_column string, partitions array<string>, committed_at timestamp"
+_LOG_SCHEMA = "version long, partition_column string, partitions array<string>, committed_at timestamp, schema string"
 
 
 class TableStore:
@@ -74,7 +76,13 @@ class TableStore:
         log = self._log(table)
         if not log:
             return None
-        data = self.spark.read.parquet(self.data_dir(table))
+        try:
+            data = self.spark.read.parquet(self.data_dir(table))
+        except AnalysisException as problem:
+            # A table that never had a row has no files that could tell its columns.
+            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return self.spark.createDataFrame([], T.StructType.fromJson(json.loads(log[-1]["schema"])))
         column = log[-1]["partition_column"]
         if column is None:
             return data.where(F.col(VERSION) == F.lit(log[-1]["version"])).drop(VERSION)
@@ -119,7 +127,7 @@ class TableStore:
         else:
             out.write.mode("append").partitionBy(VERSION).parquet(self.data_dir(table))
             written = None
-        entry = (version, column, written, _dt.datetime.now(_dt.timezone.utc))
+        entry = (version, column, written, _dt.datetime.now(_dt.timezone.utc), df.schema.json())
         record = self.spark.createDataFrame([entry], _LOG_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.commits_dir(table))
         self._logs[table] = [*log, record.first()]

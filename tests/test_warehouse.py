@@ -8,7 +8,7 @@ import pytest
 from conftest import assert_same, spark_rows
 
 from outpost.functions import columns as C
-from outpost.operators.merge import insert_with_children, load_if_empty, upsert
+from outpost.operators.merge import insert_with_children, load_if_empty, seed_tables, upsert
 from outpost.operators.validate import TableSpec, check_table
 from outpost.plans import refresh as RF
 from outpost.plans import warehouse as W
@@ -95,6 +95,37 @@ def test_children_only_for_new_parents(spark, tmp_path):
     assert load_if_empty(store, "seeds", parents) and not load_if_empty(store, "seeds", parents)
 
 
+def test_children_of_a_load_that_stopped_are_completed(spark, tmp_path, monkeypatch):
+    parents = spark.createDataFrame([("a",), ("b",)], "player_id string")
+    rooms = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "player_id string, room_id int")
+    publish = TableStore.publish
+
+    def stops(store, table, *args, **kwargs):
+        if table == "bases":
+            raise OSError("stopped")
+        return publish(store, table, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "publish", stops)
+    with pytest.raises(OSError):
+        insert_with_children(TableStore(spark, str(tmp_path)), "bases", parents, ["player_id"], {"base_rooms": (rooms, ["room_id"])})
+    monkeypatch.setattr(TableStore, "publish", publish)
+    store = TableStore(spark, str(tmp_path))
+    insert_with_children(store, "bases", parents, ["player_id"], {"base_rooms": (rooms, ["room_id"])})
+    assert store.read("bases").count() == 2 and store.read("base_rooms").count() == 3
+
+
+def test_seed_tables_need_their_schema_and_load_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    seeds = {"bases": spark.createDataFrame([("a",)], "player_id string"), "base_rooms": spark.createDataFrame([("a", 1)], "player_id string, room_id int")}
+    store.publish("bases", seeds["bases"].limit(0))
+    with pytest.raises(LookupError, match="base_rooms"):
+        seed_tables(store, "bases", seeds)
+    assert store.read("bases").isEmpty()
+    store.publish("base_rooms", seeds["base_rooms"].limit(0))
+    assert seed_tables(store, "bases", seeds) and not seed_tables(store, "bases", seeds)
+    assert store.read("bases").count() == store.read("base_rooms").count() == 1
+
+
 @pytest.mark.parametrize("table", ["dim_player", "dim_exam", "fact_exam_attempt", "fact_game_session",
                                    "fact_player_action", "fact_resource_transaction"])
 def test_loads_publish_partitioned_tables(spark, small, tmp_path, table):
