@@ -1,6 +1,6 @@
 """Groups of documents that are copies of each other but for small edits.
 
-A sketch of a document holds, for each of several random orders of its five-word shingles, the three smallest ones in the order in
+A sketch of a document holds, for each of several random orders of its five-word shingles, the five smallest ones in the order in
 which the text has them (order MinHash); repeated shingles are told apart by their occurrence. Unlike sets of shingles,
 such sketches agree seldom if the same passages come in another order. Documents that share a sketch entry are candidates; a
 banded alignment of the words of both decides, so each edit counts for the words that it changes and not for all
@@ -31,10 +31,10 @@ from outpost.session import reliable_checkpoint, scratch_path, ship_package
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Texts with 95 of 100 words in common have about 0.6 of their shingles in common. A sketch entry of them agrees with probability 0.6^3,
-#: so 1 of 130 such pairs shares none of 20.
-SMALLEST = 3
-ORDERS = 20
+#: Texts with 96 of 100 words in common have about two thirds of their shingles in common. A sketch entry of them agrees with probability
+#: 0.67^5, so 1 of 1,000 such pairs shares none of 48. Texts around one passage share an entry far more seldom than with fewer shingles in each.
+SMALLEST = 5
+ORDERS = 48
 #: Texts of up to so many shingles are short: they are all compared by their rarest shingles.
 SHORT = 25
 #: The share of common shingles from which that comparison misses no pair.
