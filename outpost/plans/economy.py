@@ -2,30 +2,22 @@
 
 Ledger requests are ``(seq, idempotency_key, player_id, operation, node_id,
 amounts, compensates, result, created_at)``; requests apply in order of
-``created_at`` then ``seq``. Everything except the balance fold is a
-set-based DataFrame plan. The fold is sequential by nature (whether a spend
-succeeds depends on every earlier request of the player), so it runs as a
-streaming pass over range-sorted partitions that keeps only one player's
-small state in memory.
+``created_at`` then ``seq``. Everything is a set-based DataFrame plan but the
+balances, which :mod:`outpost.operators.ledger` replays.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outpost.functions import columns as C
+from outpost.operators.ledger import ORDER, replayed_ledger
 from outpost.operators.merge import first_per_key
 from outpost.operators.ordering import prefix_sum
 from outpost.plans.warehouse import build_fact_resource_transaction
-from outpost.session import ship_package
 
 NODE_CAPACITY = 1000
-ORDER = ["created_at", "seq"]
 
 
 # ------------------------------------------------------------------ replays
@@ -215,111 +207,7 @@ FROM g
 """
 
 
-# ------------------------------------------------------------------ the balance fold
-
-LEDGER_OUTPUT = ("seq long, idempotency_key string, player_id string, operation string, "
-                 "outcome string, balances string")
-
-
-def _ledger_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay requests sorted by (player, created_at, seq), one player's state at a time.
-
-    Only keys flagged ``track`` (repeated keys and spends named by a refund)
-    are remembered, so the state stays small even for a very active player.
-    """
-    player = None
-    balances: dict[str, int] = {}
-    applied: set[str] = set()
-    spent: dict[str, dict[str, int]] = {}
-    refunded: set[str] = set()
-    for pdf in batches:
-        outcomes, texts, moves = [], [], []
-        for row in pdf.itertuples(index=False):
-            if row.player_id != player:
-                player, balances, applied, spent, refunded = row.player_id, {}, set(), {}, set()
-            key, op, track = row.idempotency_key, row.operation, bool(row.track)
-            entries = row.amounts if row.amounts is not None else []
-            moved: dict[str, int] = {}
-            if track and key in applied:
-                outcome = "already_applied"
-            elif op == "gather":
-                for e in entries:
-                    r, a = e["resource_type"], int(e["amount"] or 0)
-                    balances[r] = balances.get(r, 0) + a
-                    moved[r] = moved.get(r, 0) + a
-                outcome = "applied"
-            elif op == "spend":
-                need: dict[str, int] = {}
-                for e in entries:
-                    need[e["resource_type"]] = need.get(e["resource_type"], 0) + int(e["amount"] or 0)
-                if all(balances.get(r, 0) >= q for r, q in need.items()):
-                    for r, q in need.items():
-                        if r in balances:
-                            balances[r] -= q
-                        elif q != 0:
-                            balances[r] = -q
-                    if track:
-                        spent[key] = need
-                    moved = need
-                    outcome = "applied"
-                else:
-                    outcome = "rejected"
-            elif op == "refund":
-                target = row.compensates
-                if target is not None and target in spent and target not in refunded:
-                    for r, q in spent[target].items():
-                        balances[r] = balances.get(r, 0) + q
-                    refunded.add(target)
-                    moved = spent[target]
-                    outcome = "applied"
-                else:
-                    outcome = "rejected"
-            else:
-                outcome = "ignored"
-            if outcome == "applied" and track:
-                applied.add(key)
-            outcomes.append(outcome)
-            texts.append(",".join(f"{r}={balances[r]}" for r in sorted(balances)))
-            moves.append(json.dumps(moved) if moved else None)
-        yield pd.DataFrame({
-            "seq": pdf["seq"], "idempotency_key": pdf["idempotency_key"], "player_id": pdf["player_id"],
-            "operation": pdf["operation"], "outcome": outcomes, "balances": texts,
-            "created_at": pdf["created_at"], "moved": moves,
-        })
-
-
-def tracked_requests(tx: DataFrame) -> DataFrame:
-    """Requests with ``track``: their key repeats, or a refund names it.
-
-    One aggregate over the keys and the refunds' ``compensates`` decides it,
-    then a join brings the flag back to the requests.
-    """
-    keys = tx.select(F.col("idempotency_key").alias("k"), F.lit(1).alias("n"), F.lit(False).alias("named"))
-    named = tx.where(F.col("operation") == F.lit("refund")).where(F.col("compensates").isNotNull()) \
-        .select(F.col("compensates").alias("k"), F.lit(0).alias("n"), F.lit(True).alias("named"))
-    info = keys.unionByName(named).groupBy("k").agg(
-        ((F.sum("n") > 1) | F.bool_or("named")).alias("track"))
-    return tx.join(info.withColumnRenamed("k", "idempotency_key"), "idempotency_key", "left") \
-        .withColumn("track", F.coalesce("track", F.lit(False)))
-
-
-def replayed_ledger(tx: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Outcome and balances after every request, replayed per player in request order.
-
-    Gathers credit in full; a spend debits all or nothing and a rejected key
-    stays unused; a refund credits the named spend of the same player once;
-    a key that was applied makes later rows 'already_applied'; other
-    operations are 'ignored'. Balances list every resource ever credited,
-    zeros kept, as 'resource=quantity' sorted by resource. ``moved`` is a JSON
-    object of the units that an applied request credited or debited.
-    """
-    rows = tracked_requests(tx.select("seq", "idempotency_key", "player_id", "operation", "amounts",
-                                      "compensates", "created_at"))
-    n = partitions or int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ship_package(tx.sparkSession)
-    ordered = rows.repartition(n, "player_id").sortWithinPartitions("player_id", *ORDER)
-    return ordered.mapInPandas(_ledger_fold, f"{LEDGER_OUTPUT}, created_at timestamp, moved string")
-
+# ------------------------------------------------------------------ balances
 
 def ledger_balances(tx: DataFrame, partitions: int | None = None) -> DataFrame:
     """Outcome and balances after every request (see :func:`replayed_ledger`)."""

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as _dt
+import random
 
 import pytest
 from conftest import assert_same, duck
+from pyspark.sql import functions as F
 
+from outpost.operators.ledger import replayed_ledger
 from outpost.operators.ordering import prefix_sum, sequence_number
 from outpost.plans import economy as X
 from outpost.sources.tables import SCHEMAS, read_table
@@ -157,6 +160,28 @@ def test_ledger_balances_matches_brute_force(spark, root):
     assert got == expected
 
 
+def test_ledger_of_busy_players_replayed_in_segments(spark, root):
+    tx = read_table(spark, root, "resource_transactions")
+    expected = _replay([r.asDict() for r in tx.collect()])
+    got = {r["seq"]: (r["outcome"], r["balances"]) for r in replayed_ledger(tx, segment_rows=40).collect()}
+    assert got == expected
+
+
+def test_segments_of_a_poor_player_with_retries_and_refunds_across_them(spark):
+    # Made-up requests: stocks often run out, and keys come back long after their first use.
+    draw = random.Random(4)
+    start, rows = _dt.datetime(2026, 11, 20), []
+    for seq in range(1500):
+        operation = draw.choice(["gather", "spend", "spend", "refund", "transfer"])
+        amounts = [(draw.choice(["wood", "metal", "cloth"]), draw.randrange(0, 9)) for _ in range(draw.randrange(1, 3))]
+        rows.append((seq, f"k{draw.randrange(900)}", "bot" if seq % 3 else f"p{seq % 5}", operation, None, amounts,
+                     f"k{draw.randrange(900)}" if operation == "refund" else None, None, start + _dt.timedelta(seconds=seq // 2)))
+    tx = spark.createDataFrame(rows, SCHEMAS["resource_transactions"])
+    replayed = replayed_ledger(tx, partitions=8, segment_rows=150)
+    assert {r["seq"]: (r["outcome"], r["balances"]) for r in replayed.collect()} == _replay([r.asDict() for r in tx.collect()])
+    assert replayed.where("player_id = 'bot'").select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_ledger_worked_example(spark):
     t = _dt.datetime(2026, 11, 20)
     rows = [
