@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outpost.functions import columns as C
+from outpost.operators.ordering import prefix_sum
 from outpost.sources.tables import read_table
 
 
@@ -72,6 +73,38 @@ FROM n GROUP BY 1
 """
 
 
+def peak_busy_players(actions: DataFrame) -> DataFrame:
+    """Per UTC hour: most players busy at one moment, the first such moment, and the seconds that all players spent busy.
+
+    A player is busy while any action runs. Starts and ends of actions are counted up and down, first for each player and
+    then for all, by running sums that spread a busy player, and the whole time line, over tasks.
+    """
+    second, hour = 1_000_000, 3_600_000_000
+    start = F.unix_micros("started_at")
+    runs = actions.where("duration_seconds > 0").select("player_id", F.explode(F.array(
+        F.struct(start.alias("t"), F.lit(1).alias("change")),
+        F.struct((start + F.col("duration_seconds").cast("long") * second).alias("t"), F.lit(-1).alias("change")))).alias("e")).select("player_id", "e.*")
+    changes = runs.groupBy("player_id", "t").agg(F.sum("change").alias("change")).where("change <> 0")
+    running = prefix_sum(changes, ["player_id"], ["t"], "change", "running")
+    busy = running.select("t", ((F.col("running") > 0).cast("long") - (F.col("running") > F.col("change")).cast("long")).alias("change"))
+    # Each hour gets a point of its own at its start, so that no level reaches over the end of an hour.
+    span = busy.agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    hours = span.where("first IS NOT NULL").select(F.explode(F.sequence(F.expr(f"first div {hour}"), F.expr(f"last div {hour}"))).alias("h"))
+    points = busy.unionByName(hours.select((F.col("h") * hour).alias("t"), F.lit(0).cast("long").alias("change"))) \
+        .groupBy("t").agg(F.sum("change").alias("change")).withColumn("all", F.lit(0))
+    level = prefix_sum(points, ["all"], ["t"], "change", "busy").withColumn("h", F.expr(f"t div {hour}"))
+    # A player busy from t on adds the time from t to the end of the hour; one no longer busy takes it away again.
+    at_start = F.col("t") == F.col("h") * hour
+    added = F.when(at_start, F.col("busy")).otherwise(F.col("change")) * ((F.col("h") + 1) * hour - F.col("t"))
+    return level.groupBy("h").agg(F.max(F.struct("busy", (-F.col("t")).alias("before"))).alias("top"), F.sum(added).alias("micros")).where("top.busy > 0") \
+        .select(F.timestamp_micros(F.col("h") * hour).alias("hour"), F.col("top.busy").alias("peak"),
+                F.timestamp_micros(-F.col("top.before")).alias("peak_at"), (F.col("micros") / second).alias("busy_seconds"))
+
+
+def peak_busy_players_from_extracts(spark: SparkSession, root: str) -> DataFrame:
+    return peak_busy_players(read_table(spark, root, "player_actions"))
+
+
 def player_retention_from_extracts(spark: SparkSession, root: str) -> DataFrame:
     return player_retention(*(read_table(spark, root, t) for t in ("players", "player_actions", "attempts", "session_players")))
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+from collections import Counter
 
 import pytest
 from conftest import assert_same, spark_rows
+from pyspark.sql import functions as F
 
-from outpost.plans import activity, dashboard, economy, exams, reliability, reports
+from outpost.plans import activity, dashboard, economy, exams, metric_history, reliability, reports
+from outpost.sources.store import TableStore
 from outpost.sources.tables import SCHEMAS, read_table
 
 
@@ -23,7 +26,10 @@ def root(request):
     (exams.question_analysis_from_extracts, exams.QUESTION_ANALYSIS_SQL),
     (reliability.incident_timeline_from_extracts, reliability.INCIDENT_TIMELINE_SQL),
     (dashboard.latency_p95_by_service_from_extracts, dashboard.LATENCY_P95_BY_SERVICE_SQL),
-], ids=["retention", "hot_keys", "questions", "incidents", "latency"])
+    (exams.reconcile_exam_events_from_extracts, exams.RECONCILE_EXAM_EVENTS_SQL),
+    (reliability.deployment_impact_from_extracts, reliability.DEPLOYMENT_IMPACT_SQL),
+    (metric_history.metric_history_job, metric_history.METRIC_HISTORY_SQL),
+], ids=["retention", "hot_keys", "questions", "incidents", "latency", "exam_events", "deployments", "metric_history"])
 def test_equals_its_sql(spark, root, query, sql):
     assert_same(query(spark, root), root, sql)
 
@@ -66,3 +72,44 @@ def test_slots_are_inserted_once(spark, small, tmp_path):
     first = reports.backfill_exam_slots_job(spark, small, str(tmp_path))
     assert_same(first, small, reports.BACKFILL_EXAM_SLOTS_SQL)
     assert reports.backfill_exam_slots_job(spark, small, str(tmp_path)).isEmpty()
+
+
+def test_peak_busy_players_equals_a_walk_over_all_moments(spark, root):
+    actions = read_table(spark, root, "player_actions")
+    runs, hour = {}, 3_600_000_000
+    for r in actions.select("player_id", F.unix_micros("started_at").alias("t"), "duration_seconds").where("duration_seconds > 0").collect():
+        runs.setdefault(r.player_id, []).append((r.t, r.t + r.duration_seconds * 1_000_000))
+    changes = Counter()
+    for own in runs.values():
+        until = None
+        for a, b in sorted(own):
+            if until is None or a > until:
+                changes[a] += 1
+                changes[until] -= until is not None
+                until = b
+            elif b > until:
+                until = b
+        changes[until] -= 1
+    del changes[None]
+    for h in range(min(changes) // hour, max(changes) // hour + 1):
+        changes[h * hour] += 0
+    moments, busy, expected = sorted(changes), 0, {}
+    for t, following in zip(moments, [*moments[1:], moments[-1]]):
+        busy += changes[t]
+        peak, at, spent = expected.get(t // hour, (0, 0, 0))
+        expected[t // hour] = (*((busy, t) if busy > peak else (peak, at)), spent + busy * (following - t))
+    got = activity.peak_busy_players(actions).select(F.unix_micros("hour"), "peak", F.unix_micros("peak_at"), "busy_seconds").collect()
+    assert sorted(map(tuple, got)) == [(h * hour, peak, at, spent / 1e6) for h, (peak, at, spent) in sorted(expected.items()) if peak]
+
+
+def test_metric_history_takes_late_samples_and_outlives_the_raw_ones(spark, tmp_path):
+    start, store = _dt.datetime(2026, 11, 20, 9), TableStore(spark, str(tmp_path))
+    at = lambda *samples: spark.createDataFrame([("hits_total", "web", "w:1", "", start + _dt.timedelta(minutes=m), float(v)) for m, v in samples], SCHEMAS["samples"])
+    growth = lambda: [r.growth for r in metric_history.metric_history(store.read(metric_history.TABLE)).orderBy("hour").collect()]
+    metric_history.record_hours(store, at((10, 5), (50, 9), (70, 12)))
+    assert growth() == [4, 3]
+    # A restart that shows only in a late sample, then an hour of which one sample is left.
+    metric_history.record_hours(store, at((10, 5), (30, 2), (50, 9), (70, 12), (80, 2)))
+    assert growth() == [9, 5]
+    metric_history.record_hours(store, at((50, 9), (70, 12), (80, 2), (130, 6)), complete_from=start + _dt.timedelta(minutes=40))
+    assert growth() == [9, 5, 4]
