@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outpost.functions import columns as C
-from outpost.operators.merge import with_every
 from outpost.plans.events import unpack
 
 GATES = ("playerLevel", "examPassed", "zoneUnlocked", "resourceDiscovered")
@@ -26,6 +25,20 @@ def _recipe_costs(recipes: DataFrame, ingredients: DataFrame) -> DataFrame:
         "costs", F.coalesce("costs", F.array().cast("array<struct<resource_type:string,amount:bigint>>")))
 
 
+def _player_facts(passed_exams: DataFrame, unlocked_zones: DataFrame, discovered: DataFrame, balances: DataFrame) -> DataFrame:
+    """One row per player: the names of passed ``exams``, unlocked ``zones`` and ``found`` resources, and balances ``bal`` by resource."""
+    named = lambda rows, kind, name: rows.select("player_id", F.lit(kind).alias("kind"), F.col(name).cast("string").alias("name"))
+    rows = named(passed_exams, "exam", "exam_id").unionByName(named(unlocked_zones, "zone", "zone_id")) \
+        .unionByName(named(discovered, "found", "resource_type")) \
+        .unionByName(balances.select("player_id", F.lit("stock").alias("kind"), F.col("resource_type").alias("name"), "quantity"),
+                     allowMissingColumns=True)
+    once = rows.where("player_id IS NOT NULL AND name IS NOT NULL").groupBy("player_id", "kind", "name").agg(F.sum("quantity").alias("q"))
+    names = lambda kind: F.collect_list(F.when(F.col("kind") == kind, F.col("name")))
+    return once.groupBy("player_id").agg(
+        names("exam").alias("exams"), names("zone").alias("zones"), names("found").alias("found"),
+        F.map_from_entries(F.collect_list(F.when(F.col("kind") == "stock", F.struct("name", "q")))).alias("bal"))
+
+
 def recipe_eligibility(players: DataFrame, recipes: DataFrame, ingredients: DataFrame, passed_exams: DataFrame,
                        unlocked_zones: DataFrame, discovered: DataFrame, balances: DataFrame) -> DataFrame:
     """Per player and recipe: unlocked or not, the unmet condition, and the missing materials.
@@ -33,35 +46,28 @@ def recipe_eligibility(players: DataFrame, recipes: DataFrame, ingredients: Data
     ``players(player_id, level)``; ``passed_exams(player_id, exam_id)``;
     ``unlocked_zones(player_id, zone_id)``; ``discovered(player_id,
     resource_type)``; ``balances(player_id, resource_type, quantity)``.
-    Each player row is expanded with the recipe catalogue;
-    the gates are left joins on the player's own facts, and the missing
-    materials compare the recipe's costs with the player's balance map.
+    A player's facts are gathered into one row and joined once, without a broadcast since they grow with the players.
+    Each player is then expanded with the recipe catalogue, and the gates and the
+    missing materials are looked up in that row.
     """
-    catalogue = _recipe_costs(recipes, ingredients).select(
+    catalogue = _recipe_costs(recipes, ingredients).where("recipe_id IS NOT NULL").select(
         "recipe_id", C.empty_to("unlock_type", "none").alias("unlock_type"), "unlock_min_level",
         "unlock_exam_id", "unlock_zone_id", "unlock_resource_type", "costs")
-    pairs = with_every(players.select("player_id", "level"), catalogue, "recipe_id")
-    pairs = pairs.join(catalogue, "recipe_id", "inner")
-    bal = balances.groupBy("player_id", "resource_type").agg(F.sum("quantity").alias("q")) \
-        .groupBy("player_id").agg(F.map_from_entries(F.collect_list(F.struct("resource_type", "q"))).alias("bal"))
-    exams_ = passed_exams.select("player_id", F.col("exam_id").cast("string").alias("unlock_exam_id"),
-                                 F.lit(True).alias("exam_ok")).distinct()
-    zones_ = unlocked_zones.select("player_id", F.col("zone_id").alias("unlock_zone_id"),
-                                   F.lit(True).alias("zone_ok")).distinct()
-    found = discovered.select("player_id", F.col("resource_type").alias("unlock_resource_type"),
-                              F.lit(True).alias("found_ok")).distinct()
-    j = pairs.join(exams_, ["player_id", "unlock_exam_id"], "left") \
-        .join(zones_, ["player_id", "unlock_zone_id"], "left") \
-        .join(found, ["player_id", "unlock_resource_type"], "left") \
-        .join(bal, "player_id", "left")
+    facts = _player_facts(passed_exams, unlocked_zones, discovered, balances)
+    recipe_rows = catalogue.agg(F.collect_list(F.struct("*"))).scalar()
+    # A fixed number of parts: judged by their size before the expansion, all players would be put into one task.
+    parts = int(players.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    j = players.select("player_id", "level").join(facts.hint("merge"), "player_id", "left").repartition(parts, F.xxhash64("player_id")) \
+        .withColumn("_recipes", recipe_rows).select("*", F.inline("_recipes")).drop("_recipes")
+    holds = lambda names, gate: F.coalesce(F.array_contains(names, F.col(gate)), F.lit(False))
     t = F.col("unlock_type")
     unmet = (F.when((t == "playerLevel") & ~(F.col("level") >= F.col("unlock_min_level")),
                     F.format_string("level %d below %d", F.col("level"), F.col("unlock_min_level")))
-             .when((t == "examPassed") & F.col("exam_ok").isNull(),
+             .when((t == "examPassed") & ~holds("exams", "unlock_exam_id"),
                    F.concat(F.lit("exam "), F.col("unlock_exam_id"), F.lit(" not passed")))
-             .when((t == "zoneUnlocked") & F.col("zone_ok").isNull(),
+             .when((t == "zoneUnlocked") & ~holds("zones", "unlock_zone_id"),
                    F.concat(F.lit("zone "), F.col("unlock_zone_id"), F.lit(" locked")))
-             .when((t == "resourceDiscovered") & F.col("found_ok").isNull(),
+             .when((t == "resourceDiscovered") & ~holds("found", "unlock_resource_type"),
                    F.concat(F.lit("resource "), F.col("unlock_resource_type"), F.lit(" not discovered")))
              .when(~t.isin("none", *GATES), F.concat(F.lit("unknown gate "), t)))
     short = F.filter("costs", lambda c: F.coalesce(F.try_element_at("bal", c["resource_type"]), F.lit(0))

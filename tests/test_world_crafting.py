@@ -134,6 +134,14 @@ def test_every_recipe_of_a_large_catalogue(spark, recipes):
     assert len(_eligible(spark, (many, recipes[1]), 1)) == 20_000
 
 
+def test_recipe_eligibility_broadcasts_no_player_data(spark, recipes):
+    facts = [spark.createDataFrame([("ann", "x")], f"player_id string, {c} string") for c in ("exam_id", "zone_id", "resource_type")]
+    out = CR.recipe_eligibility(spark.createDataFrame([("ann", 1)], "player_id string, level int"), *recipes, *facts, facts[2].selectExpr("*", "1 AS quantity"))
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [player_id" in plan and "BroadcastHashJoin [player_id" not in plan
+
+
 def test_new_unlocks(spark, recipes):
     env = spark.createDataFrame([
         ("a", "exam.passed", "exams", _s(9), '{"playerId": "ann", "examId": 31}'),
