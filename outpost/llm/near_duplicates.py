@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outpost.llm.components import connected
@@ -39,6 +39,8 @@ ORDERS = 20
 SHORT = 25
 #: The share of common shingles from which that comparison misses no pair.
 SHARED = 0.8
+#: Shingles are counted in 2^22 slots: 4 MB.
+SLOT_BITS = 22
 
 _DRAWN = np.random.default_rng(5)
 _FACTORS = _DRAWN.integers(1, 2**63, ORDERS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -139,33 +141,68 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slots(marks: np.ndarray) -> np.ndarray:
+    return (marks >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+
+
+def _slots_of_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_bytes(batches):
-        marks = [labelled(shingles(own)) for own in _word_hashes(batch.column("text"))]
-        sizes = np.array([len(x) for x in marks], np.int64)
-        rows = batch.select(["doc_id", "component"]).take(pa.array(np.repeat(np.arange(len(marks)), sizes)))
-        yield pa.record_batch({"doc_id": rows.column("doc_id"), "component": rows.column("component"), "size": np.repeat(sizes, sizes),
-                               "shingle": np.concatenate([*marks, np.zeros(0, np.uint64)]).view(np.int64)})
+        slots = [_slots(labelled(shingles(own))) for own in _word_hashes(batch.column("text"))]
+        texts = pa.array(np.repeat(np.arange(len(slots)), [len(x) for x in slots]))
+        yield pa.record_batch({"component": batch.column("component").take(texts), "slot": np.concatenate([*slots, np.zeros(0, np.int32)])})
+
+
+def _rare_shingles(ranks: np.ndarray):
+    """The shingles of each text, rare ones first, that may be the first one it shares with a similar text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches):
+            texts, sizes, follow, chosen = [], [], [], [np.zeros(0, np.uint64)]
+            for i, own in enumerate(_word_hashes(batch.column("text"))):
+                marks = labelled(shingles(own))
+                rank, n = ranks[_slots(marks)], len(marks)
+                order = np.lexsort((marks, rank))[:int(n - SHARED * n + 1e-6) + 1]
+                places = np.flatnonzero(rank[order])
+                texts += [i] * len(places)
+                sizes += [n] * len(places)
+                follow += (n - places).tolist()
+                chosen.append(marks[order[places]])
+            rows = batch.select(["doc_id", "component"]).take(pa.array(texts, pa.int64()))
+            yield pa.record_batch({"shingle": np.concatenate(chosen).view(np.int64), "doc_id": rows.column("doc_id"), "component": rows.column("component"),
+                                   "size": pa.array(sizes, pa.int64()), "follow": pa.array(follow, pa.int64())})
+    return run
+
+
+def _met(rare: DataFrame) -> DataFrame:
+    """Each short row of ``rare`` with the rows of other texts at its shingle, but for pairs within the shingle's largest component.
+
+    Those pairs are linked already, and as many as the square of a group's size.
+    """
+    largest = rare.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle") \
+        .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1").drop("components")
+    rows = reliable_checkpoint(rare.join(largest, "shingle").withColumn("inside", F.col("component") == F.col("largest")).drop("largest"))
+    short = rows.where("short").select("shingle", "inside", *(F.col(c).alias(f"short_{c}") for c in ("doc_id", "component", "size", "follow")))
+    outside = short.where("NOT inside").drop("inside").join(rows.drop("inside", "short"), "shingle")
+    return outside.unionByName(short.where("inside").drop("inside").join(rows.where("NOT inside").drop("inside", "short"), "shingle"))
 
 
 def _possible_pairs(texts: DataFrame) -> DataFrame:
     """Pairs a, b of ``texts`` (doc_id, component, text) from different components that may be similar.
 
     Shingles are ordered from rare to common. If two texts have a share of ``SHARED`` of all their shingles in common, as many as
-    that takes follow the first one that they share, itself included, in both of them. Shingles whose texts are
-    all in one component only take their place in that order.
+    that takes follow the first one that they share, itself included, in both of them. Any order will do that is the same for
+    all texts, so shingles are counted by slots of their hashes: a table of fixed size, however many there are,
+    by which each text finds its own rare ones. Slots whose texts are all in one component pair with nothing and come first.
     """
     kind = texts.schema["doc_id"].dataType.simpleString()
-    marks = texts.mapInArrow(_marks, f"doc_id {kind}, component {kind}, size long, shingle long")
-    common = marks.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("links")).where("n > 1")
-    held = marks.join(common, "shingle")
-    # Shingles of one text alone come first and pair with nothing; they only push the others back.
-    place = Window.partitionBy("doc_id")
-    placed = held.withColumn("follow", F.count("*").over(place) - F.row_number().over(place.orderBy("n", "shingle")) + 1)
-    rare = reliable_checkpoint(placed.where(F.col("links") & (F.col("follow") >= SHARED * F.col("size") - 1e-6)).select("shingle", "doc_id", "component", "size", "follow"))
+    slots = texts.mapInArrow(_slots_of_components, f"component {kind}, slot int").groupBy("slot") \
+        .agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    counted = slots.select("slot", F.floor(4 * F.log2("n")).cast("short").alias("rank")).toArrow()
+    ranks = np.zeros(1 << SLOT_BITS, np.uint8)
+    ranks[counted["slot"].to_numpy()] = counted["rank"].to_numpy()
     needed = SHARED / (1 + SHARED)
-    short = rare.where(F.col("follow") >= 2 * needed * F.col("size") - 1e-6).select("shingle", *(F.col(c).alias(f"short_{c}") for c in rare.columns[1:]))
-    both = short.join(rare, "shingle").where("component <> short_component AND (short_size < size OR short_size = size AND short_doc_id < doc_id)")
+    rare = reliable_checkpoint(texts.mapInArrow(_rare_shingles(ranks), f"shingle long, doc_id {kind}, component {kind}, size long, follow long")
+                               .withColumn("short", F.col("follow") >= 2 * needed * F.col("size") - 1e-6))
+    both = _met(rare).where("component <> short_component AND (short_size < size OR short_size = size AND short_doc_id < doc_id)")
     return both.where(F.least("follow", "short_follow") >= needed * (F.col("size") + F.col("short_size")) - 1e-6) \
         .select(F.least("doc_id", "short_doc_id").alias("a"), F.greatest("doc_id", "short_doc_id").alias("b")).distinct()
 

@@ -193,6 +193,12 @@ def test_near_duplicates_with_scattered_edits_and_in_unspaced_scripts(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_texts_of_one_group_are_not_paired_again(spark):
+    rows = spark.range(301).selectExpr("7L AS shingle", "id AS doc_id", "CASE WHEN id < 300 THEN 0L ELSE id END AS component", "9L AS size", "9L AS follow", "true AS short")
+    met = {(r.short_doc_id, r.doc_id) for r in near_duplicates._met(rows).collect()}
+    assert {(i, 300) for i in range(300)} | {(300, i) for i in range(300)} <= met and len(met) <= 601
+
+
 def test_near_duplicates_of_short_texts(spark):
     texts = []
     for i in range(40):
