@@ -146,10 +146,13 @@ def _slots(marks: np.ndarray) -> np.ndarray:
 
 
 def _slots_of_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slot of a batch's shingles their number, and the smallest and largest component that has one."""
     for batch in by_bytes(batches):
         slots = [_slots(labelled(shingles(own))) for own in _word_hashes(batch.column("text"))]
         texts = pa.array(np.repeat(np.arange(len(slots)), [len(x) for x in slots]))
-        yield pa.record_batch({"component": batch.column("component").take(texts), "slot": np.concatenate([*slots, np.zeros(0, np.int32)])})
+        rows = pa.table({"slot": np.concatenate([*slots, np.zeros(0, np.int32)]), "component": batch.column("component").take(texts)})
+        found = rows.group_by("slot").aggregate([("component", "count"), ("component", "min"), ("component", "max")])
+        yield from found.select(["slot", "component_count", "component_min", "component_max"]).rename_columns(["slot", "n", "x", "y"]).combine_chunks().to_batches()
 
 
 def _rare_shingles(ranks: np.ndarray):
@@ -194,8 +197,8 @@ def _possible_pairs(texts: DataFrame) -> DataFrame:
     by which each text finds its own rare ones. Slots whose texts are all in one component pair with nothing and come first.
     """
     kind = texts.schema["doc_id"].dataType.simpleString()
-    slots = texts.mapInArrow(_slots_of_components, f"component {kind}, slot int").groupBy("slot") \
-        .agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    slots = texts.mapInArrow(_slots_of_components, f"slot int, n long, x {kind}, y {kind}").groupBy("slot") \
+        .agg(F.sum("n").alias("n"), F.min("x").alias("x"), F.max("y").alias("y")).where("x < y")
     counted = slots.select("slot", F.floor(4 * F.log2("n")).cast("short").alias("rank")).toArrow()
     ranks = np.zeros(1 << SLOT_BITS, np.uint8)
     ranks[counted["slot"].to_numpy()] = counted["rank"].to_numpy()

@@ -199,6 +199,16 @@ def test_texts_of_one_group_are_not_paired_again(spark):
     assert {(i, 300) for i in range(300)} | {(300, i) for i in range(300)} <= met and len(met) <= 601
 
 
+def test_shingles_of_many_copies_are_counted_before_they_are_moved():
+    words = _text(5, 200).split()
+    texts = [" ".join([*words[:i], "changed", *words[i + 1:]]) for i in range(100)]
+    batch = pa.record_batch({"doc_id": range(100), "component": pa.array([7, 3] * 50, pa.int64()), "text": texts})
+    rows = pa.Table.from_batches(near_duplicates._slots_of_components(iter([batch]))).to_pylist()
+    assert sum(r["n"] for r in rows) == 100 * 196
+    assert len(rows) == len({r["slot"] for r in rows}) <= 196 + 5 * 100
+    assert {(r["x"], r["y"]) for r in rows if r["n"] >= 90} == {(3, 7)}
+
+
 def test_near_duplicates_of_short_texts(spark):
     texts = []
     for i in range(40):
