@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outpost.llm.components import connected
-from outpost.llm.text import by_bytes, mixed, words_of_any_script
+from outpost.llm.text import WORD_BATCH_BYTES, by_bytes, mixed, words_of_any_script
 from outpost.session import reliable_checkpoint, scratch_path, ship_package
 
 SHINGLE_WORDS = 5
@@ -41,6 +41,8 @@ SHORT = 25
 SHARED = 0.8
 #: Shingles are counted in 2^22 slots: 4 MB.
 SLOT_BITS = 22
+#: One of so many texts tells which shingles are common. That only sets the order in which shingles are compared, so it loses no pair.
+ORDERED_BY = 16
 
 _DRAWN = np.random.default_rng(5)
 _FACTORS = _DRAWN.integers(1, 2**63, ORDERS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -87,7 +89,7 @@ def _word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches):
+    for batch in by_bytes(batches, size=WORD_BATCH_BYTES):
         digests, entries, sizes = [], [], []
         for text, own in zip(batch.column("text"), _word_hashes(batch.column("text"))):
             digests.append(hashlib.blake2b(own.tobytes() or (text.as_py() or "").encode(), digest_size=16).digest())
@@ -135,7 +137,7 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(by_bytes(batches, "text_a"), "text_b"):
+    for batch in by_bytes(by_bytes(batches, "text_a", WORD_BATCH_BYTES), "text_b", WORD_BATCH_BYTES):
         a, b = (_word_hashes(batch.column(c)) for c in ("text_a", "text_b"))
         linked = [similarity(x, y) > 0 for x, y in zip(a, b)]
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -145,30 +147,38 @@ def _slots(marks: np.ndarray) -> np.ndarray:
     return (marks >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
 
 
-def _slots_of_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slot of a batch's shingles their number, and the smallest and largest component that has one."""
-    for batch in by_bytes(batches):
-        slots = [_slots(labelled(shingles(own))) for own in _word_hashes(batch.column("text"))]
+def _rare_first(marks: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The places of the shingles, rare ones first, that may be the first one that a text shares with a similar one."""
+    return np.lexsort((marks, ranks[_slots(marks)]))[:int(len(marks) - SHARED * len(marks) + 1e-6) + 1]
+
+
+def _slots_of_components(batches: Iterator[pa.RecordBatch], ranks: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """For each slot of a batch's shingles their number, and the smallest and largest component that has one.
+
+    With ``ranks``, only the rare shingles of each text count.
+    """
+    for batch in by_bytes(batches, size=WORD_BATCH_BYTES):
+        marks = [labelled(shingles(own)) for own in _word_hashes(batch.column("text"))]
+        slots = [_slots(own if ranks is None else own[_rare_first(own, ranks)]) for own in marks]
         texts = pa.array(np.repeat(np.arange(len(slots)), [len(x) for x in slots]))
         rows = pa.table({"slot": np.concatenate([*slots, np.zeros(0, np.int32)]), "component": batch.column("component").take(texts)})
         found = rows.group_by("slot").aggregate([("component", "count"), ("component", "min"), ("component", "max")])
         yield from found.select(["slot", "component_count", "component_min", "component_max"]).rename_columns(["slot", "n", "x", "y"]).combine_chunks().to_batches()
 
 
-def _rare_shingles(ranks: np.ndarray):
-    """The shingles of each text, rare ones first, that may be the first one it shares with a similar text."""
+def _rare_shingles(ranks: np.ndarray, met: np.ndarray):
+    """The rare shingles of each text whose slot is marked in ``met``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, size=WORD_BATCH_BYTES):
             texts, sizes, follow, chosen = [], [], [], [np.zeros(0, np.uint64)]
             for i, own in enumerate(_word_hashes(batch.column("text"))):
                 marks = labelled(shingles(own))
-                rank, n = ranks[_slots(marks)], len(marks)
-                order = np.lexsort((marks, rank))[:int(n - SHARED * n + 1e-6) + 1]
-                places = np.flatnonzero(rank[order])
+                first, n = marks[_rare_first(marks, ranks)], len(marks)
+                places = np.flatnonzero(met[_slots(first)])
                 texts += [i] * len(places)
                 sizes += [n] * len(places)
                 follow += (n - places).tolist()
-                chosen.append(marks[order[places]])
+                chosen.append(first[places])
             rows = batch.select(["doc_id", "component"]).take(pa.array(texts, pa.int64()))
             yield pa.record_batch({"shingle": np.concatenate(chosen).view(np.int64), "doc_id": rows.column("doc_id"), "component": rows.column("component"),
                                    "size": pa.array(sizes, pa.int64()), "follow": pa.array(follow, pa.int64())})
@@ -193,17 +203,21 @@ def _possible_pairs(texts: DataFrame) -> DataFrame:
 
     Shingles are ordered from rare to common. If two texts have a share of ``SHARED`` of all their shingles in common, as many as
     that takes follow the first one that they share, itself included, in both of them. Any order will do that is the same for
-    all texts, so shingles are counted by slots of their hashes: a table of fixed size, however many there are,
-    by which each text finds its own rare ones. Slots whose texts are all in one component pair with nothing and come first.
+    all texts, so shingles are counted in some of the texts, by slots of their hashes: a table of fixed size, however many there are,
+    by which each text finds its own rare ones. Slots whose rare shingles are all in one component pair with nothing.
     """
     kind = texts.schema["doc_id"].dataType.simpleString()
-    slots = texts.mapInArrow(_slots_of_components, f"slot int, n long, x {kind}, y {kind}").groupBy("slot") \
-        .agg(F.sum("n").alias("n"), F.min("x").alias("x"), F.max("y").alias("y")).where("x < y")
-    counted = slots.select("slot", F.floor(4 * F.log2("n")).cast("short").alias("rank")).toArrow()
+    columns = f"slot int, n long, x {kind}, y {kind}"
+    some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(ORDERED_BY)) == 0)
+    counted = some.mapInArrow(_slots_of_components, columns).groupBy("slot").agg((1 + F.floor(4 * F.log2(F.sum("n")))).cast("short").alias("rank")).toArrow()
     ranks = np.zeros(1 << SLOT_BITS, np.uint8)
     ranks[counted["slot"].to_numpy()] = counted["rank"].to_numpy()
+    several = texts.mapInArrow(lambda batches: _slots_of_components(batches, ranks), columns).groupBy("slot") \
+        .agg(F.min("x").alias("x"), F.max("y").alias("y")).where("x < y").select("slot").toArrow()
+    met = np.zeros(1 << SLOT_BITS, bool)
+    met[several["slot"].to_numpy()] = True
     needed = SHARED / (1 + SHARED)
-    rare = reliable_checkpoint(texts.mapInArrow(_rare_shingles(ranks), f"shingle long, doc_id {kind}, component {kind}, size long, follow long")
+    rare = reliable_checkpoint(texts.mapInArrow(_rare_shingles(ranks, met), f"shingle long, doc_id {kind}, component {kind}, size long, follow long")
                                .withColumn("short", F.col("follow") >= 2 * needed * F.col("size") - 1e-6))
     both = _met(rare).where("component <> short_component AND (short_size < size OR short_size = size AND short_doc_id < doc_id)")
     return both.where(F.least("follow", "short_follow") >= needed * (F.col("size") + F.col("short_size")) - 1e-6) \

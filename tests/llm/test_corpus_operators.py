@@ -209,6 +209,18 @@ def test_shingles_of_many_copies_are_counted_before_they_are_moved():
     assert {(r["x"], r["y"]) for r in rows if r["n"] >= 90} == {(3, 7)}
 
 
+def test_only_rare_shingles_are_moved_to_find_texts_that_may_be_similar():
+    passage = _text(5, 100)
+    texts = [f"{_text(900 + i, 100)} {passage}" for i in range(50)]
+    batch = pa.record_batch({"doc_id": range(50), "component": range(50), "text": texts})
+    ranks = np.zeros(1 << near_duplicates.SLOT_BITS, np.uint8)
+    for row in pa.Table.from_batches(near_duplicates._slots_of_components(iter([batch]))).to_pylist():
+        ranks[row["slot"]] = row["n"]
+    rows = pa.Table.from_batches(near_duplicates._slots_of_components(iter([batch]), ranks)).to_pylist()
+    assert sum(r["n"] for r in rows) == 50 * 40
+    assert max(r["n"] for r in rows) < 5
+
+
 def test_near_duplicates_of_short_texts(spark):
     texts = []
     for i in range(40):
