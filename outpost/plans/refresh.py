@@ -22,13 +22,14 @@ from pyspark.sql import types as T
 from outpost.operators.merge import upsert
 from outpost.operators.validate import check_and_count, check_summary
 from outpost.plans import warehouse as W
+from outpost.session import scratch_path
 from outpost.sources.store import TableStore
 
 REFRESH_TABLES = ["dim_player", "fact_game_session", "fact_player_action", "dim_exam", "fact_exam_attempt",
                   "fact_resource_transaction"]
 
 #: Tables that load at the same time.
-AT_ONCE = 5
+AT_ONCE = 8
 
 ERROR = T.StructType([T.StructField("source", T.StringType()), T.StructField("table", T.StringType()),
                       T.StructField("error", T.StringType())])
@@ -68,17 +69,15 @@ def load_checked(store: TableStore, table: str, build: Callable[[], DataFrame],
     """Build, check and upsert one table; return the number of rows, or raise if a row breaks the table's rules."""
     store.spark.sparkContext.setLocalProperty("spark.scheduler.pool", table)
     spec = W.SPECS[table]
-    # The check, the search for touched partitions and the write all use the built rows.
-    rows = build().persist()
-    try:
-        problems, n = check_and_count(rows, spec)
-        if problems:
-            raise W.RejectedTable("; ".join(problems))
-        upsert(store, table, W.with_partition(rows, spec), list(spec.keys), loaded_at=started,
-               partition_by=list(spec.partition_by) or None, known_rows=n, keys_unique=True)
-        return n
-    finally:
-        rows.unpersist()
+    # The check, the search for touched partitions and the write all read the built rows, each only the columns that it needs.
+    build().write.parquet(stored := scratch_path(store.spark, "built"))
+    rows = store.spark.read.parquet(stored)
+    problems, n = check_and_count(rows, spec)
+    if problems:
+        raise W.RejectedTable("; ".join(problems))
+    upsert(store, table, W.with_partition(rows, spec), list(spec.keys), loaded_at=started,
+           partition_by=list(spec.partition_by) or None, known_rows=n, keys_unique=True)
+    return n
 
 
 def refresh_warehouse(spark: SparkSession, root: str, warehouse: str, tables: list[str] | None = None,
@@ -134,13 +133,11 @@ def latest_runs(etl_runs: DataFrame, n: int = 3) -> DataFrame:
 
 def refresh_warehouse_from_extracts(spark: SparkSession, root: str) -> DataFrame:
     """One refresh into a fresh warehouse under the checkpoint root; returns the audit table."""
-    from outpost.session import scratch_path
     return refresh_warehouse(spark, root, scratch_path(spark, "warehouse"))
 
 
 def record_run_audit_from_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Two refreshes into one warehouse (the second upserts the same keys); returns both audit rows."""
-    from outpost.session import scratch_path
     warehouse = scratch_path(spark, "warehouse")
     refresh_warehouse(spark, root, warehouse)
     return refresh_warehouse(spark, root, warehouse)
@@ -148,7 +145,6 @@ def record_run_audit_from_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_runs_from_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Four refreshes into one warehouse, then the three newest runs."""
-    from outpost.session import scratch_path
     warehouse = scratch_path(spark, "warehouse")
     for _ in range(3):
         refresh_warehouse(spark, root, warehouse, tables=["dim_player", "dim_exam"])

@@ -147,6 +147,13 @@ def test_refresh_records_partial_runs(spark, small, odd, tmp_path):
     assert (last["status"] == "partial") == bool(last["errors"])
 
 
+def test_refresh_keeps_no_table_in_memory(spark, small, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(RF, "check_and_count", lambda rows, spec, check=RF.check_and_count: kept.append(rows.storageLevel.useMemory) or check(rows, spec))
+    runs = RF.refresh_warehouse(spark, small, str(tmp_path), tables=["dim_exam", "dim_player"])
+    assert runs.first()["status"] == "ok" and kept == [False, False]
+
+
 def test_refresh_survives_a_missing_source(spark, small, tmp_path):
     runs = RF.refresh_warehouse(spark, str(tmp_path / "nowhere"), str(tmp_path / "wh"), tables=["dim_exam"])
     row = runs.collect()[0]
