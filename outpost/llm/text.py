@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 #: For operators that hold several numbers for each word of a batch.
 WORD_BATCH_BYTES = 3 << 20
 

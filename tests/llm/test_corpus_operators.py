@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from outpost.llm import boosting, chat, fingerprints, language, mixing, near_duplicates, packing, quality, token_files, tokens, vectors
+from outpost.llm.text import by_bytes
 from outpost.session import scratch_path
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, score double, length int"
@@ -156,6 +158,20 @@ def test_alignment_finds_the_share_of_common_runs():
         assert near_duplicates.similarity(a, b) == pytest.approx(whole if whole >= 0.8 else 0.0)
 
 
+def test_encoding_long_batches_takes_little_memory_at_once():
+    words = _text(8, 2000).split()
+    texts = pa.array([" ".join(random.Random(i).choices(words, k=2000)) for i in range(1200)])
+    encoder = tokens.Encoder(tokens.tokenizer_file())
+    encoder.counts(pa.array([" ".join(words)]))
+    tracemalloc.start()
+    try:
+        for batch in by_bytes(iter([pa.record_batch({"text": texts})])):
+            encoder.ids(batch.column("text"))
+        assert tracemalloc.get_traced_memory()[1] < 48 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_near_duplicate_classes(documents, no_documents):
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(documents).collect()}
     assert got == {0: 0, 1: 0, 2: 2, 3: 3, 4: 3, 5: 3, 6: 6, 7: 7, 8: 8, 9: 9, 10: 3, 11: 11}
