@@ -39,6 +39,8 @@ ORDERS = 20
 SHORT = 25
 #: The share of common shingles from which that comparison misses no pair.
 SHARED = 0.8
+#: The share of its own shingles that a text has in common with a longer one if both have ``SHARED`` of all in common.
+OF_SHORTER = 2 * SHARED / (1 + SHARED)
 #: Shingles are counted in 2^22 slots: 4 MB.
 SLOT_BITS = 22
 #: One of so many texts tells which shingles are common. That only sets the order in which shingles are compared, so it loses no pair.
@@ -152,14 +154,20 @@ def _rare_first(marks: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return np.lexsort((marks, ranks[_slots(marks)]))[:int(len(marks) - SHARED * len(marks) + 1e-6) + 1]
 
 
-def _slots_of_components(batches: Iterator[pa.RecordBatch], ranks: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+def _slots_of_components(batches: Iterator[pa.RecordBatch], ranks: np.ndarray | None = None, rarest: bool = False, taken: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """For each slot of a batch's shingles their number, and the smallest and largest component that has one.
 
-    With ``ranks``, only the rare shingles of each text count.
+    With ``ranks``, only the rare shingles of each text count; with ``rarest``, only those that may be the first one that it
+    shares with a longer text; with ``taken``, only the others, and of them those whose slot is marked there.
     """
+    def chosen(own: np.ndarray) -> np.ndarray:
+        if ranks is None:
+            return _slots(own)
+        slots, n = _slots(own[_rare_first(own, ranks)]), int(len(own) - OF_SHORTER * len(own) + 1e-6) + 1
+        return slots[:n] if rarest else slots if taken is None else slots[n:][taken[slots[n:]]]
+
     for batch in by_bytes(batches, size=WORD_BATCH_BYTES):
-        marks = [labelled(shingles(own)) for own in _word_hashes(batch.column("text"))]
-        slots = [_slots(own if ranks is None else own[_rare_first(own, ranks)]) for own in marks]
+        slots = [chosen(labelled(shingles(own))) for own in _word_hashes(batch.column("text"))]
         texts = pa.array(np.repeat(np.arange(len(slots)), [len(x) for x in slots]))
         rows = pa.table({"slot": np.concatenate([*slots, np.zeros(0, np.int32)]), "component": batch.column("component").take(texts)})
         found = rows.group_by("slot").aggregate([("component", "count"), ("component", "min"), ("component", "max")])
@@ -204,7 +212,8 @@ def _possible_pairs(texts: DataFrame) -> DataFrame:
     Shingles are ordered from rare to common. If two texts have a share of ``SHARED`` of all their shingles in common, as many as
     that takes follow the first one that they share, itself included, in both of them. Any order will do that is the same for
     all texts, so shingles are counted in some of the texts, by slots of their hashes: a table of fixed size, however many there are,
-    by which each text finds its own rare ones. Slots whose rare shingles are all in one component pair with nothing.
+    by which each text finds its own rare ones. The shorter text of a pair has the shared one among its rarest, so these are gathered
+    first, and then only what other texts have in the same slots. Slots whose rare shingles are all in one component pair with nothing.
     """
     kind = texts.schema["doc_id"].dataType.simpleString()
     columns = f"slot int, n long, x {kind}, y {kind}"
@@ -212,13 +221,20 @@ def _possible_pairs(texts: DataFrame) -> DataFrame:
     counted = some.mapInArrow(_slots_of_components, columns).groupBy("slot").agg((1 + F.floor(4 * F.log2(F.sum("n")))).cast("short").alias("rank")).toArrow()
     ranks = np.zeros(1 << SLOT_BITS, np.uint8)
     ranks[counted["slot"].to_numpy()] = counted["rank"].to_numpy()
-    several = texts.mapInArrow(lambda batches: _slots_of_components(batches, ranks), columns).groupBy("slot") \
-        .agg(F.min("x").alias("x"), F.max("y").alias("y")).where("x < y").select("slot").toArrow()
-    met = np.zeros(1 << SLOT_BITS, bool)
-    met[several["slot"].to_numpy()] = True
+
+    def marked(slots: DataFrame) -> np.ndarray:
+        out = np.zeros(1 << SLOT_BITS, bool)
+        out[slots.select("slot").toArrow()["slot"].to_numpy()] = True
+        return out
+
+    bounds = lambda slots: slots.groupBy("slot").agg(F.min("x").alias("x"), F.max("y").alias("y"))
+    rarest = reliable_checkpoint(bounds(texts.mapInArrow(lambda batches: _slots_of_components(batches, ranks, rarest=True), columns)))
+    taken = marked(rarest)
+    others = texts.mapInArrow(lambda batches: _slots_of_components(batches, ranks, taken=taken), columns)
+    met = marked(bounds(rarest.unionByName(others.select("slot", "x", "y"))).where("x < y"))
     needed = SHARED / (1 + SHARED)
     rare = reliable_checkpoint(texts.mapInArrow(_rare_shingles(ranks, met), f"shingle long, doc_id {kind}, component {kind}, size long, follow long")
-                               .withColumn("short", F.col("follow") >= 2 * needed * F.col("size") - 1e-6))
+                               .withColumn("short", F.col("follow") >= OF_SHORTER * F.col("size") - 1e-6))
     both = _met(rare).where("component <> short_component AND (short_size < size OR short_size = size AND short_doc_id < doc_id)")
     return both.where(F.least("follow", "short_follow") >= needed * (F.col("size") + F.col("short_size")) - 1e-6) \
         .select(F.least("doc_id", "short_doc_id").alias("a"), F.greatest("doc_id", "short_doc_id").alias("b")).distinct()

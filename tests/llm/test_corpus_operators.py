@@ -237,6 +237,23 @@ def test_only_rare_shingles_are_moved_to_find_texts_that_may_be_similar():
     assert max(r["n"] for r in rows) < 5
 
 
+def test_the_rarest_shingles_are_moved_first_and_then_only_others_in_their_slots():
+    passage = _text(5, 100)
+    texts = [f"{_text(900 + i, 100)} {passage}" for i in range(50)]
+    batch = pa.record_batch({"doc_id": range(50), "component": range(50), "text": texts})
+    moved = lambda **chosen: [row for rows in near_duplicates._slots_of_components(iter([batch]), ranks, **chosen) for row in rows.to_pylist()]
+    ranks = np.zeros(1 << near_duplicates.SLOT_BITS, np.uint8)
+    for row in pa.Table.from_batches(near_duplicates._slots_of_components(iter([batch]))).to_pylist():
+        ranks[row["slot"]] = row["n"]
+    taken = np.zeros(1 << near_duplicates.SLOT_BITS, bool)
+    rarest = moved(rarest=True)
+    assert sum(r["n"] for r in rarest) == 50 * 22
+    assert sum(r["n"] for r in moved(taken=taken)) == 0
+    assert sum(r["n"] for r in moved(taken=~taken)) == 50 * (40 - 22)
+    taken[[r["slot"] for r in rarest]] = True
+    assert sum(r["n"] for r in moved(taken=taken)) < 50
+
+
 def test_near_duplicates_of_short_texts(spark):
     texts = []
     for i in range(40):
